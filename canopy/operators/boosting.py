@@ -177,6 +177,26 @@ def goss_weights(frame: DataFrame, *, grad: str, key: str, top_share: float,
 
 # ------------------------------------------------------------- the trainer --
 
+class EarlyStop:
+    """Patience on a maximised watch metric.
+
+    Stops after the first round ``r`` at which the best value so far was
+    first reached at round ``r - patience``; the kept model has ``best``
+    trees (the first round holding the highest value).
+    """
+
+    def __init__(self, patience: int):
+        self.patience = int(patience)
+        self.best = 0
+        self.best_value = -math.inf
+
+    def update(self, round_no: int, value: float | None) -> bool:
+        v = -math.inf if value is None else float(value)
+        if v > self.best_value:
+            self.best_value, self.best = v, round_no
+        return round_no - self.best >= self.patience
+
+
 class _Frame:
     """The cached training rows and their lineage bookkeeping."""
 
@@ -557,7 +577,7 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
     trees: list[list[Node]] = []
     allowed_log: list[list[int]] = []
     history: list[tuple[int, float]] = []
-    best_round, best_metric = 0, -math.inf
+    stopper = EarlyStop(params.patience or 0)
     try:
         for t in range(params.rounds):
             allowed = drawn_slots(n_slots, params.feature_share, params.seed, t)
@@ -587,16 +607,13 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
             frame.replace(updated, t)
             if watch and params.patience:
                 auc, _, _ = metrics.exact_auc(frame.df.where(F.col("is_watch")), "margin", "y")
-                value = -math.inf if auc is None else float(auc)
-                history.append((t + 1, value))
-                if value > best_metric:
-                    best_metric, best_round = value, t + 1
-                if t + 1 - best_round >= params.patience:
+                history.append((t + 1, -math.inf if auc is None else float(auc)))
+                if stopper.update(t + 1, auc):
                     break
     finally:
         frame.close()
     if watch and params.patience and history:
-        kept = best_round
+        kept = stopper.best
     else:
         kept = len(trees)
     return TreeEnsemble(features=list(features), base_margin=base, trees=trees[:kept],
