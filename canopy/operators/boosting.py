@@ -126,7 +126,8 @@ def drawn_slots(n_slots: int, share: float, seed: int, tree: int) -> list[int]:
 # ---------------------------------------------------------------- GOSS ------
 
 def goss_weights(frame: DataFrame, *, grad: str, key: str, top_share: float,
-                 other_share: float, salt: str, order_extra: Sequence[str] = ()) -> DataFrame:
+                 other_share: float, salt: str, order_extra: Sequence[str] = (),
+                 single_partition_rows: int | None = None) -> DataFrame:
     """Gradient-based one-side sampling with an exact top set.
 
     The ``floor(a*n)`` rows with the largest ``|grad|`` get weight 1; every
@@ -144,6 +145,17 @@ def goss_weights(frame: DataFrame, *, grad: str, key: str, top_share: float,
     keyed = frame.withColumn("_ag", absg).withColumn("_tie", tie).withColumn("_rh", rowhash)
     order = [F.col("_ag").desc(), F.col("_tie"), F.col(key), F.col("_rh"),
              *[F.col(c) for c in order_extra]]
+    keep_p = other_share / (1.0 - top_share)
+    mult = (1.0 - top_share) / other_share
+    if single_partition_rows is not None:
+        k = int(math.floor(top_share * single_partition_rows))
+        local = (keyed.sortWithinPartitions(*order)
+                 .withColumn("_rank", F.monotonically_increasing_id())
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+        coin = keyed_uniform(F.concat(F.lit(salt), F.lit(":"), F.col("_rank").cast("string")), "goss")
+        weight = (F.when(F.col("_rank") < k, F.lit(1.0)).when(coin < keep_p, F.lit(mult))
+                  .otherwise(F.lit(0.0)))
+        return local.withColumn("w", weight).drop("_ag", "_tie", "_rh")
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
     ranked = (keyed.repartitionByRange(parts, *order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
@@ -166,8 +178,6 @@ def goss_weights(frame: DataFrame, *, grad: str, key: str, top_share: float,
     first_arr = F.array(*[F.lit(v).cast("bigint") for v in first]) if width else F.array()
     rank = (F.element_at(off_arr, F.col("_pid") + 1)
             + F.col("_mid") - F.element_at(first_arr, F.col("_pid") + 1))
-    keep_p = other_share / (1.0 - top_share)
-    mult = (1.0 - top_share) / other_share
     coin = keyed_uniform(F.concat(F.lit(salt), F.lit(":"), rank.cast("string")), "goss")
     weight = (F.when(rank < k, F.lit(1.0))
               .when(coin < keep_p, F.lit(mult))
@@ -586,7 +596,8 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
                 a, bb = params.goss
                 graded = fit_rows.withColumn("_g", F.expr("(1D / (1D + exp(-margin))) - y"))
                 sampled = goss_weights(graded, grad="_g", key=key, top_share=a,
-                                       other_share=bb, salt=f"goss:{params.seed}:{t}")
+                                       other_share=bb, salt=f"goss:{params.seed}:{t}",
+                                       single_partition_rows=n_fit if parts == 1 else None)
                 level_rows = sampled.where(F.col("w") > 0)
             else:
                 sampled = None

@@ -9,6 +9,7 @@ driver sees.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -58,14 +59,33 @@ def _class_totals(df: DataFrame, score: str, label: str) -> DataFrame:
             .agg(F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")))
 
 
+# Largest number of distinct scores whose class counts are finished on the
+# driver (one Arrow collect); above it the pairs are counted in Spark.
+LOCAL_AUC_GROUPS = 200_000
+
+
+def _pairs_local(s: np.ndarray, pos: np.ndarray, neg: np.ndarray) -> tuple[float, int, int]:
+    order = np.argsort(s, kind="stable")
+    pos, neg = pos[order].astype(np.float64), neg[order].astype(np.float64)
+    below = np.cumsum(neg) - neg
+    return float(np.sum(pos * below + 0.5 * pos * neg)), int(pos.sum()), int(neg.sum())
+
+
 def auc_parts(df: DataFrame, score: str, label: str) -> tuple[float, int, int]:
     """Exact ROC AUC over rows with label 0 or 1 (ties count half).
 
     Returns ``(pair_score, n_pos, n_neg)`` where ``pair_score`` is the number
     of (positive, negative) pairs ordered correctly, ties counting half.
+    Scores are first collapsed to distinct values with class counts; when
+    there are at most ``LOCAL_AUC_GROUPS`` of them the pairs are counted on
+    the driver, otherwise in Spark.
     """
     spark = df.sparkSession
     distinct = _class_totals(df, score, label)
+    head = distinct.limit(LOCAL_AUC_GROUPS + 1).toArrow()
+    if head.num_rows <= LOCAL_AUC_GROUPS:
+        return _pairs_local(head.column("s").to_numpy(zero_copy_only=False),
+                            head.column("pos").to_numpy(), head.column("neg").to_numpy())
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = distinct.repartitionByRange(max(parts, 1), "s")
     pid = F.spark_partition_id()

@@ -226,3 +226,15 @@ def test_scoring_walk_matches_training_margins(spark):
     scored = {r.mbl_no: r.probability for r in model.score(_frame(spark, x.tolist(), y.tolist())).collect()}
     probs = 1 / (1 + np.exp(-margins))
     assert all(abs(scored[f"k{i:04d}"] - probs[i]) < 1e-12 for i in range(200))
+
+
+def test_goss_single_partition_path_matches_ranked_path(spark):
+    rows = [(f"k{i:03d}", round(math.sin(i) * 0.5, 3)) for i in range(120)]
+    df = spark.createDataFrame(rows, "mbl_no string, grad double")
+    spread = goss_weights(df.repartition(4), grad="grad", key="mbl_no", top_share=0.2,
+                          other_share=0.1, salt="s")
+    single = goss_weights(df.coalesce(1), grad="grad", key="mbl_no", top_share=0.2,
+                          other_share=0.1, salt="s", single_partition_rows=120)
+    a = sorted((r.mbl_no, r.w) for r in spread.collect())
+    b = sorted((r.mbl_no, r.w) for r in single.collect())
+    assert a == b

@@ -67,3 +67,13 @@ def test_approx_auc_within_bound(spark):
     approx, p2, n2 = metrics.approx_auc(df, "s", "y", max_thresholds=1000)
     assert (p, n) == (p2, n2)
     assert abs(exact - approx) <= 0.005
+
+
+def test_distributed_and_local_auc_agree(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(float(rng.randint(0, 200)), int(rng.random() < 0.4)) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "s double, y int").repartition(3)
+    local = metrics.auc_parts(df, "s", "y")
+    monkeypatch.setattr(metrics, "LOCAL_AUC_GROUPS", 10)
+    spread = metrics.auc_parts(df, "s", "y")
+    assert local[1:] == spread[1:] and local[0] == pytest.approx(spread[0], abs=1e-9)
