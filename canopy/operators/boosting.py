@@ -299,7 +299,12 @@ LOCAL_SPLIT_CELLS = 2_000_000
 
 
 def hist_sql(view: str, *, route: str, frontier: Sequence[int], allowed: Sequence[int]) -> str:
-    """SQL for one level's histogram: sums of scaled g, h and rows per (node, slot, bin)."""
+    """SQL for one level's histogram: sums of scaled g, h and rows per (node, slot, bin).
+
+    Level-specific values (node and slot lists, the partial tree) enter as
+    array literals, which generated code reads as references, so the code of
+    every level is the same and is compiled once.
+    """
     p = "(1D / (1D + exp(-margin)))"
     nodes = ", ".join(str(int(n)) for n in frontier)
     slots = ", ".join(str(int(s)) for s in allowed)
@@ -310,7 +315,7 @@ SELECT node, slot, bin, sum(gi) AS G, sum(hi) AS H, count(1) AS C FROM (
          CAST(round(w * {p} * (1D - {p}) * {SCALE}D) AS BIGINT) AS hi,
          posexplode(bins) AS (slot, bin)
   FROM {view}) t
-WHERE node IN ({nodes}) AND slot IN ({slots})
+WHERE array_contains(array({nodes}), node) AND array_contains(array({slots}), slot)
 GROUP BY node, slot, bin
 """
 
@@ -576,10 +581,12 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
     else:
         base = 0.0
     parts = partitions_for(int(stats["all"]), 8 * n_slots + 64, spark)
-    frame_df = (b.select(F.col(key), F.col(label).cast("double").alias("y"),
-                         *([F.col(watch).alias("is_watch")] if watch else []),
-                         F.col("bins"), F.lit(base).alias("margin"))
-                .repartition(parts))
+    frame_df = b.select(F.col(key), F.col(label).cast("double").alias("y"),
+                        *([F.col(watch).alias("is_watch")] if watch else []),
+                        F.col("bins"), F.lit(base).alias("margin"))
+    # One partition is kept as a single partition, so that per-level
+    # aggregations need no exchange; larger frames are spread evenly.
+    frame_df = frame_df.coalesce(1) if parts == 1 else frame_df.repartition(parts)
     frame = _Frame(frame_df, params.checkpoint_every)
     set_slots = sorted(categorical) if params.set_splits else []
     warmup = (params.goss_warmup if params.goss_warmup is not None
