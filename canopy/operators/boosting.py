@@ -378,6 +378,62 @@ def search_histogram(node: np.ndarray, slot: np.ndarray, bin_: np.ndarray, g: np
     return out
 
 
+def _hist_arrays(spark, view: str, *, route: str, nodes: Sequence[int],
+                 allowed: Sequence[int]) -> dict[str, np.ndarray]:
+    """Run one histogram job and return its cells as NumPy arrays."""
+    t = spark.sql(hist_sql(view, route=route, frontier=nodes, allowed=allowed)).toArrow()
+    return {n: t.column(n).to_numpy() for n in ("node", "slot", "bin", "G", "H", "C")}
+
+
+class _DriverHistograms:
+    """Dense per-node histograms kept on the driver for sibling subtraction.
+
+    Sums are integers, so ``parent - child`` is exactly the sibling's
+    histogram; only the smaller child of a split then needs a pass.  Used
+    only when a level's histograms fit under ``LOCAL_SPLIT_CELLS``.
+    """
+
+    def __init__(self, allowed: Sequence[int], n_bins: int):
+        self.allowed = np.asarray(list(allowed), dtype=np.int64)
+        self.pos = np.full(int(self.allowed.max()) + 1 if self.allowed.size else 1, -1, dtype=np.int64)
+        self.pos[self.allowed] = np.arange(self.allowed.size)
+        self.n_bins = n_bins
+        self.dense: dict[int, np.ndarray] = {}
+
+    def add(self, cells: dict[str, np.ndarray]) -> None:
+        for n in np.unique(cells["node"]):
+            m = cells["node"] == n
+            d = np.zeros((3, self.allowed.size, self.n_bins), dtype=np.int64)
+            si, bi = self.pos[cells["slot"][m]], cells["bin"][m]
+            d[0, si, bi] = cells["G"][m]
+            d[1, si, bi] = cells["H"][m]
+            d[2, si, bi] = cells["C"][m]
+            self.dense[int(n)] = d
+
+    def derive(self, child: int, parent: int, sibling: int) -> None:
+        empty = np.zeros((3, self.allowed.size, self.n_bins), dtype=np.int64)
+        self.dense[child] = self.dense[parent] - self.dense.get(sibling, empty)
+
+    def cells(self, nodes: Sequence[int]) -> dict[str, np.ndarray]:
+        parts = {k: [] for k in ("node", "slot", "bin", "G", "H", "C")}
+        for n in nodes:
+            d = self.dense.get(n)
+            if d is None:
+                continue
+            si, bi = np.nonzero(d[2])
+            parts["node"].append(np.full(si.size, n, dtype=np.int64))
+            parts["slot"].append(self.allowed[si])
+            parts["bin"].append(bi.astype(np.int64))
+            parts["G"].append(d[0, si, bi])
+            parts["H"].append(d[1, si, bi])
+            parts["C"].append(d[2, si, bi])
+        return {k: (np.concatenate(v) if v else np.zeros(0, dtype=np.int64)) for k, v in parts.items()}
+
+    def keep_only(self, nodes: Sequence[int]) -> None:
+        wanted = set(nodes)
+        self.dense = {n: d for n, d in self.dense.items() if n in wanted}
+
+
 def _level_results(rows: DataFrame, *, route: str, frontier: Sequence[int],
                    allowed: Sequence[int], set_slots: Sequence[int],
                    params: BoostParams, view: str | None = None) -> list:
@@ -429,8 +485,12 @@ def _replay(known: Mapping[int, dict | None], children: Mapping[int, tuple[int,
 
 def grow_tree(rows: DataFrame, params: BoostParams, *, allowed: Sequence[int],
               set_slots: Sequence[int], edges: Mapping[int, Sequence[float]],
-              n_slots: int) -> tuple[list[Node], str]:
-    """Grow one tree; returns its nodes and the SQL that gives a row's leaf value."""
+              n_slots: int, subtract: bool = True) -> tuple[list[Node], str]:
+    """Grow one tree; returns its nodes and the SQL that gives a row's leaf value.
+
+    With ``subtract`` a split whose two children both need a histogram gets
+    a pass for the smaller child only; the other is derived exactly.
+    """
     info: dict[int, Node] = {0: Node(node=0, depth=0)}
     known: dict[int, dict | None] = {}
     children: dict[int, tuple[int, int]] = {}
@@ -459,10 +519,41 @@ def grow_tree(rows: DataFrame, params: BoostParams, *, allowed: Sequence[int],
     view = f"canopy_rows_{uuid.uuid4().hex[:12]}"
     rows.createOrReplaceTempView(view)
     spark = rows.sparkSession
+    local = _DriverHistograms(allowed, params.max_edges + 1) if subtract else None
+    parent_of: dict[int, int] = {}
     while frontier:
         route = route_expr("bins", *tree_arrays(chosen))
-        results = _level_results(rows, route=route, frontier=frontier, allowed=allowed,
-                                 set_slots=set_slots, params=params, view=view)
+        bound = len(frontier) * len(allowed) * (params.max_edges + 1)
+        if local is not None and bound <= LOCAL_SPLIT_CELLS:
+            direct, derived = [], []
+            pending = set(frontier)
+            for n in frontier:
+                if n not in pending:
+                    continue
+                p = parent_of.get(n)
+                sib = None if p is None else [c for c in children[p] if c != n][0]
+                if p is not None and p in local.dense and sib in pending:
+                    small, big = sorted((n, sib), key=lambda v: (info[v].rows, v))
+                    direct.append(small)
+                    derived.append((big, p, small))
+                    pending -= {n, sib}
+                else:
+                    direct.append(n)
+                    pending.discard(n)
+            if direct:
+                local.add(_hist_arrays(spark, view, route=route, nodes=sorted(direct),
+                                       allowed=allowed))
+            for big, p, small in derived:
+                local.derive(big, p, small)
+            cells = local.cells(frontier)
+            results = search_histogram(cells["node"], cells["slot"], cells["bin"], cells["G"],
+                                       cells["H"], cells["C"], set_slots=set_slots, params=params)
+            local.keep_only(frontier)
+        else:
+            if local is not None:
+                local.keep_only([])
+            results = _level_results(rows, route=route, frontier=frontier, allowed=allowed,
+                                     set_slots=set_slots, params=params, view=view)
         by_node: dict[int, list] = {}
         for r in results:
             by_node.setdefault(int(r["node"]), []).append(r)
@@ -489,6 +580,7 @@ def grow_tree(rows: DataFrame, params: BoostParams, *, allowed: Sequence[int],
             lid, rid = next_id, next_id + 1
             next_id += 2
             children[n] = (lid, rid)
+            parent_of[lid] = parent_of[rid] = n
             info[lid] = Node(node=lid, depth=depth, value=gl, cover=hl, rows=cl)
             info[rid] = Node(node=rid, depth=depth, value=gt - gl, cover=ht - hl, rows=ct - cl)
         chosen = _replay(known, children, params.max_leaves)

@@ -238,3 +238,22 @@ def test_goss_single_partition_path_matches_ranked_path(spark):
     a = sorted((r.mbl_no, r.w) for r in spread.collect())
     b = sorted((r.mbl_no, r.w) for r in single.collect())
     assert a == b
+
+
+def test_sibling_subtraction_gives_the_same_tree(spark):
+    rng = np.random.default_rng(12)
+    x = rng.normal(size=(400, 4)).round(2)
+    y = ((x[:, 0] * x[:, 1] > 0) ^ (rng.random(400) < 0.1)).astype(int)
+    df = _frame(spark, x.tolist(), y.tolist(), 1).withColumn("w", F.lit(1.0))
+    from canopy.operators.binning import binned, slot_edges
+    edges = slot_edges(df, "x", 4, {})
+    b = binned(df, "x", 4, edges, {}, keep=["mbl_no", "label"]).select(
+        "mbl_no", F.col("label").cast("double").alias("y"), "bins", F.lit(0.0).alias("margin"),
+        F.lit(1.0).alias("w")).cache()
+    params = BoostParams(max_depth=5, min_child_hessian=1.0)
+    a, _ = boosting.grow_tree(b, params, allowed=[0, 1, 2, 3], set_slots=[], edges=edges,
+                              n_slots=4, subtract=True)
+    c, _ = boosting.grow_tree(b, params, allowed=[0, 1, 2, 3], set_slots=[], edges=edges,
+                              n_slots=4, subtract=False)
+    assert [n.__dict__ for n in a] == [n.__dict__ for n in c]
+    assert len(a) > 7
