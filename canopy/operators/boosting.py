@@ -35,6 +35,7 @@ from __future__ import annotations
 import hashlib
 import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -687,6 +688,9 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
     allowed_log: list[list[int]] = []
     history: list[tuple[int, float]] = []
     stopper = EarlyStop(params.patience or 0)
+    pool = ThreadPoolExecutor(max_workers=1)
+    pending = None
+    stopped = False
     try:
         for t in range(params.rounds):
             allowed = drawn_slots(n_slots, params.feature_share, params.seed, t)
@@ -711,16 +715,31 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
                 sampled.unpersist()
             trees.append(nodes)
             allowed_log.append(allowed)
+            if pending is not None:
+                # the watch metric of the previous round ran while this tree grew;
+                # if it ends training, this tree is past the kept ones anyway
+                r, fut = pending
+                pending = None
+                auc = fut.result()
+                history.append((r, -math.inf if auc is None else float(auc)))
+                if stopper.update(r, auc):
+                    stopped = True
+                    break
             updated = frame.df.withColumn("margin", F.col("margin") + F.expr(leaf_sql))
             # frames retired a tree ago have been read through their successor by now
             frame.release_retired()
             frame.replace(updated, t)
             if watch and params.patience:
-                auc, _, _ = metrics.exact_auc(frame.df.where(F.col("is_watch")), "margin", "y")
-                history.append((t + 1, -math.inf if auc is None else float(auc)))
-                if stopper.update(t + 1, auc):
-                    break
+                watched = frame.df.where(F.col("is_watch"))
+                pending = (t + 1, pool.submit(
+                    lambda d=watched: metrics.exact_auc(d, "margin", "y")[0]))
+        if pending is not None and not stopped:
+            r, fut = pending
+            auc = fut.result()
+            history.append((r, -math.inf if auc is None else float(auc)))
+            stopper.update(r, auc)
     finally:
+        pool.shutdown(wait=True)
         frame.close()
     if watch and params.patience and history:
         kept = stopper.best

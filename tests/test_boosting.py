@@ -257,3 +257,25 @@ def test_sibling_subtraction_gives_the_same_tree(spark):
                               n_slots=4, subtract=False)
     assert [n.__dict__ for n in a] == [n.__dict__ for n in c]
     assert len(a) > 7
+
+
+def test_early_stopping_history_and_kept_trees(spark):
+    rng = np.random.default_rng(21)
+    x = rng.normal(size=(500, 3)).round(2)
+    y = ((x[:, 0] > 0) ^ (rng.random(500) < 0.3)).astype(int)
+    rows = [(f"k{i:04d}", int(v), [float(a) for a in r], bool(i % 3 == 0))
+            for i, (r, v) in enumerate(zip(x.tolist(), y.tolist()))]
+    df = spark.createDataFrame(rows, "mbl_no string, label int, x array<double>, is_watch boolean")
+    params = BoostParams(rounds=40, max_depth=4, min_child_hessian=1.0, patience=3)
+    model = train(df, key="mbl_no", label="label", array_col="x", features=list("abc"),
+                  categorical={}, params=params, watch="is_watch")
+    rounds = [r for r, _ in model.history]
+    assert rounds == list(range(1, len(rounds) + 1))
+    values = [v for _, v in model.history]
+    best = values.index(max(values)) + 1
+    assert model.best_round == best == len(model.trees)
+    assert len(rounds) == 40 or len(rounds) - best == 3
+    for r in range(1, len(rounds)):
+        prior = max(values[:r])
+        first = values.index(prior) + 1
+        assert not (r - first >= 3 and r < len(rounds))
