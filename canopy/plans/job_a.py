@@ -200,6 +200,21 @@ def auc_test(spark: SparkSession, folder: str) -> DataFrame:
                              "probability", "label")
 
 
+def calibrated_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Test-row probabilities with the class-0 downsampling of training undone."""
+    scored = jobs.scored_test_rows(spark, folder, JOB)
+    keep_neg, keep_pos = JOB.keep_fractions[0], JOB.keep_fractions[1]
+    return scored.select("mbl_no", "label", "probability",
+                         reports.corrected_probability(F.col("probability"), keep_neg, keep_pos)
+                         .alias("calibrated_probability"))
+
+
+def lift_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows in ten score groups: positives, lift and cumulative capture."""
+    return reports.lift_table(spark, jobs.scored_test_rows(spark, folder, JOB),
+                              "probability", "label")
+
+
 def importance_splits(spark: SparkSession, folder: str) -> DataFrame:
     return reports.importance_splits(train_boosted(spark, folder))
 

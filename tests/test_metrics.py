@@ -77,3 +77,19 @@ def test_distributed_and_local_auc_agree(spark, monkeypatch):
     monkeypatch.setattr(metrics, "LOCAL_AUC_GROUPS", 10)
     spread = metrics.auc_parts(df, "s", "y")
     assert local[1:] == spread[1:] and local[0] == pytest.approx(spread[0], abs=1e-9)
+
+
+def test_lift_table_and_corrected_probability(spark):
+    from pyspark.sql import functions as F
+
+    from canopy.plans import reports
+    rng = random.Random(8)
+    rows = [(rng.random(), None) for _ in range(1000)]
+    rows = [(s, int(rng.random() < s)) for s, _ in rows]
+    df = spark.createDataFrame(rows, "p double, y int")
+    lift = reports.lift_table(spark, df, "p", "y").collect()
+    assert len(lift) == 10 and sum(r.n_rows for r in lift) == 1000
+    assert lift[0].lift > 1.0 > lift[-1].lift and lift[-1].cum_pos_share == pytest.approx(1.0)
+    assert all(a.min_score >= b.max_score for a, b in zip(lift, lift[1:]))
+    out = df.select(reports.corrected_probability(F.lit(0.5), 0.3, 1.0).alias("c")).first().c
+    assert out == pytest.approx(0.3 / 1.3)
