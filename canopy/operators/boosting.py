@@ -524,7 +524,10 @@ def grow_tree(rows: DataFrame, params: BoostParams, *, allowed: Sequence[int],
     parent_of: dict[int, int] = {}
     while frontier:
         route = route_expr("bins", *tree_arrays(chosen))
-        bound = len(frontier) * len(allowed) * (params.max_edges + 1)
+        # a node with r rows fills at most min(r, bins) bins per slot
+        width = params.max_edges + 1
+        bound = len(allowed) * sum(min(info[n].rows, width) if info[n].rows else width
+                                   for n in frontier)
         if local is not None and bound <= LOCAL_SPLIT_CELLS:
             direct, derived = [], []
             pending = set(frontier)
