@@ -387,52 +387,63 @@ def _hist_arrays(spark, view: str, *, route: str, nodes: Sequence[int],
 
 
 class _DriverHistograms:
-    """Dense per-node histograms kept on the driver for sibling subtraction.
+    """Per-node histograms kept on the driver for sibling subtraction.
 
-    Sums are integers, so ``parent - child`` is exactly the sibling's
-    histogram; only the smaller child of a split then needs a pass.  Used
-    only when a level's histograms fit under ``LOCAL_SPLIT_CELLS``.
+    Each node keeps its non-empty cells as arrays sorted by a flat
+    ``(slot, bin)`` index.  Sums are integers, so ``parent - child`` is
+    exactly the sibling's histogram; only the smaller child of a split then
+    needs a pass.  Used only when a level's histograms fit under
+    ``LOCAL_SPLIT_CELLS``.
     """
 
     def __init__(self, allowed: Sequence[int], n_bins: int):
-        self.allowed = np.asarray(list(allowed), dtype=np.int64)
-        self.pos = np.full(int(self.allowed.max()) + 1 if self.allowed.size else 1, -1, dtype=np.int64)
-        self.pos[self.allowed] = np.arange(self.allowed.size)
-        self.n_bins = n_bins
-        self.dense: dict[int, np.ndarray] = {}
+        self.n_bins = int(n_bins)
+        self.sparse: dict[int, tuple[np.ndarray, ...]] = {}
 
     def add(self, cells: dict[str, np.ndarray]) -> None:
-        for n in np.unique(cells["node"]):
-            m = cells["node"] == n
-            d = np.zeros((3, self.allowed.size, self.n_bins), dtype=np.int64)
-            si, bi = self.pos[cells["slot"][m]], cells["bin"][m]
-            d[0, si, bi] = cells["G"][m]
-            d[1, si, bi] = cells["H"][m]
-            d[2, si, bi] = cells["C"][m]
-            self.dense[int(n)] = d
+        node = cells["node"].astype(np.int64)
+        flat = cells["slot"].astype(np.int64) * self.n_bins + cells["bin"].astype(np.int64)
+        order = np.lexsort((flat, node))
+        node, flat = node[order], flat[order]
+        g, h, c = cells["G"][order], cells["H"][order], cells["C"][order]
+        cuts = np.flatnonzero(np.r_[True, node[1:] != node[:-1]]) if node.size else []
+        bounds = list(cuts) + [node.size]
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            self.sparse[int(node[a])] = (flat[a:b], g[a:b], h[a:b], c[a:b])
 
     def derive(self, child: int, parent: int, sibling: int) -> None:
-        empty = np.zeros((3, self.allowed.size, self.n_bins), dtype=np.int64)
-        self.dense[child] = self.dense[parent] - self.dense.get(sibling, empty)
+        pf, pg, ph, pc = self.sparse[parent]
+        pg, ph, pc = pg.copy(), ph.copy(), pc.copy()
+        if sibling in self.sparse:
+            sf, sg, sh, sc = self.sparse[sibling]
+            at = np.searchsorted(pf, sf)
+            pg[at] -= sg
+            ph[at] -= sh
+            pc[at] -= sc
+        keep = pc > 0
+        self.sparse[child] = (pf[keep], pg[keep], ph[keep], pc[keep])
 
     def cells(self, nodes: Sequence[int]) -> dict[str, np.ndarray]:
         parts = {k: [] for k in ("node", "slot", "bin", "G", "H", "C")}
         for n in nodes:
-            d = self.dense.get(n)
-            if d is None:
+            if n not in self.sparse:
                 continue
-            si, bi = np.nonzero(d[2])
-            parts["node"].append(np.full(si.size, n, dtype=np.int64))
-            parts["slot"].append(self.allowed[si])
-            parts["bin"].append(bi.astype(np.int64))
-            parts["G"].append(d[0, si, bi])
-            parts["H"].append(d[1, si, bi])
-            parts["C"].append(d[2, si, bi])
+            f, g, h, c = self.sparse[n]
+            parts["node"].append(np.full(f.size, n, dtype=np.int64))
+            parts["slot"].append(f // self.n_bins)
+            parts["bin"].append(f % self.n_bins)
+            parts["G"].append(g)
+            parts["H"].append(h)
+            parts["C"].append(c)
         return {k: (np.concatenate(v) if v else np.zeros(0, dtype=np.int64)) for k, v in parts.items()}
 
     def keep_only(self, nodes: Sequence[int]) -> None:
         wanted = set(nodes)
-        self.dense = {n: d for n, d in self.dense.items() if n in wanted}
+        self.sparse = {n: d for n, d in self.sparse.items() if n in wanted}
+
+    @property
+    def dense(self):
+        return self.sparse
 
 
 def _level_results(rows: DataFrame, *, route: str, frontier: Sequence[int],
