@@ -1,4 +1,4 @@
-"""Queries over the given tables: reference SQL in DuckDB, and the laws they promise."""
+"""Queries over the given tables: DuckDB check SQL, and the laws they promise."""
 
 import math
 import os
@@ -44,7 +44,7 @@ def _duck(folder):
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_query_matches_reference_sql(spark, data_root, scale, name):
+def test_query_matches_check_sql(spark, data_root, scale, name):
     folder = os.path.join(data_root, scale)
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
         sql = fh.read()
