@@ -279,3 +279,29 @@ def test_early_stopping_history_and_kept_trees(spark):
         prior = max(values[:r])
         first = values.index(prior) + 1
         assert not (r - first >= 3 and r < len(rounds))
+
+
+@pytest.mark.parametrize("set_splits", [False, True])
+def test_sql_leaf_lookup_equals_numpy_walk(spark, set_splits):
+    from canopy.operators.binning import binned, slot_edges
+    rng = np.random.default_rng(30 + set_splits)
+    cat = rng.integers(0, 5, size=300).astype(float)
+    num = rng.normal(size=300).round(2)
+    y = ((cat % 2 == 0) ^ (num > 0.3)).astype(int)
+    x = np.stack([cat, num], axis=1)
+    df = _frame(spark, x.tolist(), y.tolist())
+    categorical = {0: 5}
+    edges = slot_edges(df, "x", 2, categorical)
+    b = binned(df, "x", 2, edges, categorical, keep=["mbl_no", "label", "x"]).select(
+        "mbl_no", "x", F.col("label").cast("double").alias("y"), "bins",
+        F.lit(0.0).alias("margin"), F.lit(1.0).alias("w")).cache()
+    params = BoostParams(max_depth=4, set_splits=set_splits, min_child_rows=5,
+                         min_child_hessian=0.01)
+    nodes, leaf_sql = boosting.grow_tree(b, params, allowed=[0, 1],
+                                         set_slots=[0] if set_splits else [],
+                                         edges=edges, n_slots=2)
+    got = {r.mbl_no: r.v for r in b.select("mbl_no", F.expr(leaf_sql).alias("v")).collect()}
+    model = TreeEnsemble(features=["cat", "num"], base_margin=0.0, trees=[nodes])
+    expected = walk(model.flat_arrays(), x)
+    assert all(abs(got[f"k{i:04d}"] - expected[i]) < 1e-12 for i in range(300))
+    assert any(n.left_categories for n in nodes) == set_splits
