@@ -305,3 +305,43 @@ def test_sql_leaf_lookup_equals_numpy_walk(spark, set_splits):
     expected = walk(model.flat_arrays(), x)
     assert all(abs(got[f"k{i:04d}"] - expected[i]) < 1e-12 for i in range(300))
     assert any(n.left_categories for n in nodes) == set_splits
+
+
+def _brute_search(cells, set_slots, lam, min_h, min_c):
+    out = {}
+    groups = {}
+    for n, s, b, g, h, c in cells:
+        groups.setdefault((n, s), []).append((b, g / boosting.SCALE, h / boosting.SCALE, c))
+    for (n, s), cs in groups.items():
+        if s in set_slots:
+            cs.sort(key=lambda v: (v[1] / (v[2] + lam), v[0]))
+        else:
+            cs.sort()
+        G = sum(v[1] for v in cs)
+        H = sum(v[2] for v in cs)
+        C = sum(v[3] for v in cs)
+        best = (0.0, -1)
+        gl = hl = cl = 0.0
+        for b, g, h, c in cs:
+            gl, hl, cl = gl + g, hl + h, cl + c
+            gain = gl * gl / (hl + lam) + (G - gl) ** 2 / (H - hl + lam) - G * G / (H + lam)
+            if hl >= min_h and H - hl >= min_h and cl >= min_c and C - cl >= min_c and gain > best[0] + 1e-9:
+                best = (gain, b)
+        out[(n, s)] = best
+    return out
+
+
+def test_driver_split_search_matches_brute_force():
+    rng = random.Random(17)
+    for trial in range(40):
+        cells = _random_hist(rng, [0, 1, 2], range(4), rng.randint(2, 20))
+        set_slots = [1] if trial % 2 else []
+        params = BoostParams(min_child_hessian=0.3, min_child_rows=2, reg_lambda=rng.choice([0.5, 1.0]))
+        arr = np.array(cells, dtype=np.int64)
+        got = boosting.search_histogram(arr[:, 0], arr[:, 1], arr[:, 2], arr[:, 3], arr[:, 4],
+                                        arr[:, 5], set_slots=set_slots, params=params)
+        exp = _brute_search(cells, set_slots, params.reg_lambda, 0.3, 2)
+        for r in got:
+            gain, b = exp[(r["node"], r["slot"])]
+            assert r["bin"] == b
+            assert r["gain"] == pytest.approx(gain, rel=1e-9, abs=1e-9)
