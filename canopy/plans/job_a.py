@@ -271,7 +271,8 @@ def model_save_reload(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_path(spark, "model-a")
     model_store.save_classifier(spark, path, clf.encoders, clf.ensemble, {"job": JOB.name})
     model_store.save_classifier(spark, path, clf.encoders, clf.ensemble, {"job": JOB.name})
-    enc, ens, _ = model_store.load_classifier(spark, path)
+    # reload through a new session: only the saved files, no fitted state
+    enc, ens, _ = model_store.load_classifier(spark.newSession(), path)
     reloaded = jobs.Classifier(enc, ens)
     rows = jobs.test_rows(spark, folder, JOB)
     cols = rows.columns
