@@ -60,7 +60,7 @@ def binned(df: DataFrame, array_col: str, n_slots: int, edges: Mapping[int, Sequ
            keep: Sequence[str] = ()) -> DataFrame:
     """Add ``array<int>`` bins: edge rank for continuous slots, index for categorical."""
     x = F.col(array_col)
-    cont = sorted(edges)
+    cont = sorted(s for s in edges if edges[s])
     staged = df.select(*[F.col(c) for c in keep], x.alias("_x"),
                        *[x[s].alias(f"_c{s}") for s in cont])
     if cont:
@@ -73,8 +73,11 @@ def binned(df: DataFrame, array_col: str, n_slots: int, edges: Mapping[int, Sequ
                             outputCols=[f"_b{s}" for s in cont]).transform(staged)
     parts = []
     for s in range(n_slots):
-        if s in edges:
+        if s in edges and edges[s]:
             parts.append(F.col(f"_b{s}").cast("int"))
+        elif s in edges:
+            # a slot without values in fitting has a single bin
+            parts.append(F.lit(0))
         else:
             parts.append(F.col("_x")[s].cast("int"))
     return staged.select(*[F.col(c) for c in keep], F.array(*parts).alias(out))

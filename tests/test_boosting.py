@@ -345,3 +345,13 @@ def test_driver_split_search_matches_brute_force():
             gain, b = exp[(r["node"], r["slot"])]
             assert r["bin"] == b
             assert r["gain"] == pytest.approx(gain, rel=1e-9, abs=1e-9)
+
+
+def test_training_without_class_rows_gives_a_constant_model(spark):
+    df = spark.createDataFrame([("k1", 2, [1.0, 2.0]), ("k2", None, [3.0, 4.0])],
+                               "mbl_no string, label int, x array<double>")
+    model = train(df, key="mbl_no", label="label", array_col="x", features=["a", "b"],
+                  categorical={}, params=BoostParams(rounds=2, max_depth=2))
+    assert len(model.trees) == 2 and all(len(t) == 1 and t[0].is_leaf for t in model.trees)
+    probs = {r.probability for r in model.score(df).collect()}
+    assert probs == {0.5}
