@@ -687,14 +687,25 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
         base = math.log(mean / (1.0 - mean))
     else:
         base = 0.0
-    parts = partitions_for(int(stats["all"]), 8 * n_slots + 64, spark)
-    frame_df = b.select(F.col(key), F.col(label).cast("double").alias("y"),
-                        *([F.col(watch).alias("is_watch")] if watch else []),
-                        F.col("bins"), F.lit(base).alias("margin"))
-    # One partition is kept as a single partition, so that per-level
-    # aggregations need no exchange; larger frames are spread evenly.
-    frame_df = frame_df.coalesce(1) if parts == 1 else frame_df.repartition(parts)
-    frame = _Frame(frame_df, params.checkpoint_every)
+    row_bytes = 8 * n_slots + 64
+    base_df = b.select(F.col(key), F.col(label).cast("double").alias("y"),
+                       *([F.col(watch).alias("is_watch")] if watch else []),
+                       F.col("bins"), F.lit(base).alias("margin"))
+
+    def laid_out(df: DataFrame, n_rows: int) -> tuple[DataFrame, int]:
+        # One partition stays a single partition, so that per-level
+        # aggregations need no exchange; larger frames are spread evenly.
+        p = partitions_for(n_rows, row_bytes, spark)
+        return (df.coalesce(1) if p == 1 else df.repartition(p)), p
+
+    # Fit rows and watch rows are cached apart: every level scans only the
+    # rows it fits on, and only the watch rows are scored each round.
+    fit_df, parts = laid_out(base_df.where(~F.col("is_watch")) if watch else base_df, n_fit)
+    frame = _Frame(fit_df, params.checkpoint_every)
+    watch_frame = None
+    if watch:
+        watch_df, _ = laid_out(base_df.where(F.col("is_watch")), int(stats["all"]) - n_fit)
+        watch_frame = _Frame(watch_df, params.checkpoint_every)
     set_slots = sorted(categorical) if params.set_splits else []
     warmup = (params.goss_warmup if params.goss_warmup is not None
               else int(1.0 / params.learning_rate))
@@ -708,7 +719,7 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
     try:
         for t in range(params.rounds):
             allowed = drawn_slots(n_slots, params.feature_share, params.seed, t)
-            fit_rows = frame.df.where(~F.col("is_watch")) if watch else frame.df
+            fit_rows = frame.df
             if params.goss and t >= warmup:
                 a, bb = params.goss
                 graded = fit_rows.withColumn("_g", F.expr("(1D / (1D + exp(-margin))) - y"))
@@ -743,8 +754,12 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
             # frames retired a tree ago have been read through their successor by now
             frame.release_retired()
             frame.replace(updated, t)
+            if watch_frame is not None:
+                watch_frame.release_retired()
+                watch_frame.replace(watch_frame.df.withColumn(
+                    "margin", F.col("margin") + F.expr(leaf_sql)), t)
             if watch and params.patience:
-                watched = frame.df.where(F.col("is_watch"))
+                watched = watch_frame.df
                 pending = (t + 1, pool.submit(
                     lambda d=watched: metrics.exact_auc(d, "margin", "y")[0]))
         if pending is not None and not stopped:
@@ -755,6 +770,8 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
     finally:
         pool.shutdown(wait=True)
         frame.close()
+        if watch_frame is not None:
+            watch_frame.close()
     if watch and params.patience and history:
         kept = stopper.best
     else:
