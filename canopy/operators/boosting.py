@@ -270,13 +270,13 @@ def level_sql(view: str, *, route: str, frontier: Sequence[int], allowed: Sequen
     slots = ", ".join(str(int(s)) for s in allowed)
     return f"""
 WITH base AS (
-  SELECT node, slot, bin, gi, hi FROM (
-    SELECT {route} AS node,
-           CAST(round(w * ({p} - y) * {SCALE}D) AS BIGINT) AS gi,
-           CAST(round(w * {p} * (1D - {p}) * {SCALE}D) AS BIGINT) AS hi,
-           posexplode(bins) AS (slot, bin)
-    FROM {view}) t
-  WHERE node IN ({nodes}) AND slot IN ({slots})
+  SELECT node, element_at(array({slots}), k + 1) AS slot, bin, gi, hi FROM (
+    SELECT node, gi, hi, posexplode(transform(array({slots}), s -> bins[s])) AS (k, bin) FROM (
+      SELECT {route} AS node, bins,
+             CAST(round(w * ({p} - y) * {SCALE}D) AS BIGINT) AS gi,
+             CAST(round(w * {p} * (1D - {p}) * {SCALE}D) AS BIGINT) AS hi
+      FROM {view}) r
+    WHERE array_contains(array({nodes}), node)) t
 ), hist AS (
   SELECT node, slot, bin, sum(gi) AS G, sum(hi) AS H, count(1) AS C
   FROM base GROUP BY node, slot, bin
@@ -309,15 +309,18 @@ def hist_sql(view: str, *, route: str, frontier: Sequence[int], allowed: Sequenc
     p = "(1D / (1D + exp(-margin)))"
     nodes = ", ".join(str(int(n)) for n in frontier)
     slots = ", ".join(str(int(s)) for s in allowed)
+    # only the tree's allowed slots are exploded, so the aggregation sees
+    # (rows x allowed slots) cells, not (rows x all slots)
     return f"""
-SELECT node, slot, bin, sum(gi) AS G, sum(hi) AS H, count(1) AS C FROM (
-  SELECT {route} AS node,
-         CAST(round(w * ({p} - y) * {SCALE}D) AS BIGINT) AS gi,
-         CAST(round(w * {p} * (1D - {p}) * {SCALE}D) AS BIGINT) AS hi,
-         posexplode(bins) AS (slot, bin)
-  FROM {view}) t
-WHERE array_contains(array({nodes}), node) AND array_contains(array({slots}), slot)
-GROUP BY node, slot, bin
+SELECT node, element_at(array({slots}), k + 1) AS slot, bin,
+       sum(gi) AS G, sum(hi) AS H, count(1) AS C FROM (
+  SELECT node, gi, hi, posexplode(transform(array({slots}), s -> bins[s])) AS (k, bin) FROM (
+    SELECT {route} AS node, bins,
+           CAST(round(w * ({p} - y) * {SCALE}D) AS BIGINT) AS gi,
+           CAST(round(w * {p} * (1D - {p}) * {SCALE}D) AS BIGINT) AS hi
+    FROM {view}) r
+  WHERE array_contains(array({nodes}), node)) t
+GROUP BY node, k, bin
 """
 
 
