@@ -444,10 +444,6 @@ class _DriverHistograms:
         wanted = set(nodes)
         self.sparse = {n: d for n, d in self.sparse.items() if n in wanted}
 
-    @property
-    def dense(self):
-        return self.sparse
-
 
 def _level_results(rows: DataFrame, *, route: str, frontier: Sequence[int],
                    allowed: Sequence[int], set_slots: Sequence[int],
@@ -550,7 +546,7 @@ def grow_tree(rows: DataFrame, params: BoostParams, *, allowed: Sequence[int],
                     continue
                 p = parent_of.get(n)
                 sib = None if p is None else [c for c in children[p] if c != n][0]
-                if p is not None and p in local.dense and sib in pending:
+                if p is not None and p in local.sparse and sib in pending:
                     small, big = sorted((n, sib), key=lambda v: (info[v].rows, v))
                     direct.append(small)
                     derived.append((big, p, small))
