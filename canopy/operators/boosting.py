@@ -126,51 +126,33 @@ def drawn_slots(n_slots: int, share: float, seed: int, tree: int) -> list[int]:
 
 # ---------------------------------------------------------------- GOSS ------
 
-def goss_weights(frame: DataFrame, *, grad: str, key: str, top_share: float,
-                 other_share: float, salt: str, order_extra: Sequence[str] = (),
-                 single_partition_rows: int | None = None) -> DataFrame:
-    """Gradient-based one-side sampling with an exact top set.
+GOSS_BUCKETS = 1 << 16   # grid over |g| in [0, 1] used to find the top-set boundary
 
-    The ``floor(a*n)`` rows with the largest ``|grad|`` get weight 1; every
-    other row is kept with probability ``b/(1-a)`` and weight ``(1-a)/b``;
-    the rest get weight 0.  Rows are ranked by a distributed sort (range
-    partitioning on ``|grad|``, then a keyed uniform, the key and a row
-    hash, so hot gradient values still spread over partitions); only
-    per-partition row counts reach the driver.  Rows equal in every sort key
-    are identical, so the result does not depend on partitioning.
+
+def _rank_rows(df: DataFrame, order: Sequence, *, single_partition_rows: int | None,
+               held: list | None = None) -> DataFrame:
+    """Add ``_rank`` (0-based position in ``order``) without a driver-side collect of rows.
+
+    One partition is ranked by a sort within it.  Otherwise rows are
+    range-partitioned and sorted, and per-partition counts (the only rows the
+    driver sees) give each partition's offset.
     """
-    spark = frame.sparkSession
-    absg = F.abs(F.col(grad))
-    tie = keyed_uniform(F.col(key), salt)
-    rowhash = F.xxhash64(*[F.col(c) for c in frame.columns])
-    keyed = frame.withColumn("_ag", absg).withColumn("_tie", tie).withColumn("_rh", rowhash)
-    order = [F.col("_ag").desc(), F.col("_tie"), F.col(key), F.col("_rh"),
-             *[F.col(c) for c in order_extra]]
-    keep_p = other_share / (1.0 - top_share)
-    mult = (1.0 - top_share) / other_share
     if single_partition_rows is not None:
-        k = int(math.floor(top_share * single_partition_rows))
-        local = (keyed.sortWithinPartitions(*order)
-                 .withColumn("_rank", F.monotonically_increasing_id())
-                 .persist(StorageLevel.MEMORY_AND_DISK))
-        coin = keyed_uniform(F.concat(F.lit(salt), F.lit(":"), F.col("_rank").cast("string")), "goss")
-        weight = (F.when(F.col("_rank") < k, F.lit(1.0)).when(coin < keep_p, F.lit(mult))
-                  .otherwise(F.lit(0.0)))
-        return local.withColumn("w", weight).drop("_ag", "_tie", "_rh")
+        return (df.sortWithinPartitions(*order)
+                .withColumn("_rank", F.monotonically_increasing_id()))
+    spark = df.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
-    ranked = (keyed.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    ranked = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())
               .persist(StorageLevel.MEMORY_AND_DISK))
+    if held is not None:
+        held.append(ranked)
     counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"),
                                         F.min("_mid").alias("m0")).collect()
     counts.sort(key=lambda r: r["_pid"])
-    n = sum(int(r["n"]) for r in counts)
-    k = int(math.floor(top_share * n))
     width = max((r["_pid"] for r in counts), default=-1) + 1
-    offset = [0] * width
-    first = [0] * width
-    run = 0
+    offset, first, run = [0] * width, [0] * width, 0
     for r in counts:
         offset[r["_pid"]] = run
         first[r["_pid"]] = int(r["m0"])
@@ -179,11 +161,74 @@ def goss_weights(frame: DataFrame, *, grad: str, key: str, top_share: float,
     first_arr = F.array(*[F.lit(v).cast("bigint") for v in first]) if width else F.array()
     rank = (F.element_at(off_arr, F.col("_pid") + 1)
             + F.col("_mid") - F.element_at(first_arr, F.col("_pid") + 1))
-    coin = keyed_uniform(F.concat(F.lit(salt), F.lit(":"), rank.cast("string")), "goss")
-    weight = (F.when(rank < k, F.lit(1.0))
-              .when(coin < keep_p, F.lit(mult))
-              .otherwise(F.lit(0.0)))
-    return ranked.withColumn("_rank", rank).withColumn("w", weight).drop("_ag", "_tie", "_rh")
+    return ranked.withColumn("_rank", rank).drop("_pid", "_mid")
+
+
+def goss_weights(frame: DataFrame, *, grad: str, key: str, top_share: float,
+                 other_share: float, salt: str, order_extra: Sequence[str] = (),
+                 single_partition_rows: int | None = None,
+                 held: list | None = None) -> DataFrame:
+    """Gradient-based one-side sampling with an exact top set.
+
+    The ``floor(a*n)`` rows with the largest ``|grad|`` get weight 1; every
+    other row is kept with probability ``b/(1-a)`` and weight ``(1-a)/b``;
+    the rest get weight 0.  Rows are ordered by ``|grad|`` (descending), then
+    a keyed uniform, the key and a row hash; rows equal in all of these are
+    identical, so the result does not depend on partitioning.
+
+    A frame known to be one partition of ``single_partition_rows`` rows is
+    ranked by a sort within it.  Otherwise one aggregation counts rows on a
+    fine grid of ``|grad|``; rows above the grid cell holding the cut are
+    top rows and rows below it are not, and only the rows of that one cell
+    are sorted (range-partitioned) to place the cut exactly, so a hot
+    gradient value is the only data that moves.
+
+    The result is persisted; inner frames persisted on the way are appended
+    to ``held`` when given, so the caller can release them with it.
+    """
+    absg = F.abs(F.col(grad))
+    rowhash = F.xxhash64(*[F.col(c) for c in frame.columns])
+    keyed = (frame.withColumn("_ag", absg)
+             .withColumn("_tie", keyed_uniform(F.col(key), salt))
+             .withColumn("_rh", rowhash))
+    order = [F.col("_ag").desc(), F.col("_tie"), F.col(key), F.col("_rh"),
+             *[F.col(c) for c in order_extra]]
+    keep_p = other_share / (1.0 - top_share)
+    mult = (1.0 - top_share) / other_share
+    coin = keyed_uniform(F.concat(F.lit(salt), F.lit(":"), F.col("_rh").cast("string"),
+                                  F.lit(":"), F.col(key).cast("string")), "goss")
+    sampled = F.when(coin < keep_p, F.lit(mult)).otherwise(F.lit(0.0))
+    drop = ["_ag", "_tie", "_rh", "_rank", "_bk"]
+    if single_partition_rows is not None:
+        k = int(math.floor(top_share * single_partition_rows))
+        ranked = _rank_rows(keyed, order, single_partition_rows=single_partition_rows)
+        weight = F.when(F.col("_rank") < k, F.lit(1.0)).otherwise(sampled)
+        out = ranked.withColumn("w", weight)
+        return out.drop(*[c for c in drop if c in out.columns]).persist(StorageLevel.MEMORY_AND_DISK)
+    cell = F.least(F.floor(F.col("_ag") * GOSS_BUCKETS).cast("bigint"), F.lit(GOSS_BUCKETS - 1))
+    keyed = keyed.withColumn("_bk", cell)
+    counts = keyed.groupBy("_bk").agg(F.count(F.lit(1)).alias("n")).collect()
+    counts.sort(key=lambda r: -r["_bk"])
+    n = sum(int(r["n"]) for r in counts)
+    k = int(math.floor(top_share * n))
+    above, cut = 0, None
+    for r in counts:
+        if above + int(r["n"]) >= k and k > 0:
+            cut = int(r["_bk"])
+            break
+        above += int(r["n"])
+    if cut is None:
+        out = keyed.withColumn("w", sampled)
+        return out.drop(*[c for c in drop if c in out.columns]).persist(StorageLevel.MEMORY_AND_DISK)
+    need = k - above
+    rest = keyed.where(F.col("_bk") != cut).withColumn(
+        "w", F.when(F.col("_bk") > cut, F.lit(1.0)).otherwise(sampled))
+    boundary = _rank_rows(keyed.where(F.col("_bk") == cut), order, single_partition_rows=None,
+                          held=held)
+    boundary = boundary.withColumn("w", F.when(F.col("_rank") < need, F.lit(1.0)).otherwise(sampled))
+    cols = [c for c in rest.columns if c not in drop]
+    out = rest.select(*cols).unionByName(boundary.select(*cols))
+    return out.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 # ------------------------------------------------------------- the trainer --
@@ -722,9 +767,11 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
             if params.goss and t >= warmup:
                 a, bb = params.goss
                 graded = fit_rows.withColumn("_g", F.expr("(1D / (1D + exp(-margin))) - y"))
+                held: list = []
                 sampled = goss_weights(graded, grad="_g", key=key, top_share=a,
                                        other_share=bb, salt=f"goss:{params.seed}:{t}",
-                                       single_partition_rows=n_fit if parts == 1 else None)
+                                       single_partition_rows=n_fit if parts == 1 else None,
+                                       held=held)
                 level_rows = sampled.where(F.col("w") > 0)
             else:
                 sampled = None
@@ -737,6 +784,8 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
                                         set_slots=set_slots, edges=edges, n_slots=n_slots)
             if sampled is not None:
                 sampled.unpersist()
+                for d in held:
+                    d.unpersist()
             trees.append(nodes)
             allowed_log.append(allowed)
             if pending is not None:
