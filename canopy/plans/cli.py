@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"canopy-job-{args.job}").getOrCreate()
     job = job_a if args.job == "a" else job_b
     result = job.run_job(spark, args.tables, args.out)
-    result.write.mode("overwrite").parquet(os.path.join(args.out, "result"))
+    result.write.mode("errorifexists").parquet(os.path.join(args.out, "result"))
     result.show(truncate=False)
     return 0
 

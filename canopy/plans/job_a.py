@@ -235,17 +235,17 @@ def run_job(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
 
     Writes below ``out_dir``: ``class_counts``, ``model`` (encoders and trees,
     replacing any earlier model), ``importance_splits`` and
-    ``importance_mean_gain``.
+    ``importance_mean_gain``; the report folders must not exist yet.
     """
     (sampling.class_counts(jobs.rebalanced(spark, folder, JOB), JOB.label)
-     .write.mode("overwrite").parquet(os.path.join(out_dir, "class_counts")))
+     .write.mode("errorifexists").parquet(os.path.join(out_dir, "class_counts")))
     clf = jobs.classifier(spark, folder, JOB)
     model_store.save_classifier(spark, os.path.join(out_dir, "model"), clf.encoders,
                                 clf.ensemble, {"job": JOB.name})
     trees = clf.ensemble.tree_table(spark)
-    reports.importance_splits(trees).write.mode("overwrite").parquet(
+    reports.importance_splits(trees).write.mode("errorifexists").parquet(
         os.path.join(out_dir, "importance_splits"))
-    reports.importance_mean_gain(trees).write.mode("overwrite").parquet(
+    reports.importance_mean_gain(trees).write.mode("errorifexists").parquet(
         os.path.join(out_dir, "importance_mean_gain"))
     scored = clf.score(jobs.test_rows(spark, folder, JOB), keep=[JOB.key, JOB.label])
     return metrics.confusion_matrix(scored, JOB.label)

@@ -109,11 +109,11 @@ def run_job(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     total-gain importances below ``out_dir``; return confusion counts with
     precision and recall on the test rows, evaluated against ``newflag``."""
     (sampling.class_counts(jobs.rebalanced(spark, folder, JOB), JOB.label)
-     .write.mode("overwrite").parquet(os.path.join(out_dir, "class_counts")))
+     .write.mode("errorifexists").parquet(os.path.join(out_dir, "class_counts")))
     clf = jobs.classifier(spark, folder, JOB)
     trees = clf.ensemble.tree_table(spark)
     (reports.importance_total_gain(spark, trees, jobs.features(spark, folder, JOB))
-     .write.mode("overwrite").parquet(os.path.join(out_dir, "importance_total_gain")))
+     .write.mode("errorifexists").parquet(os.path.join(out_dir, "importance_total_gain")))
     scored = clf.score(jobs.test_rows(spark, folder, JOB), keep=[JOB.label])
     counts = metrics.confusion_counts(scored.select(JOB.label, "prediction"), JOB.label).first()
     tp, fp, tn, fn = (int(counts[c]) for c in ("tp", "fp", "tn", "fn"))
