@@ -26,6 +26,14 @@ ORACLES = {
     "job_a_class_counts": job_a.class_counts,
     "job_b_class_counts": job_b.class_counts,
     "job_a_validation_split": job_a.validation_split,
+    "job_a_model_data": job_a.model_data,
+    "job_b_model_data": job_b.model_data,
+    "job_a_model_data_pool": job_a.model_data_pool,
+    "job_a_drop_columns": job_a.drop_columns,
+    "job_b_drop_columns": job_b.drop_columns,
+    "job_a_fill_counts": job_a.fill_counts,
+    "job_a_index_brand": job_a.index_brand,
+    "job_b_index_brand": job_b.index_brand,
 }
 
 
