@@ -34,6 +34,12 @@ ORACLES = {
     "job_a_fill_counts": job_a.fill_counts,
     "job_a_index_brand": job_a.index_brand,
     "job_b_index_brand": job_b.index_brand,
+    "job_a_feature_slots": job_a.feature_slots,
+    "job_b_feature_slots": job_b.feature_slots,
+    "job_a_index_vector": job_a.index_vector,
+    "job_b_index_vector": job_b.index_vector,
+    "job_a_assemble_features": job_a.assemble_features,
+    "job_a_encoded_features": job_a.encoded_features,
 }
 
 
