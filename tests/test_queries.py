@@ -40,6 +40,7 @@ ORACLES = {
     "job_b_index_vector": job_b.index_vector,
     "job_a_assemble_features": job_a.assemble_features,
     "job_a_encoded_features": job_a.encoded_features,
+    "job_a_first_split": job_a.first_split,
 }
 
 
