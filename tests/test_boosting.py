@@ -355,3 +355,25 @@ def test_training_without_class_rows_gives_a_constant_model(spark):
     assert len(model.trees) == 2 and all(len(t) == 1 and t[0].is_leaf for t in model.trees)
     probs = {r.probability for r in model.score(df).collect()}
     assert probs == {0.5}
+
+
+def test_importance_report_laws(spark):
+    from canopy.plans import reports
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(300, 3)).round(2)
+    y = (x[:, 0] + 0.5 * x[:, 1] > 0).astype(int)
+    model = train(_frame(spark, x.tolist(), y.tolist()), key="mbl_no", label="label",
+                  array_col="x", features=list("abc"), categorical={},
+                  params=BoostParams(rounds=4, max_depth=3))
+    trees = model.tree_table(spark)
+    report = {r.feature: r for r in reports.importance_report(spark, trees, list("abc")).collect()}
+    splits = {r.feature: r.splits for r in reports.importance_splits(trees).collect()}
+    means = {r.feature: r.mean_gain for r in reports.importance_mean_gain(trees).collect()}
+    assert set(report) == {"a", "b", "c"}
+    for f, r in report.items():
+        assert r.splits == splits.get(f, 0)
+        if r.splits:
+            assert r.mean_gain == pytest.approx(means[f])
+            assert r.total_gain == pytest.approx(r.mean_gain * r.splits)
+        else:
+            assert r.mean_gain is None and r.total_gain == 0.0
