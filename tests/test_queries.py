@@ -41,6 +41,7 @@ ORACLES = {
     "job_a_assemble_features": job_a.assemble_features,
     "job_a_encoded_features": job_a.encoded_features,
     "job_a_first_split": job_a.first_split,
+    "job_a_check_model_input": job_a.check_model_input,
 }
 
 
