@@ -68,6 +68,10 @@ class BoostParams:
     min_child_rows: int = 0
     base_margin: str = "zero"              # "zero" or "log_odds"
     set_splits: bool = False               # categorical slots split as sets
+    cat_smooth: float = 10.0               # set splits: categories ordered by G/(H+cat_smooth)
+    cat_l2: float = 10.0                   # set splits: extra L2 penalty in the gain
+    min_data_per_group: int = 100          # set splits: rows a category needs to go left
+    max_cat_threshold: int = 32            # set splits: most categories on the left
     goss: tuple[float, float] | None = None    # (top share a, other share b)
     goss_warmup: int | None = None         # rounds before GOSS starts; None: int(1/rate)
     patience: int | None = None            # early stopping on the watch rows
@@ -289,21 +293,29 @@ def level_sql(view: str, *, route: str, frontier: Sequence[int], allowed: Sequen
     min_h = float(params.min_child_hessian)
     min_c = int(params.min_child_rows)
     p = "(1D / (1D + exp(-margin)))"
-    ratio_l = f"(l.g / (l.h + {lam}D))"
-    ratio_r = f"(r.g / (r.h + {lam}D))"
-    by_ratio = (f"array_sort(cells, (l, r) -> CASE WHEN {ratio_l} < {ratio_r} THEN -1 "
+    smooth = float(params.cat_smooth)
+    min_dpg = int(params.min_data_per_group)
+    max_cat = int(params.max_cat_threshold)
+    ratio_l = f"(l.g / (l.h + {smooth}D))"
+    ratio_r = f"(r.g / (r.h + {smooth}D))"
+    small_l, small_r = f"(l.c < {min_dpg})", f"(r.c < {min_dpg})"
+    by_ratio = (f"array_sort(cells, (l, r) -> CASE WHEN NOT {small_l} AND {small_r} THEN -1 "
+                f"WHEN {small_l} AND NOT {small_r} THEN 1 "
+                f"WHEN {ratio_l} < {ratio_r} THEN -1 "
                 f"WHEN {ratio_l} > {ratio_r} THEN 1 WHEN l.bin < r.bin THEN -1 "
                 f"WHEN l.bin > r.bin THEN 1 ELSE 0 END)")
+    set_list = ", ".join(str(s) for s in set_slots) if set_slots else "-1"
     if set_slots:
-        sort = (f"IF(slot IN ({', '.join(str(s) for s in set_slots)}), {by_ratio}, "
-                f"array_sort(cells))")
+        sort = f"IF(slot IN ({set_list}), {by_ratio}, array_sort(cells))"
     else:
         sort = "array_sort(cells)"
+    lam_e = f"(IF(is_set, {lam + float(params.cat_l2)}D, {lam}D))"
     gl, hl, cl = "(a.gl + c.g)", "(a.hl + c.h)", "(a.cl + c.c)"
-    gain = (f"({gl} * {gl} / ({hl} + {lam}D) + (GT - {gl}) * (GT - {gl}) / (HT - {hl} + {lam}D)"
-            f" - GT * GT / (HT + {lam}D))")
+    gain = (f"({gl} * {gl} / ({hl} + {lam_e}) + (GT - {gl}) * (GT - {gl}) / (HT - {hl} + {lam_e})"
+            f" - GT * GT / (HT + {lam_e}))")
     ok = (f"({hl} >= {min_h}D AND HT - {hl} >= {min_h}D AND {cl} >= {min_c} "
-          f"AND CT - {cl} >= {min_c} AND {gain} > a.bg)")
+          f"AND CT - {cl} >= {min_c} AND {gain} > a.bg "
+          f"AND NOT (is_set AND (c.c < {min_dpg} OR a.i >= {max_cat})))")
     fold = (
         "aggregate(cells, named_struct('gl', 0D, 'hl', 0D, 'cl', 0L, 'i', 0, 'bg', 0D, "
         "'bi', 0, 'bb', -1, 'bgl', 0D, 'bhl', 0D, 'bcl', 0L), (a, c) -> named_struct("
@@ -331,7 +343,8 @@ WITH base AS (
   FROM hist GROUP BY node, slot
 ), folded AS (
   SELECT node, slot, GT, HT, CT, cells, {fold} AS r
-  FROM (SELECT node, slot, GT, HT, CT, {sort} AS cells FROM per) s
+  FROM (SELECT node, slot, GT, HT, CT, {sort} AS cells, slot IN ({set_list}) AS is_set
+        FROM per) s
 )
 SELECT node, slot, GT, HT, CT, r.bg AS gain, r.bb AS bin, r.bgl AS GL, r.bhl AS HL, r.bcl AS CL,
        IF(r.bb >= 0, slice(transform(cells, c -> c.bin), 1, r.bi), NULL) AS left_bins
@@ -386,11 +399,15 @@ def search_histogram(node: np.ndarray, slot: np.ndarray, bin_: np.ndarray, g: np
     key = node.astype(np.int64) * (int(slot.max()) + 1) + slot.astype(np.int64)
     is_set = np.isin(slot, np.asarray(list(set_slots), dtype=np.int64)) if set_slots else \
         np.zeros(node.size, dtype=bool)
-    ratio = gd / (hd + lam)
+    # set splits: categories with too few rows always go right (sorted last);
+    # the rest are ordered by their smoothed leaf ratio
+    small = is_set & (c < params.min_data_per_group)
+    ratio = gd / (hd + float(params.cat_smooth))
     primary = np.where(is_set, ratio, bin_.astype(np.float64))
-    order = np.lexsort((bin_, primary, key))
+    order = np.lexsort((bin_, primary, small, key))
     key, slot_s, node_s, bin_s = key[order], slot[order], node[order], bin_[order]
     gs, hs, cs = g[order], h[order], c[order]
+    set_s, small_s = is_set[order], small[order]
     starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
     sizes = np.diff(np.r_[starts, key.size])
     gt = np.add.reduceat(gs, starts)
@@ -403,12 +420,15 @@ def search_histogram(node: np.ndarray, slot: np.ndarray, bin_: np.ndarray, g: np
     GL, HL = cg / SCALE, ch / SCALE
     GT, HT = (gt / SCALE)[grp], (ht / SCALE)[grp]
     CT = ct[grp]
+    lam_e = np.where(set_s, lam + float(params.cat_l2), lam)
     with np.errstate(divide="ignore", invalid="ignore"):
-        gain = GL * GL / (HL + lam) + (GT - GL) ** 2 / (HT - HL + lam) - GT * GT / (HT + lam)
+        gain = (GL * GL / (HL + lam_e) + (GT - GL) ** 2 / (HT - HL + lam_e)
+                - GT * GT / (HT + lam_e))
+    pos_in = np.arange(key.size) - np.repeat(starts, sizes)
     ok = (HL >= min_h) & (HT - HL >= min_h) & (cc >= min_c) & (CT - cc >= min_c) & (gain > 0)
+    ok &= ~(set_s & (small_s | (pos_in >= params.max_cat_threshold)))
     masked = np.where(ok, gain, -np.inf)
     best = np.maximum.reduceat(masked, starts)
-    pos_in = np.arange(key.size) - np.repeat(starts, sizes)
     hit = ok & (masked == best[grp])
     first = np.full(starts.size, key.size, dtype=np.int64)
     idx = np.flatnonzero(hit)

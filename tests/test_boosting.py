@@ -47,7 +47,8 @@ def test_driver_and_spark_split_search_agree(spark, set_slots):
     cells = _random_hist(rng, [0, 3, 4], range(5), 12)
     df = spark.createDataFrame(cells, "node int, slot int, bin int, G long, H long, C long")
     df.createOrReplaceTempView("hist_cells")
-    params = BoostParams(min_child_hessian=0.5, min_child_rows=3)
+    params = BoostParams(min_child_hessian=0.5, min_child_rows=3, min_data_per_group=8,
+                         max_cat_threshold=4)
     sql = boosting.level_sql("hist_cells", route="0", frontier=[0], allowed=[0], set_slots=set_slots,
                              params=params)
     tail = sql.split("), per AS")[1]
@@ -139,7 +140,8 @@ def test_leaf_budget_depth_cap_and_set_splits(spark):
     y = (np.isin(cat, [1, 4]) ^ (num > 0.5)).astype(int)
     x = np.stack([cat, num], axis=1)
     params = BoostParams(rounds=4, max_depth=4, max_leaves=5, set_splits=True,
-                         min_child_rows=10, min_child_hessian=0.001, base_margin="log_odds")
+                         min_child_rows=10, min_child_hessian=0.001, base_margin="log_odds",
+                         min_data_per_group=20)
     model = train(_frame(spark, x.tolist(), y.tolist(), 3), key="mbl_no", label="label",
                   array_col="x", features=["cat", "num"], categorical={0: 6}, params=params)
     assert len(model.trees) == 4
@@ -296,7 +298,7 @@ def test_sql_leaf_lookup_equals_numpy_walk(spark, set_splits):
         "mbl_no", "x", F.col("label").cast("double").alias("y"), "bins",
         F.lit(0.0).alias("margin"), F.lit(1.0).alias("w")).cache()
     params = BoostParams(max_depth=4, set_splits=set_splits, min_child_rows=5,
-                         min_child_hessian=0.01)
+                         min_child_hessian=0.01, min_data_per_group=10)
     nodes, leaf_sql = boosting.grow_tree(b, params, allowed=[0, 1],
                                          set_slots=[0] if set_splits else [],
                                          edges=edges, n_slots=2)
@@ -307,24 +309,29 @@ def test_sql_leaf_lookup_equals_numpy_walk(spark, set_splits):
     assert any(n.left_categories for n in nodes) == set_splits
 
 
-def _brute_search(cells, set_slots, lam, min_h, min_c):
+def _brute_search(cells, set_slots, lam, min_h, min_c, params):
     out = {}
     groups = {}
     for n, s, b, g, h, c in cells:
         groups.setdefault((n, s), []).append((b, g / boosting.SCALE, h / boosting.SCALE, c))
     for (n, s), cs in groups.items():
-        if s in set_slots:
-            cs.sort(key=lambda v: (v[1] / (v[2] + lam), v[0]))
+        is_set = s in set_slots
+        if is_set:
+            cs.sort(key=lambda v: (v[3] < params.min_data_per_group,
+                                   v[1] / (v[2] + params.cat_smooth), v[0]))
         else:
             cs.sort()
+        lam_e = lam + params.cat_l2 if is_set else lam
         G = sum(v[1] for v in cs)
         H = sum(v[2] for v in cs)
         C = sum(v[3] for v in cs)
         best = (0.0, -1)
         gl = hl = cl = 0.0
-        for b, g, h, c in cs:
+        for i, (b, g, h, c) in enumerate(cs):
             gl, hl, cl = gl + g, hl + h, cl + c
-            gain = gl * gl / (hl + lam) + (G - gl) ** 2 / (H - hl + lam) - G * G / (H + lam)
+            if is_set and (c < params.min_data_per_group or i >= params.max_cat_threshold):
+                continue
+            gain = gl * gl / (hl + lam_e) + (G - gl) ** 2 / (H - hl + lam_e) - G * G / (H + lam_e)
             if hl >= min_h and H - hl >= min_h and cl >= min_c and C - cl >= min_c and gain > best[0] + 1e-9:
                 best = (gain, b)
         out[(n, s)] = best
@@ -336,11 +343,12 @@ def test_driver_split_search_matches_brute_force():
     for trial in range(40):
         cells = _random_hist(rng, [0, 1, 2], range(4), rng.randint(2, 20))
         set_slots = [1] if trial % 2 else []
-        params = BoostParams(min_child_hessian=0.3, min_child_rows=2, reg_lambda=rng.choice([0.5, 1.0]))
+        params = BoostParams(min_child_hessian=0.3, min_child_rows=2, reg_lambda=rng.choice([0.5, 1.0]),
+                             min_data_per_group=rng.choice([1, 10]), max_cat_threshold=rng.choice([3, 32]))
         arr = np.array(cells, dtype=np.int64)
         got = boosting.search_histogram(arr[:, 0], arr[:, 1], arr[:, 2], arr[:, 3], arr[:, 4],
                                         arr[:, 5], set_slots=set_slots, params=params)
-        exp = _brute_search(cells, set_slots, params.reg_lambda, 0.3, 2)
+        exp = _brute_search(cells, set_slots, params.reg_lambda, 0.3, 2, params)
         for r in got:
             gain, b = exp[(r["node"], r["slot"])]
             assert r["bin"] == b
