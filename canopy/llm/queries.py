@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import packing, token_files, toxicity
+from canopy.llm import metric_tree, packing, token_files, toxicity, warc
 from canopy.session import fresh_path
 
 
@@ -38,3 +38,19 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"),
                          toxicity.toxicity_score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written as WARC archives, then read back in the order of their capture history.
+
+    The table has no capture times; later page ids count as later captures.
+    """
+    pages, out = _table(spark, folder, "pages"), fresh_path(spark, "archives")
+    warc.write_archives(pages, out, captured=F.timestamp_seconds(F.coalesce("page_id", F.lit(0))))
+    return warc.read_captures(warc.capture_history(spark, out), out).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector id, by integer inner product."""
+    return metric_tree.top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
