@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import metric_tree, packing, token_files, toxicity, warc
+from canopy.llm import decontaminate, metric_tree, packing, pii, token_files, toxicity, warc
 from canopy.session import fresh_path
 
+#: The key of surrogates in these jobs; a data set that leaves the house needs one of its own.
+SURROGATE_KEY = "documents"
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
@@ -54,3 +57,17 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector id, by integer inner product."""
     return metric_tree.top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with personal data replaced by surrogates, and how many were replaced."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return pii.replace_entities(docs, SURROGATE_KEY, count="n_replaced")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item: one row for each document and item."""
+    docs = _table(spark, folder, "documents")
+    matcher = decontaminate.fit(docs, _table(spark, folder, "benchmark"))
+    found = docs.select("doc_id", F.explode(decontaminate.benchmark_matches(docs, matcher)).alias("m"))
+    return found.select("doc_id", "m.*")
