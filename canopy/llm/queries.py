@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import decontaminate, metric_tree, packing, pii, token_files, toxicity, warc
+from canopy.llm import decontaminate, metric_tree, ngram_join, packing, pii, token_files, toxicity, warc
 from canopy.session import fresh_path
 
 #: The key of surrogates in these jobs; a data set that leaves the house needs one of its own.
@@ -71,3 +71,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     matcher = decontaminate.fit(docs, _table(spark, folder, "benchmark"))
     found = docs.select("doc_id", F.explode(decontaminate.benchmark_matches(docs, matcher)).alias("m"))
     return found.select("doc_id", "m.*")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of 5-word shingles and its group at a similarity of 0.8."""
+    return ngram_join.ngram_join(_table(spark, folder, "documents"))
