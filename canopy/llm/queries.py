@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import decontaminate, metric_tree, ngram_join, packing, pii, token_files, toxicity, warc
+from canopy.llm import (decontaminate, metric_tree, ngram_join, packing, pii, pseudo_likelihood,
+                        quality, token_files, toxicity, warc)
 from canopy.session import fresh_path
 
 #: The key of surrogates in these jobs; a data set that leaves the house needs one of its own.
@@ -76,3 +77,16 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of 5-word shingles and its group at a similarity of 0.8."""
     return ngram_join.ngram_join(_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality from its text, its source and its source's language section."""
+    docs = _table(spark, folder, "documents")
+    weights = quality.fit_on(docs, _table(spark, folder, "labels"))
+    scored = quality.quality_scores(docs, weights, F.col("source"), F.col("lang"))
+    return scored.withColumn("keep", F.col("score") >= 0.5)
+
+
+def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability when each word is predicted from both sides."""
+    return pseudo_likelihood.score_texts(_table(spark, folder, "documents"))
