@@ -9,10 +9,11 @@ fragments. Overlaps are counted in each fragment and summed.
    leaves little more than the near copies. Equal sets are one set from here on.
 2. If two sets reach the threshold, their segments reach it in at least one fragment. There
    they share one of their rarest n-grams (prefix filter), which gives blocks of candidates.
-3. Pairs of a block are not all compared. Sets are compared with one centre per block and
-   linked sets are merged into components; then only sets outside a block's largest component
-   are compared with the others. Sets in one component need no further comparison, so no link
-   between components is missed. Overlaps of a pair are again counted by fragment and summed.
+3. Pairs of a block are not all compared. In turns, a centre from each block's largest
+   component is compared with the sets outside that component and then leaves the block, and
+   linked sets are merged. When little is left, sets of different components are compared
+   directly. Sets in one component need no comparison, so no link between components is
+   missed. Overlaps of a pair are again counted by fragment and summed.
 
 Defined results: a text with fewer words than an n-gram has its whole word sequence as its one
 n-gram; null, empty and word-free texts have an empty set and no links; repeated rows are
@@ -34,7 +35,7 @@ from canopy.session import fresh_path, ship_package
 
 _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 #: N-grams that one fragment holds on average.
-_FRAGMENT = 4_000_000
+_FRAGMENT = 3_000_000
 
 
 def ngram_set(text: str | None, size: int = 5) -> np.ndarray:
@@ -87,8 +88,8 @@ def ngram_join(docs: DataFrame, *, key: str = "doc_id", text: str = "text", size
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For some documents at a time: a row with their sizes, and a row for each fragment."""
         for batch in batches:
-            for i in range(0, len(batch), 2000):
-                part = batch.slice(i, 2000)
+            for i in range(0, len(batch), 1000):
+                part = batch.slice(i, 1000)
                 sets = [ngram_set(t, size) for t in part["text"].to_pylist()]
                 names = [_name(s) for s in sets]
                 cuts = np.stack([_cut(s, fragments) for s in sets])
@@ -157,7 +158,8 @@ def ngram_join(docs: DataFrame, *, key: str = "doc_id", text: str = "text", size
 def _linked(docs: DataFrame, likely: DataFrame, work: str, size: int, percent: int) -> DataFrame:
     """Components (node, component) among the sets that may have a partner."""
     spark = docs.sparkSession
-    fragments = 8 * max(1, likely.count() // 50_000)
+    n_sets = likely.count()
+    fragments = 4 * (1 + n_sets // 25_000)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,7 +215,7 @@ def _linked(docs: DataFrame, likely: DataFrame, work: str, size: int, percent: i
     members = spark.read.parquet(os.path.join(work, "blocks"))
 
     known = spark.createDataFrame([], "node binary, component binary")
-    before, turn, n_members = None, 0, members.count()
+    before, turn = None, 0
     while True:
         turn += 1
         placed = os.path.join(work, f"members-{turn}")
@@ -221,27 +223,28 @@ def _linked(docs: DataFrame, likely: DataFrame, work: str, size: int, percent: i
          .select("block", "name", "n", F.coalesce("component", "name").alias("component"))
          .write.parquet(placed))
         placed = spark.read.parquet(placed)
+        # blocks that overlap prefer the same centres, so their comparisons coincide
         parties = placed.groupBy("block", "component").agg(
-            F.count("*").alias("held"), F.min(F.struct(F.xxhash64("name", F.lit(turn)), "name", "n")).alias("c"))
-        groups = parties.groupBy("block").agg(
+            F.count("*").alias("held"), F.min(F.struct("name", "n")).alias("c"))
+        main = parties.groupBy("block").agg(
             F.sum("held").alias("size"), F.max(F.struct("held", "component", "c")).alias("main"))
-        open_groups = groups.where(F.col("size") > F.col("main.held"))
+        main = main.where(F.col("size") > F.col("main.held")).select(
+            "block", "size", F.col("main.held").alias("held"), F.col("main.component").alias("most"),
+            F.col("main.c.name").alias("a"), F.col("main.c.n").alias("na"))
         # comparisons if each set outside its block's largest component meets the whole block
-        left = open_groups.agg(F.sum((F.col("size") - F.col("main.held")) * F.col("size"))).first()[0] or 0
+        left = main.agg(F.sum((F.col("size") - F.col("held")) * F.col("size"))).first()[0] or 0
         if not left:
             return known
-        last = left <= 2 * n_members + 20_000 or (before is not None and left > 0.7 * before)
+        last = left <= 2 * n_sets or (before is not None and left > 0.9 * before)
         before = left
-        main = open_groups.select("block", F.col("main.component").alias("most"),
-                                  F.col("main.c.name").alias("a"), F.col("main.c.n").alias("na"))
-        around = placed.join(main, "block")
-        others = around.where("component <> most").select(
-            "block", F.col("name").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
+        others = placed.join(main, "block").where("component <> most").select(
+            "block", "a", "na", F.col("name").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
         if last:
-            pairs = others.join(placed.select("block", F.col("name").alias("a"), F.col("n").alias("na"),
-                                              F.col("component").alias("ca")), "block").where("ca <> cb")
+            members_of = placed.select("block", F.col("name").alias("a"), F.col("n").alias("na"), "component")
+            pairs = others.drop("a", "na").join(members_of, "block").where("component <> cb")
         else:
-            pairs = others.join(main, "block")
+            pairs = others
+            members = placed.join(main.select("block", "a"), "block").where("name <> a").select("block", "name", "n")
         pairs = (pairs.where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)
                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         links = _verified(pairs, parts, percent)

@@ -12,8 +12,8 @@ import re
 from array import array
 from unicodedata import is_normalized
 
-#: Words whose ids a worker keeps (about 200 MB); beyond it starts anew. Only speed depends on it.
-_KEPT_WORDS = 1_000_000
+#: Words whose ids a worker keeps (about 100 MB); then it starts anew. Only speed depends on it.
+_KEPT_WORDS = 500_000
 #: Runs of letters (and rare numerals, which need the full tokenizer) and runs of the rest.
 _PIECES = re.compile(r"[^\W\d_]+|[\W\d_]+")
 _loaded: dict[str, "_Words"] = {}
