@@ -34,6 +34,8 @@ from canopy.llm.components import components
 from canopy.session import fresh_path, ship_package
 
 _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
+#: Blocks of more sets are compared as matrices of at most this many rows.
+_CROWD = 400
 #: N-grams that one fragment holds on average.
 _FRAGMENT = 3_000_000
 
@@ -141,7 +143,8 @@ def ngram_join(docs: DataFrame, *, key: str = "doc_id", text: str = "text", size
               .groupBy("name").agg(F.sum("shared").alias("shared")))
     sets = rows.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
     (sets.join(shared, "name").where(F.col("shared") * 100 >= F.col("n") * percent)
-     .select("name", "doc_id").write.parquet(os.path.join(work, "likely")))
+     .select("name", "doc_id", (F.col("n") - F.col("shared")).alias("own"))
+     .write.parquet(os.path.join(work, "likely")))
     likely = spark.read.parquet(os.path.join(work, "likely"))
     linked = _linked(docs, likely, os.path.join(work, "near"), size, percent)
 
@@ -212,7 +215,8 @@ def _linked(docs: DataFrame, likely: DataFrame, work: str, size: int, percent: i
     parts = spark.read.parquet(os.path.join(work, "segments"))
     (parts.groupBy("fragment").applyInArrow(blocks, "block long, name binary, n long")
      .write.parquet(os.path.join(work, "blocks")))
-    members = spark.read.parquet(os.path.join(work, "blocks"))
+    # the original of many copies has hardly an n-gram of its own: such sets make good centres
+    members = spark.read.parquet(os.path.join(work, "blocks")).join(likely.select("name", "own"), "name")
 
     known = spark.createDataFrame([], "node binary, component binary")
     before, turn = None, 0
@@ -220,17 +224,19 @@ def _linked(docs: DataFrame, likely: DataFrame, work: str, size: int, percent: i
         turn += 1
         placed = os.path.join(work, f"members-{turn}")
         (members.join(known, members.name == known.node, "left")
-         .select("block", "name", "n", F.coalesce("component", "name").alias("component"))
+         .select("block", "name", "n", "own", F.coalesce("component", "name").alias("component"))
          .write.parquet(placed))
         placed = spark.read.parquet(placed)
         # blocks that overlap prefer the same centres, so their comparisons coincide
         parties = placed.groupBy("block", "component").agg(
-            F.count("*").alias("held"), F.min(F.struct("name", "n")).alias("c"))
+            F.count("*").alias("held"), F.min(F.struct(
+                (F.col("own") / F.col("n")).alias("share"), "name", "n", "own")).alias("c"))
         main = parties.groupBy("block").agg(
-            F.sum("held").alias("size"), F.max(F.struct("held", "component", "c")).alias("main"))
+            F.sum("held").alias("size"), F.max(F.struct("held", -F.col("c.share"), "component", "c")).alias("main"))
         main = main.where(F.col("size") > F.col("main.held")).select(
             "block", "size", F.col("main.held").alias("held"), F.col("main.component").alias("most"),
-            F.col("main.c.name").alias("a"), F.col("main.c.n").alias("na"))
+            F.col("main.c.name").alias("a"), F.col("main.c.n").alias("na"),
+            F.col("main.c.own").alias("ua"))
         # comparisons if each set outside its block's largest component meets the whole block
         left = main.agg(F.sum((F.col("size") - F.col("held")) * F.col("size"))).first()[0] or 0
         if not left:
@@ -238,21 +244,72 @@ def _linked(docs: DataFrame, likely: DataFrame, work: str, size: int, percent: i
         last = left <= 2 * n_sets or (before is not None and left > 0.9 * before)
         before = left
         others = placed.join(main, "block").where("component <> most").select(
-            "block", "a", "na", F.col("name").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
+            "block", "size", "a", "na", "ua", F.col("name").alias("b"), F.col("n").alias("nb"), F.col("own").alias("ub"),
+            F.col("component").alias("cb"))
         if last:
-            members_of = placed.select("block", F.col("name").alias("a"), F.col("n").alias("na"), "component")
-            pairs = others.drop("a", "na").join(members_of, "block").where("component <> cb")
+            members_of = placed.select("block", F.col("name").alias("a"), F.col("n").alias("na"),
+                                       F.col("own").alias("ua"), "component")
+            few = F.col("size") <= _CROWD
+            pairs = others.where(few).drop("a", "na", "ua").join(members_of, "block").where("component <> cb")
+            crowded = placed.join(main.where(~few).select("block", "most", "size", "held"), "block")
         else:
             pairs = others
-            members = placed.join(main.select("block", "a"), "block").where("name <> a").select("block", "name", "n")
-        pairs = (pairs.where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)
+            members = placed.join(main.select("block", "a"), "block").where("name <> a").select("block", "name", "n", "own")
+        # n-grams that no other set has are in the union but not in the overlap
+        most = F.least(F.col("na") - F.col("ua"), F.col("nb") - F.col("ub"))
+        pairs = (pairs.where(most * 100 >= (most + F.col("ua") + F.col("ub")) * percent)
                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         links = _verified(pairs, parts, percent)
+        if last:
+            links = links.unionAll(_links_in_crowds(crowded, parts, percent))
         known = components(links.unionAll(known.toDF("a", "b")))
         if last:
             return known
 
 
+def _links_in_crowds(members: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Links between sets outside a large block's main component and all its other sets.
+
+    The comparisons form a grid of cells with a bounded number of sets on either side; a cell
+    returns links, not pairs.
+    """
+    place = lambda count: F.pmod(F.xxhash64("name"), F.ceil(count / _CROWD))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(count / _CROWD) - 1))
+    outside = F.col("size") - F.col("held")
+    rows = members.where("component <> most").select(
+        "block", "name", "component", place(outside).alias("i"), every(F.col("size")).alias("j"), F.lit(True).alias("asks"))
+    rows = rows.unionAll(members.select(
+        "block", "name", "component", every(outside).alias("i"), place(F.col("size")).alias("j"), F.lit(False).alias("asks")))
+
+    def compare(table: pa.Table) -> pa.Table:
+        names, asks = table["name"].to_numpy(), table["asks"].to_numpy()
+        keys, who = np.unique(np.array([n + bytes([int(a)]) for n, a in zip(names, asks)], "S17"), return_inverse=True)
+        first = np.unique(who, return_index=True)[1]
+        n, component = table["n"].to_numpy()[first], table["component"].to_numpy()[first]
+        grams = table["grams"].combine_chunks()
+        _, gram = np.unique(grams.flatten().to_numpy(), return_inverse=True)
+        owner = np.repeat(who, np.diff(grams.offsets.to_numpy()))
+        order = np.argsort(gram, kind="stable")
+        gram, owner = gram[order], owner[order]
+        side = asks[first]
+        overlap = np.zeros((side.sum(), (~side).sum()), np.float32)
+        for low in range(0, int(gram[-1]) + 1, 4096):  # overlaps add up over ranges of n-grams
+            a, b = np.searchsorted(gram, (low, low + 4096))
+            held = np.zeros((len(keys), 4096), np.float32)
+            held[owner[a:b], gram[a:b] - low] = 1
+            overlap += held[side] @ held[~side].T
+        size = n[side][:, None] + n[~side]
+        linked = (overlap * 100 >= (size - overlap) * percent) & (component[side][:, None] != component[~side])
+        names, found = names[first], {}
+        for x, y in zip(*np.nonzero(linked)):  # one link to a component will do
+            found.setdefault((x, component[~side][y]), (names[side][x], names[~side][y]))
+        return pa.table({"a": pa.array([x for x, _ in found.values()], pa.binary()),
+                         "b": pa.array([y for _, y in found.values()], pa.binary())})
+
+    return (rows.join(parts.select("name", "n", "grams"), "name").groupBy("block", "i", "j")
+            .applyInArrow(compare, "a binary, b binary"))
+
+
 def _verified(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """The pairs that reach the threshold: overlaps by fragment, summed."""
     left = parts.select(F.col("name").alias("a"), "fragment", F.col("n").alias("na"), F.col("grams").alias("ga"))
