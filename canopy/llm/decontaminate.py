@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -47,18 +48,11 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return len(a) - free.bit_count()
 
 
-class Vocabulary(dict):
-    """Codes from 1 on by word; 0 for any other word."""
-
-    def __missing__(self, word: bytes) -> int:
-        return 0
-
-
 @dataclass
 class Matcher:
     """Benchmark items with their vocabulary, weights and latent vectors."""
 
-    vocabulary: Vocabulary
+    vocabulary: dict[bytes, int]
     items: list[tuple[int, list[int], set[int]]]  # item id, word codes, telling words
     idf: np.ndarray
     space: np.ndarray = field(default_factory=lambda: np.zeros((1, 0), np.float32))
@@ -83,7 +77,7 @@ class Matcher:
     def codes(self, text: str | None) -> np.ndarray:
         """A benchmark word's code for each word of a text, 0 for other words."""
         words = words_of(text)
-        return np.fromiter(map(self.vocabulary.__getitem__, words), np.int32, len(words))
+        return np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int32, len(words))
 
     def matches(self, many: list[np.ndarray]) -> list[list[dict]]:
         """Items found in each of some documents, the best place of each item."""
@@ -162,7 +156,7 @@ def fit(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", item: str
         raise ValueError(f"the benchmark has {size} characters; split it into parts of at most "
                          f"{_MOST_BENCHMARK_CHARS}")
     rows = benchmark.select(item, item_text, *[answer] * bool(answer)).distinct().collect()
-    vocabulary = Vocabulary()
+    vocabulary: dict[bytes, int] = {}
     for row in rows:
         for word in words_of(row[1]) + (words_of(row[2]) if answer else []):
             vocabulary.setdefault(word, len(vocabulary) + 1)
