@@ -17,7 +17,7 @@ UNKNOWN_BRAND = "未知品牌"
 MINOR_BRAND = "小品牌"
 
 # Text labels: optional sign, ASCII digits, optional fraction.
-_LABEL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+_LABEL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]*)?\z"
 
 
 def bucket_category(col: Column | str, allowed: Iterable[str],
@@ -39,7 +39,7 @@ def bucket_category(col: Column | str, allowed: Iterable[str],
 def label_from_text(col: Column | str) -> Column:
     """Parse a text label to int, truncating toward zero.
 
-    Surrounding blanks are removed.  Text that is not an optional sign, ASCII
+    Surrounding spaces are removed; tabs and line breaks are not blanks.  Text that is not an optional sign, ASCII
     digits and an optional ``.`` fraction, or that is outside the int range,
     becomes NULL.  Never raises, whatever the ANSI setting.
     """

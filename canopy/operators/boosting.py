@@ -70,8 +70,8 @@ class BoostParams:
     set_splits: bool = False               # categorical slots split as sets
     cat_smooth: float = 10.0               # set splits: categories ordered by G/(H+cat_smooth)
     cat_l2: float = 10.0                   # set splits: extra L2 penalty in the gain
-    min_data_per_group: int = 100          # set splits: rows a category needs to go left
-    max_cat_threshold: int = 32            # set splits: most categories on the left
+    min_data_per_group: int = 1            # set splits: rows a category needs to go left
+    max_cat_threshold: int = 1 << 30       # set splits: most categories on the left
     goss: tuple[float, float] | None = None    # (top share a, other share b)
     goss_warmup: int | None = None         # rounds before GOSS starts; None: int(1/rate)
     patience: int | None = None            # early stopping on the watch rows
@@ -744,7 +744,7 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
     fit_cond = ~F.col(watch) if watch else F.lit(True)
     stats = b.agg(F.count_if(fit_cond).alias("n"),
                   F.sum(F.when(fit_cond, F.col(label)).otherwise(0)).alias("pos"),
-                  F.count(F.lit(1)).alias("all")).first()
+                  F.sum(label).alias("all_pos"), F.count(F.lit(1)).alias("all")).first()
     n_fit, n_pos = int(stats["n"]), int(stats["pos"] or 0)
     if params.base_margin == "log_odds" and 0 < n_pos < n_fit:
         mean = n_pos / n_fit
@@ -777,6 +777,9 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
     allowed_log: list[list[int]] = []
     history: list[tuple[int, float]] = []
     stopper = EarlyStop(params.patience or 0)
+    # with one class on the watch side its metric is undefined: all rounds are kept then
+    watched_pos = int(stats["all_pos"] or 0) - n_pos
+    watching = bool(watch and params.patience) and 0 < watched_pos < int(stats["all"]) - n_fit
     pool = ThreadPoolExecutor(max_workers=1)
     pending = None
     stopped = False
@@ -826,7 +829,7 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
                 watch_frame.release_retired()
                 watch_frame.replace(watch_frame.df.withColumn(
                     "margin", F.col("margin") + F.expr(leaf_sql)), t)
-            if watch and params.patience:
+            if watching:
                 watched = watch_frame.df
                 pending = (t + 1, pool.submit(
                     lambda d=watched: metrics.exact_auc(d, "margin", "y")[0]))
@@ -840,7 +843,7 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
         frame.close()
         if watch_frame is not None:
             watch_frame.close()
-    if watch and params.patience and history:
+    if history:
         kept = stopper.best
     else:
         kept = len(trees)

@@ -155,3 +155,27 @@ def approx_auc(df: DataFrame, score: str, label: str,
         pairs += r["pos"] * neg_before + 0.5 * r["pos"] * r["neg"]
         neg_before += r["neg"]
     return pairs / (n_pos * n_neg), n_pos, n_neg
+
+
+def threshold_sweep(scored: DataFrame, label: str, probability: str = "probability") -> DataFrame:
+    """Confusion counts with precision and recall at cut-offs of 1% to 99%.
+
+    A row is predicted 1 when its probability exceeds the cut-off.  Rows are
+    first counted by the highest cut-off they exceed, so only about 200 counts
+    are spread over the cut-offs.
+    """
+    p = F.col(probability)
+    near = F.greatest(F.lit(0), F.least(F.lit(99), F.ceil(p * 100).cast("int") - 1))
+    # p * 100 may round across a cut-off: the comparison itself decides
+    passed = (F.when((near < 99) & (p > (near + 1) / 100), near + 1)
+              .when((near > 0) & ~(p > near / 100), near - 1).otherwise(near))
+    counts = (scored.where(F.col(label).isin(0, 1))
+              .groupBy(F.col(label).alias("y"), passed.alias("passed")).agg(F.count("*").alias("n")))
+    every = counts.sparkSession.range(1, 100).select(F.col("id").cast("int").alias("cutoff_pct"))
+    spread = counts.withColumn("cutoff_pct", F.explode(F.sequence(F.lit(1), F.lit(99))))
+    hit = F.col("passed") >= F.col("cutoff_pct")
+    total = lambda y, c: F.coalesce(F.sum(F.when((F.col("y") == y) & c, F.col("n"))), F.lit(0))
+    out = every.join(spread, "cutoff_pct", "left").groupBy("cutoff_pct").agg(
+        total(1, hit).alias("tp"), total(0, hit).alias("fp"), total(0, ~hit).alias("tn"), total(1, ~hit).alias("fn"))
+    return out.withColumn("precision", F.expr("try_divide(tp, tp + fp)")).withColumn(
+        "recall", F.expr("try_divide(tp, tp + fn)"))

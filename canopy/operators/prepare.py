@@ -64,7 +64,7 @@ def model_rows(raw: DataFrame, allowed: Sequence[str], deny: Iterable[str], *,
 
     ``label_kind`` is ``"text"`` (parse ``label_source`` as text) or
     ``"flag"`` (derive from an activity count).  The label is derived before
-    the zero fill and is never filled.
+    the zero fill and is never filled; its source column never becomes a feature.
     """
     if label_kind == "text":
         lab = label_from_text(F.col(label_source))
@@ -73,7 +73,7 @@ def model_rows(raw: DataFrame, allowed: Sequence[str], deny: Iterable[str], *,
     else:
         raise ValueError(f"unknown label kind {label_kind!r}")
     gone = set(deny)
-    kept = [c for c in raw.columns if c not in gone and c not in (label, category)]
+    kept = [c for c in raw.columns if c not in gone and c not in (label, label_source, category)]
     filled = set(numeric_columns(raw.select(kept)))
     cols = [zero_filled(raw, c) if c in filled else F.col(c) for c in kept]
     cols.append(bucket_category(F.col(category_source), allowed).alias(category))

@@ -237,6 +237,7 @@ def run_job(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     replacing any earlier model), ``importance_splits`` and
     ``importance_mean_gain``; the report folders must not exist yet.
     """
+    jobs.forget(spark, folder, JOB)
     (sampling.class_counts(jobs.rebalanced(spark, folder, JOB), JOB.label)
      .write.mode("errorifexists").parquet(os.path.join(out_dir, "class_counts")))
     clf = jobs.classifier(spark, folder, JOB)

@@ -104,10 +104,16 @@ def precision_recall(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.precision_recall(confusion_counts(spark, folder))
 
 
+def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts, precision and recall at every whole-percent cut-off, 1 to 99."""
+    return metrics.threshold_sweep(jobs.scored_test_rows(spark, folder, JOB), "newflag")
+
+
 def run_job(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Prepare, encode, split, rebalance, train; write class counts and named
     total-gain importances below ``out_dir``; return confusion counts with
     precision and recall on the test rows, evaluated against ``newflag``."""
+    jobs.forget(spark, folder, JOB)
     (sampling.class_counts(jobs.rebalanced(spark, folder, JOB), JOB.label)
      .write.mode("errorifexists").parquet(os.path.join(out_dir, "class_counts")))
     clf = jobs.classifier(spark, folder, JOB)

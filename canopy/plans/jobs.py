@@ -1,13 +1,13 @@
 """Shared job machinery: prepared rows, fitted encoders and trained models.
 
-Fitting is memoised per Spark application, source folder and job, so that the
-many reports drawn from one job (importances, scores, metrics) reuse one fit
-instead of retraining.  Only fitted objects are memoised, never rows.
+Fitting is memoised per Spark application, job settings and source files, so
+that the many reports drawn from one job (importances, scores, metrics) reuse
+one fit instead of retraining.  Only fitted objects are memoised, never rows.
+A whole job run always fits anew (:func:`forget`).
 """
 
 from __future__ import annotations
 
-import os
 import threading
 from dataclasses import dataclass
 
@@ -27,7 +27,29 @@ _lock = threading.Lock()
 
 
 def _memo_key(spark: SparkSession, folder: str, job: JobSpec, what: str):
-    return (spark.sparkContext.applicationId, os.path.abspath(folder), job.name, what)
+    return (spark.sparkContext.applicationId, folder, repr(job), _versions(spark, folder, job), what)
+
+
+def _versions(spark: SparkSession, folder: str, job: JobSpec) -> tuple:
+    """Names, sizes and times of the files behind the job's tables."""
+    found = []
+    for name in (job.table, "brand_allow", "drop_list"):
+        table = tables.read_table(spark, folder, name)
+        if not table.inputFiles():  # a view over rows that no file holds
+            found.append(table.semanticHash())
+            continue
+        meta = table.select("_metadata.file_path", "_metadata.file_size",
+                            "_metadata.file_modification_time").distinct()
+        found.append(meta.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
+    return tuple(found)
+
+
+def forget(spark: SparkSession, folder: str, job: JobSpec) -> None:
+    """Drop what was fitted for a job on a folder, so that the next use fits anew."""
+    app = spark.sparkContext.applicationId
+    with _lock:
+        for key in [k for k in _memo if k[:3] == (app, folder, repr(job))]:
+            del _memo[key]
 
 
 def memoised(spark: SparkSession, folder: str, job: JobSpec, what: str, build):

@@ -14,7 +14,14 @@ MAX_INLINE_LIST = 100_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``.
+
+    With ``catalog:<database>`` as the folder, ``name`` is a table of that
+    catalog database; with ``catalog:`` alone, of the current one, or a view.
+    """
+    if folder.startswith("catalog:"):
+        database = folder.removeprefix("catalog:")
+        return spark.table(f"{database}.{name}" if database else name)
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 

@@ -385,3 +385,12 @@ def test_importance_report_laws(spark):
             assert r.total_gain == pytest.approx(r.mean_gain * r.splits)
         else:
             assert r.mean_gain is None and r.total_gain == 0.0
+
+
+def test_watch_side_of_one_class_keeps_all_trees(spark):
+    rows = [(f"k{i}", int(i % 3 == 0 and i < 60), [float(i % 3)], i >= 60) for i in range(90)]
+    df = spark.createDataFrame(rows, "k string, y int, x array<double>, is_watch boolean")
+    params = BoostParams(rounds=3, max_depth=1, min_child_hessian=0.1, patience=1)
+    model = train(df, key="k", label="y", array_col="x", features=["f"], categorical={}, params=params,
+                  watch="is_watch")
+    assert len(model.trees) == 3 and model.history == []

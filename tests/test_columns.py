@@ -14,10 +14,10 @@ def test_bucket_category_exact_match(spark):
 def test_label_from_text_truncates_and_nulls_junk(spark):
     # made-up label texts, including a full-width digit and out-of-range text
     vals = ["1", "0", "1.0", "1.7", "x", None, " 1", "1 ", "-1", "2", "0.7", "", "１",
-            "99999999999", "-1.9", "1."]
+            "99999999999", "-1.9", "1.", "1\n", "\t1", "1\t"]
     df = spark.createDataFrame([(v,) for v in vals], "t string")
     out = [r[0] for r in df.select(label_from_text("t")).collect()]
-    assert out == [1, 0, 1, 1, None, None, 1, 1, -1, 2, 0, None, None, None, -1, 1]
+    assert out == [1, 0, 1, 1, None, None, 1, 1, -1, 2, 0, None, None, None, -1, 1, None, None, None]
 
 
 def test_label_from_flag(spark):

@@ -93,3 +93,17 @@ def test_lift_table_and_corrected_probability(spark):
     assert all(a.min_score >= b.max_score for a, b in zip(lift, lift[1:]))
     out = df.select(reports.corrected_probability(F.lit(0.5), 0.3, 1.0).alias("c")).first().c
     assert out == pytest.approx(0.3 / 1.3)
+
+
+def test_threshold_sweep_equals_direct_counts(spark):
+    rows = [(i % 3 if i % 3 < 2 else None, p / 200) for i, p in enumerate(list(range(201)) + [58, 58, 14, 114])]
+    got = {r.cutoff_pct: r for r in metrics.threshold_sweep(
+        spark.createDataFrame(rows, "y int, probability double"), "y").collect()}
+    assert sorted(got) == list(range(1, 100))
+    for c, r in got.items():
+        tp, fp = (sum(1 for y, p in rows if y == k and p > c / 100) for k in (1, 0))
+        pos, neg = (sum(1 for y, _ in rows if y == k) for k in (1, 0))
+        assert (r.tp, r.fp, r.tn, r.fn) == (tp, fp, neg - fp, pos - tp)
+        assert r.recall == tp / pos and r.precision == (tp / (tp + fp) if tp + fp else None)
+    empty = metrics.threshold_sweep(spark.createDataFrame([], "y int, probability double"), "y").collect()
+    assert len(empty) == 99 and all(r.tp == 0 and r.recall is None for r in empty)

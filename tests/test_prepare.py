@@ -70,3 +70,10 @@ def test_bernoulli_sample_monotone_in_fraction(spark):
     small = {r[0] for r in sampling.bernoulli_sample(df, "mbl_no", 0.2).collect()}
     large = {r[0] for r in sampling.bernoulli_sample(df, "mbl_no", 0.5).collect()}
     assert small <= large
+
+
+def test_source_of_the_label_is_never_a_feature(spark):
+    df = spark.createDataFrame([("k1", 0, 5, "acme")], "mbl_no string, flag int, n int, term_brand string")
+    out = prepare.model_rows(df, ["acme"], ["term_brand"], label="newflag", label_source="flag",
+                             label_kind="flag")
+    assert out.columns == ["mbl_no", "n", "brand", "newflag"]
