@@ -97,7 +97,7 @@ def search(root: Page, centre: np.ndarray, query: np.ndarray, own: int, k: int)
 
 
 def top_k(vectors: DataFrame, is_query: Column, *, key: str = "vec_id", vector: str = "embedding",
-          scale: float = 64.0, k: int = 20, shard: int = 50_000, block: int = 2_000) -> DataFrame:
+          scale: float = 64.0, k: int = 20, shard: int = 10_000, block: int = 2_000) -> DataFrame:
     """For each query row the k rows of highest integer inner product.
 
     Components become floor(scale * x). Shards of the vectors meet blocks of the queries in
