@@ -75,6 +75,7 @@ class BoostParams:
     goss: tuple[float, float] | None = None    # (top share a, other share b)
     goss_warmup: int | None = None         # rounds before GOSS starts; None: int(1/rate)
     patience: int | None = None            # early stopping on the watch rows
+    watch_metric: str = "auc"              # "auc" (highest is best) or "log_loss" (lowest)
     seed: int = 0
     max_edges: int = 255
     checkpoint_every: int = 10
@@ -171,7 +172,7 @@ def _rank_rows(df: DataFrame, order: Sequence, *, single_partition_rows: int | N
 def goss_weights(frame: DataFrame, *, grad: str, key: str, top_share: float,
                  other_share: float, salt: str, order_extra: Sequence[str] = (),
                  single_partition_rows: int | None = None,
-                 held: list | None = None) -> DataFrame:
+                 held: list | None = None, weighted_only: bool = False) -> DataFrame:
     """Gradient-based one-side sampling with an exact top set.
 
     The ``floor(a*n)`` rows with the largest ``|grad|`` get weight 1; every
@@ -187,7 +188,7 @@ def goss_weights(frame: DataFrame, *, grad: str, key: str, top_share: float,
     are sorted (range-partitioned) to place the cut exactly, so a hot
     gradient value is the only data that moves.
 
-    The result is persisted; inner frames persisted on the way are appended
+    With ``weighted_only`` rows of weight 0 are left out.  The result is persisted; inner frames persisted on the way are appended
     to ``held`` when given, so the caller can release them with it.
     """
     absg = F.abs(F.col(grad))
@@ -203,12 +204,17 @@ def goss_weights(frame: DataFrame, *, grad: str, key: str, top_share: float,
                                   F.lit(":"), F.col(key).cast("string")), "goss")
     sampled = F.when(coin < keep_p, F.lit(mult)).otherwise(F.lit(0.0))
     drop = ["_ag", "_tie", "_rh", "_rank", "_bk"]
+
+    def stored(out: DataFrame) -> DataFrame:
+        out = out.drop(*drop)
+        return (out.where("w > 0") if weighted_only else out).persist(StorageLevel.MEMORY_AND_DISK)
+
     if single_partition_rows is not None:
         k = int(math.floor(top_share * single_partition_rows))
         ranked = _rank_rows(keyed, order, single_partition_rows=single_partition_rows)
         weight = F.when(F.col("_rank") < k, F.lit(1.0)).otherwise(sampled)
         out = ranked.withColumn("w", weight)
-        return out.drop(*[c for c in drop if c in out.columns]).persist(StorageLevel.MEMORY_AND_DISK)
+        return stored(out)
     cell = F.least(F.floor(F.col("_ag") * GOSS_BUCKETS).cast("bigint"), F.lit(GOSS_BUCKETS - 1))
     keyed = keyed.withColumn("_bk", cell)
     counts = keyed.groupBy("_bk").agg(F.count(F.lit(1)).alias("n")).collect()
@@ -223,7 +229,7 @@ def goss_weights(frame: DataFrame, *, grad: str, key: str, top_share: float,
         above += int(r["n"])
     if cut is None:
         out = keyed.withColumn("w", sampled)
-        return out.drop(*[c for c in drop if c in out.columns]).persist(StorageLevel.MEMORY_AND_DISK)
+        return stored(out)
     need = k - above
     rest = keyed.where(F.col("_bk") != cut).withColumn(
         "w", F.when(F.col("_bk") > cut, F.lit(1.0)).otherwise(sampled))
@@ -232,26 +238,27 @@ def goss_weights(frame: DataFrame, *, grad: str, key: str, top_share: float,
     boundary = boundary.withColumn("w", F.when(F.col("_rank") < need, F.lit(1.0)).otherwise(sampled))
     cols = [c for c in rest.columns if c not in drop]
     out = rest.select(*cols).unionByName(boundary.select(*cols))
-    return out.persist(StorageLevel.MEMORY_AND_DISK)
+    return stored(out)
 
 
 # ------------------------------------------------------------- the trainer --
 
 class EarlyStop:
-    """Patience on a maximised watch metric.
+    """Patience on a watch metric, maximised unless told otherwise.
 
     Stops after the first round ``r`` at which the best value so far was
     first reached at round ``r - patience``; the kept model has ``best``
-    trees (the first round holding the highest value).
+    trees (the first round holding the best value).
     """
 
-    def __init__(self, patience: int):
+    def __init__(self, patience: int, maximise: bool = True):
         self.patience = int(patience)
+        self.sign = 1.0 if maximise else -1.0
         self.best = 0
         self.best_value = -math.inf
 
     def update(self, round_no: int, value: float | None) -> bool:
-        v = -math.inf if value is None else float(value)
+        v = -math.inf if value is None else self.sign * float(value)
         if v > self.best_value:
             self.best_value, self.best = v, round_no
         return round_no - self.best >= self.patience
@@ -561,9 +568,11 @@ def _replay(known: Mapping[int, dict | None], children: Mapping[int, tuple[int,
 
 def grow_tree(rows: DataFrame, params: BoostParams, *, allowed: Sequence[int],
               set_slots: Sequence[int], edges: Mapping[int, Sequence[float]],
-              n_slots: int, subtract: bool = True) -> tuple[list[Node], str]:
+              n_slots: int, width: int = 256, subtract: bool = True) -> tuple[list[Node], str]:
     """Grow one tree; returns its nodes and the SQL that gives a row's leaf value.
 
+    ``width`` is the largest number of bins of any slot.
+
     With ``subtract`` a split whose two children both need a histogram gets
     a pass for the smaller child only; the other is derived exactly.
     """
@@ -595,12 +604,11 @@ def grow_tree(rows: DataFrame, params: BoostParams, *, allowed: Sequence[int],
     view = f"canopy_rows_{uuid.uuid4().hex[:12]}"
     rows.createOrReplaceTempView(view)
     spark = rows.sparkSession
-    local = _DriverHistograms(allowed, params.max_edges + 1) if subtract else None
+    local = _DriverHistograms(allowed, width) if subtract else None
     parent_of: dict[int, int] = {}
     while frontier:
         route = route_expr("bins", *tree_arrays(chosen))
         # a node with r rows fills at most min(r, bins) bins per slot
-        width = params.max_edges + 1
         bound = len(allowed) * sum(min(info[n].rows, width) if info[n].rows else width
                                    for n in frontier)
         if local is not None and bound <= LOCAL_SPLIT_CELLS:
@@ -757,10 +765,10 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
                        F.col("bins"), F.lit(base).alias("margin"))
 
     def laid_out(df: DataFrame, n_rows: int) -> tuple[DataFrame, int]:
-        # One partition stays a single partition, so that per-level
-        # aggregations need no exchange; larger frames are spread evenly.
-        p = partitions_for(n_rows, row_bytes, spark)
-        return (df.coalesce(1) if p == 1 else df.repartition(p)), p
+        # The source is scanned and encoded by all its tasks, then spread evenly. Levels
+        # of a frame that fits one partition need no exchange.
+        p = partitions_for(n_rows, row_bytes)
+        return df.repartition(p), p
 
     # Fit rows and watch rows are cached apart: every level scans only the
     # rows it fits on, and only the watch rows are scored each round.
@@ -773,13 +781,23 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
     set_slots = sorted(categorical) if params.set_splits else []
     warmup = (params.goss_warmup if params.goss_warmup is not None
               else int(1.0 / params.learning_rate))
+    width = max(params.max_edges, *categorical.values(), 0) + 1
     trees: list[list[Node]] = []
     allowed_log: list[list[int]] = []
     history: list[tuple[int, float]] = []
-    stopper = EarlyStop(params.patience or 0)
-    # with one class on the watch side its metric is undefined: all rounds are kept then
-    watched_pos = int(stats["all_pos"] or 0) - n_pos
-    watching = bool(watch and params.patience) and 0 < watched_pos < int(stats["all"]) - n_fit
+    by_auc = params.watch_metric == "auc"
+    stopper = EarlyStop(params.patience or 0, maximise=by_auc)
+    # AUC is undefined with one class on the watch side, log loss without rows: all
+    # rounds are kept then
+    watched, watched_pos = int(stats["all"]) - n_fit, int(stats["all_pos"] or 0) - n_pos
+    watching = bool(watch and params.patience) and (
+        0 < watched_pos < watched if by_auc else watched > 0)
+
+    def watch_value(margins: DataFrame) -> float:
+        if by_auc:
+            return float(metrics.exact_auc(margins, "margin", "y")[0])
+        return float(metrics.log_loss(margins, "margin", "y"))
+
     pool = ThreadPoolExecutor(max_workers=1)
     pending = None
     stopped = False
@@ -794,8 +812,8 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
                 sampled = goss_weights(graded, grad="_g", key=key, top_share=a,
                                        other_share=bb, salt=f"goss:{params.seed}:{t}",
                                        single_partition_rows=n_fit if parts == 1 else None,
-                                       held=held)
-                level_rows = sampled.where(F.col("w") > 0)
+                                       held=held, weighted_only=True)
+                level_rows = sampled
             else:
                 sampled = None
                 w = F.lit(1.0)
@@ -804,7 +822,8 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
                                < params.row_share, 1.0).otherwise(0.0)
                 level_rows = fit_rows.withColumn("w", w).where(F.col("w") > 0)
             nodes, leaf_sql = grow_tree(level_rows, params, allowed=allowed,
-                                        set_slots=set_slots, edges=edges, n_slots=n_slots)
+                                        set_slots=set_slots, edges=edges, n_slots=n_slots,
+                                        width=width)
             if sampled is not None:
                 sampled.unpersist()
                 for d in held:
@@ -816,9 +835,9 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
                 # if it ends training, this tree is past the kept ones anyway
                 r, fut = pending
                 pending = None
-                auc = fut.result()
-                history.append((r, -math.inf if auc is None else float(auc)))
-                if stopper.update(r, auc):
+                value = fut.result()
+                history.append((r, value))
+                if stopper.update(r, value):
                     stopped = True
                     break
             updated = frame.df.withColumn("margin", F.col("margin") + F.expr(leaf_sql))
@@ -830,14 +849,12 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
                 watch_frame.replace(watch_frame.df.withColumn(
                     "margin", F.col("margin") + F.expr(leaf_sql)), t)
             if watching:
-                watched = watch_frame.df
-                pending = (t + 1, pool.submit(
-                    lambda d=watched: metrics.exact_auc(d, "margin", "y")[0]))
+                pending = (t + 1, pool.submit(watch_value, watch_frame.df))
         if pending is not None and not stopped:
             r, fut = pending
-            auc = fut.result()
-            history.append((r, -math.inf if auc is None else float(auc)))
-            stopper.update(r, auc)
+            value = fut.result()
+            history.append((r, value))
+            stopper.update(r, value)
     finally:
         pool.shutdown(wait=True)
         frame.close()

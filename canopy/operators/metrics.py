@@ -10,9 +10,9 @@ driver sees.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from pyspark.ml.feature import Bucketizer
 
@@ -59,53 +59,35 @@ def _class_totals(df: DataFrame, score: str, label: str) -> DataFrame:
             .agg(F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")))
 
 
-# Largest number of distinct scores whose class counts are finished on the
-# driver (one Arrow collect); above it the pairs are counted in Spark.
-LOCAL_AUC_GROUPS = 200_000
-
-
-def _pairs_local(s: np.ndarray, pos: np.ndarray, neg: np.ndarray) -> tuple[float, int, int]:
-    order = np.argsort(s, kind="stable")
-    pos, neg = pos[order].astype(np.float64), neg[order].astype(np.float64)
-    below = np.cumsum(neg) - neg
-    return float(np.sum(pos * below + 0.5 * pos * neg)), int(pos.sum()), int(neg.sum())
-
-
 def auc_parts(df: DataFrame, score: str, label: str) -> tuple[float, int, int]:
     """Exact ROC AUC over rows with label 0 or 1 (ties count half).
 
     Returns ``(pair_score, n_pos, n_neg)`` where ``pair_score`` is the number
     of (positive, negative) pairs ordered correctly, ties counting half.
-    Scores are first collapsed to distinct values with class counts; when
-    there are at most ``LOCAL_AUC_GROUPS`` of them the pairs are counted on
-    the driver, otherwise in Spark.
+    Distinct scores with class counts are range-partitioned once; a running
+    sum over each sorted partition counts its own pairs.
     """
-    spark = df.sparkSession
-    distinct = _class_totals(df, score, label)
-    head = distinct.limit(LOCAL_AUC_GROUPS + 1).toArrow()
-    if head.num_rows <= LOCAL_AUC_GROUPS:
-        return _pairs_local(head.column("s").to_numpy(zero_copy_only=False),
-                            head.column("pos").to_numpy(), head.column("neg").to_numpy())
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = distinct.repartitionByRange(max(parts, 1), "s")
-    pid = F.spark_partition_id()
-    local = ranged.withColumn("pid", pid)
-    w = (Window.partitionBy("pid").orderBy("s")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    local = local.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    per_part = (local.groupBy("pid")
-                .agg(F.sum(F.col("pos") * F.col("neg_below")
-                           + F.col("pos") * F.col("neg") * F.lit(0.5)).alias("pairs"),
-                     F.sum("pos").alias("pos"), F.sum("neg").alias("neg"),
-                     F.min("s").alias("lo"))
-                .collect())
-    per_part.sort(key=lambda r: r["lo"])
-    pairs, n_pos, n_neg, neg_before = 0.0, 0, 0, 0
-    for r in per_part:
-        pairs += float(r["pairs"] or 0.0) + float(r["pos"]) * neg_before
-        neg_before += int(r["neg"])
-        n_pos += int(r["pos"])
-        n_neg += int(r["neg"])
+    def partition_pairs(batches):
+        pairs, n_pos, n_neg, lowest = 0.0, 0, 0, None
+        for batch in batches:
+            s, pos, neg = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+            if not s.size:
+                continue
+            lowest = float(s[0]) if lowest is None else lowest
+            below = n_neg + np.cumsum(neg) - neg
+            pairs += float(np.sum(pos * (below + 0.5 * neg)))
+            n_pos, n_neg = n_pos + int(pos.sum()), n_neg + int(neg.sum())
+        if lowest is not None:
+            yield pa.RecordBatch.from_pylist(
+                [{"lo": lowest, "pairs": pairs, "pos": n_pos, "neg": n_neg}])
+
+    distinct = _class_totals(df, score, label).select(F.col("s").cast("double"), "pos", "neg")
+    parts = (distinct.repartitionByRange("s").sortWithinPartitions("s")
+             .mapInArrow(partition_pairs, "lo double, pairs double, pos long, neg long").collect())
+    pairs, n_pos, n_neg = 0.0, 0, 0
+    for r in sorted(parts, key=lambda r: r["lo"]):
+        pairs += r["pairs"] + float(r["pos"]) * n_neg
+        n_pos, n_neg = n_pos + r["pos"], n_neg + r["neg"]
     return pairs, n_pos, n_neg
 
 
@@ -117,6 +99,13 @@ def exact_auc(df: DataFrame, score: str, label: str) -> tuple[float | None, int,
     return pairs / (n_pos * n_neg), n_pos, n_neg
 
 
+def log_loss(df: DataFrame, margin: str, label: str) -> float | None:
+    """Mean logistic loss of log-odds over rows with label 0 or 1; None without such rows."""
+    m, y = F.col(margin), F.col(label)
+    loss = F.greatest(m, F.lit(0.0)) - m * y + F.log1p(F.exp(-F.abs(m)))
+    return df.where(y.isin(0, 1) & m.isNotNull()).agg(F.avg(loss)).first()[0]
+
+
 def approx_auc(df: DataFrame, score: str, label: str,
                max_thresholds: int = 1000,
                relative_error: float = 1e-4) -> tuple[float | None, int, int]:

@@ -39,12 +39,9 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(work_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def partitions_for(rows: int, row_bytes: int, spark: SparkSession,
-                   target_bytes: int = 64 << 20) -> int:
+def partitions_for(rows: int, row_bytes: int, target_bytes: int = 64 << 20) -> int:
     """Partition count that keeps each partition near ``target_bytes``."""
-    wanted = math.ceil(max(rows, 1) * max(row_bytes, 1) / target_bytes)
-    ceiling = max(spark.sparkContext.defaultParallelism * 64, 1)
-    return int(min(max(wanted, 1), ceiling))
+    return max(math.ceil(rows * row_bytes / target_bytes), 1)
 
 
 _shipped: set[str] = set()

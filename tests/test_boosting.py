@@ -394,3 +394,30 @@ def test_watch_side_of_one_class_keeps_all_trees(spark):
     model = train(df, key="k", label="y", array_col="x", features=["f"], categorical={}, params=params,
                   watch="is_watch")
     assert len(model.trees) == 3 and model.history == []
+
+
+def test_log_loss_stops_at_its_lowest_value_with_any_watch_side(spark):
+    rng = np.random.default_rng(9)
+    rows = [(f"k{i}", int(x + rng.normal() > 0), [float(x)], i % 3 == 0)
+            for i, x in enumerate(rng.normal(size=240).round(1))]
+    schema = "k string, y int, x array<double>, is_watch boolean"
+    params = BoostParams(rounds=12, max_depth=3, min_child_hessian=0.1, learning_rate=0.9, patience=2,
+                         watch_metric="log_loss")
+    fit = lambda some: train(spark.createDataFrame(some, schema), key="k", label="y", array_col="x",
+                             features=["f"], categorical={}, params=params, watch="is_watch")
+    model = fit(rows)
+    values = [v for _, v in model.history]
+    assert len(model.trees) == values.index(min(values)) + 1 < 12
+    one_class = fit([r for r in rows if r[1] == 0 or not r[3]])
+    assert one_class.history and len(one_class.trees) >= 1
+
+
+def test_more_categories_than_bin_edges_keep_their_own_bins(spark):
+    rows = [(f"k{i}", int(i % 600 >= 300), [float(i % 600), 0.0]) for i in range(1800)]
+    df = spark.createDataFrame(rows, "k string, y int, x array<double>")
+    for as_sets in (False, True):
+        params = BoostParams(rounds=1, max_depth=2, min_child_hessian=0.1, set_splits=as_sets)
+        model = train(df, key="k", label="y", array_col="x", features=["f", "none"],
+                      categorical={0: 600}, params=params)
+        scored = model.score(df, "x", keep=["y"]).where("prediction <> y")
+        assert scored.count() == 0

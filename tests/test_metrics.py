@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -69,14 +70,27 @@ def test_approx_auc_within_bound(spark):
     assert abs(exact - approx) <= 0.005
 
 
-def test_distributed_and_local_auc_agree(spark, monkeypatch):
+def test_auc_does_not_depend_on_partitions(spark):
     rng = random.Random(5)
     rows = [(float(rng.randint(0, 200)), int(rng.random() < 0.4)) for _ in range(2000)]
     df = spark.createDataFrame(rows, "s double, y int").repartition(3)
-    local = metrics.auc_parts(df, "s", "y")
-    monkeypatch.setattr(metrics, "LOCAL_AUC_GROUPS", 10)
-    spread = metrics.auc_parts(df, "s", "y")
-    assert local[1:] == spread[1:] and local[0] == pytest.approx(spread[0], abs=1e-9)
+    expected = (_brute_auc(rows), sum(y for _, y in rows), sum(1 - y for _, y in rows))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        for parts in ("1", "7", "40"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            assert metrics.exact_auc(df, "s", "y") == pytest.approx(expected, abs=1e-12)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_log_loss_of_log_odds(spark):
+    rows = [(0.0, 1), (2.0, 1), (-900.0, 0), (3.0, 0), (None, 1), (1.0, None), (1.0, 5)]
+    got = metrics.log_loss(spark.createDataFrame(rows, "m double, y int"), "m", "y")
+    assert got == pytest.approx((math.log(2) + math.log1p(math.exp(-2)) + 3 + math.log1p(math.exp(-3))) / 4)
+    assert metrics.log_loss(spark.createDataFrame([], "m double, y int"), "m", "y") is None
 
 
 def test_lift_table_and_corrected_probability(spark):
