@@ -11,19 +11,13 @@ One estimator covers both growth policies:
   splits.  The replayed selection at the last level equals leaf-at-a-time
   growth, in at most ``max_depth`` passes instead of one pass per leaf.
 
-Each level is one Spark job over the cached training rows:
-
-1. route every row to its node in the partial tree (a higher-order SQL
-   expression over literal arrays, so it stays in the JVM);
-2. compute gradient ``g = p - y`` and hessian ``h = p(1-p)`` (times the row
-   weight), scaled to integers so that sums do not depend on partitioning;
-3. ``posexplode`` the bins and sum ``(g, h, 1)`` by ``(node, slot, bin)``,
-   with map-side partial aggregation;
-4. per ``(node, slot)`` sort the bins (by bin, or by ``G/(H+lambda)`` for set
-   splits) and fold running sums into the best split with the gain
-   ``GL^2/(HL+l) + GR^2/(HR+l) - G^2/(H+l)``;
-5. collect one row per ``(node, slot)``; the driver keeps the best slot per node
-   (ties: lowest slot, then lowest bin).
+Each level is one Spark job over the cached training rows (see ``histograms``):
+tasks walk their rows through the partial tree and sum gradients by node, slot
+and bin.  The driver gets the summed histogram, whose size does not depend on
+the number of rows, and searches it for the split with the highest gain
+``GL^2/(HL+l) + GR^2/(HR+l) - G^2/(H+l)`` (ties: lowest slot, then lowest bin).
+Set splits order a slot's categories by their smoothed gradient ratio first.
+Without a cap on categories one scan sees the splits from both ends.
 
 Children's totals come with the parent's split, so leaves never need a pass
 of their own.  Margins are updated once per tree on the cached rows; the
@@ -34,7 +28,6 @@ from __future__ import annotations
 
 import hashlib
 import math
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -47,10 +40,9 @@ from pyspark.storagelevel import StorageLevel
 from canopy.functions.columns import keyed_uniform
 from canopy.operators import metrics
 from canopy.operators.binning import binned, slot_edges
+from canopy.operators.histograms import CELLS, SCALE, node_histograms, partial_tree
 from canopy.operators.trees import Node, TreeEnsemble
-from canopy.session import partitions_for, work_dir
-
-SCALE = float(1 << 20)   # gradients and hessians are summed as integers of 2^-20
+from canopy.session import partitions_for, ship_package, work_dir
 
 
 @dataclass(frozen=True)
@@ -293,106 +285,15 @@ class _Frame:
         self.df.unpersist()
 
 
-def level_sql(view: str, *, route: str, frontier: Sequence[int], allowed: Sequence[int],
-              set_slots: Sequence[int], params: BoostParams) -> str:
-    """SQL for one level: best split per (frontier node, allowed slot)."""
-    lam = float(params.reg_lambda)
-    min_h = float(params.min_child_hessian)
-    min_c = int(params.min_child_rows)
-    p = "(1D / (1D + exp(-margin)))"
-    smooth = float(params.cat_smooth)
-    min_dpg = int(params.min_data_per_group)
-    max_cat = int(params.max_cat_threshold)
-    ratio_l = f"(l.g / (l.h + {smooth}D))"
-    ratio_r = f"(r.g / (r.h + {smooth}D))"
-    small_l, small_r = f"(l.c < {min_dpg})", f"(r.c < {min_dpg})"
-    by_ratio = (f"array_sort(cells, (l, r) -> CASE WHEN NOT {small_l} AND {small_r} THEN -1 "
-                f"WHEN {small_l} AND NOT {small_r} THEN 1 "
-                f"WHEN {ratio_l} < {ratio_r} THEN -1 "
-                f"WHEN {ratio_l} > {ratio_r} THEN 1 WHEN l.bin < r.bin THEN -1 "
-                f"WHEN l.bin > r.bin THEN 1 ELSE 0 END)")
-    set_list = ", ".join(str(s) for s in set_slots) if set_slots else "-1"
-    if set_slots:
-        sort = f"IF(slot IN ({set_list}), {by_ratio}, array_sort(cells))"
-    else:
-        sort = "array_sort(cells)"
-    lam_e = f"(IF(is_set, {lam + float(params.cat_l2)}D, {lam}D))"
-    gl, hl, cl = "(a.gl + c.g)", "(a.hl + c.h)", "(a.cl + c.c)"
-    gain = (f"({gl} * {gl} / ({hl} + {lam_e}) + (GT - {gl}) * (GT - {gl}) / (HT - {hl} + {lam_e})"
-            f" - GT * GT / (HT + {lam_e}))")
-    ok = (f"({hl} >= {min_h}D AND HT - {hl} >= {min_h}D AND {cl} >= {min_c} "
-          f"AND CT - {cl} >= {min_c} AND {gain} > a.bg "
-          f"AND NOT (is_set AND (c.c < {min_dpg} OR a.i >= {max_cat})))")
-    fold = (
-        "aggregate(cells, named_struct('gl', 0D, 'hl', 0D, 'cl', 0L, 'i', 0, 'bg', 0D, "
-        "'bi', 0, 'bb', -1, 'bgl', 0D, 'bhl', 0D, 'bcl', 0L), (a, c) -> named_struct("
-        f"'gl', {gl}, 'hl', {hl}, 'cl', {cl}, 'i', a.i + 1, "
-        f"'bg', IF({ok}, {gain}, a.bg), 'bi', IF({ok}, a.i + 1, a.bi), "
-        f"'bb', IF({ok}, c.bin, a.bb), 'bgl', IF({ok}, {gl}, a.bgl), "
-        f"'bhl', IF({ok}, {hl}, a.bhl), 'bcl', IF({ok}, {cl}, a.bcl)))")
-    nodes = ", ".join(str(int(n)) for n in frontier)
-    slots = ", ".join(str(int(s)) for s in allowed)
-    return f"""
-WITH base AS (
-  SELECT node, element_at(array({slots}), k + 1) AS slot, bin, gi, hi FROM (
-    SELECT node, gi, hi, posexplode(transform(array({slots}), s -> bins[s])) AS (k, bin) FROM (
-      SELECT {route} AS node, bins,
-             CAST(round(w * ({p} - y) * {SCALE}D) AS BIGINT) AS gi,
-             CAST(round(w * {p} * (1D - {p}) * {SCALE}D) AS BIGINT) AS hi
-      FROM {view}) r
-    WHERE array_contains(array({nodes}), node)) t
-), hist AS (
-  SELECT node, slot, bin, sum(gi) AS G, sum(hi) AS H, count(1) AS C
-  FROM base GROUP BY node, slot, bin
-), per AS (
-  SELECT node, slot, sum(G) / {SCALE}D AS GT, sum(H) / {SCALE}D AS HT, sum(C) AS CT,
-         collect_list(named_struct('bin', bin, 'g', G / {SCALE}D, 'h', H / {SCALE}D, 'c', C)) AS cells
-  FROM hist GROUP BY node, slot
-), folded AS (
-  SELECT node, slot, GT, HT, CT, cells, {fold} AS r
-  FROM (SELECT node, slot, GT, HT, CT, {sort} AS cells, slot IN ({set_list}) AS is_set
-        FROM per) s
-)
-SELECT node, slot, GT, HT, CT, r.bg AS gain, r.bb AS bin, r.bgl AS GL, r.bhl AS HL, r.bcl AS CL,
-       IF(r.bb >= 0, slice(transform(cells, c -> c.bin), 1, r.bi), NULL) AS left_bins
-FROM folded
-"""
-
-
-# Largest histogram (frontier nodes x allowed slots x bins) whose split search
-# runs on the driver after an Arrow collect; larger ones are searched in Spark.
-LOCAL_SPLIT_CELLS = 2_000_000
-
-
-def hist_sql(view: str, *, route: str, frontier: Sequence[int], allowed: Sequence[int]) -> str:
-    """SQL for one level's histogram: sums of scaled g, h and rows per (node, slot, bin).
-
-    Level-specific values (node and slot lists, the partial tree) enter as
-    array literals, which generated code reads as references, so the code of
-    every level is the same and is compiled once.
-    """
-    p = "(1D / (1D + exp(-margin)))"
-    nodes = ", ".join(str(int(n)) for n in frontier)
-    slots = ", ".join(str(int(s)) for s in allowed)
-    # only the tree's allowed slots are exploded, so the aggregation sees
-    # (rows x allowed slots) cells, not (rows x all slots)
-    return f"""
-SELECT node, element_at(array({slots}), k + 1) AS slot, bin,
-       sum(gi) AS G, sum(hi) AS H, count(1) AS C FROM (
-  SELECT node, gi, hi, posexplode(transform(array({slots}), s -> bins[s])) AS (k, bin) FROM (
-    SELECT {route} AS node, bins,
-           CAST(round(w * ({p} - y) * {SCALE}D) AS BIGINT) AS gi,
-           CAST(round(w * {p} * (1D - {p}) * {SCALE}D) AS BIGINT) AS hi
-    FROM {view}) r
-  WHERE array_contains(array({nodes}), node)) t
-GROUP BY node, k, bin
-"""
+# Most histogram cells (nodes x slots x bins) that one pass over the rows brings to the driver;
+# a level with more takes several passes.
+CELLS_PER_PASS = 2_000_000
 
 
 def search_histogram(node: np.ndarray, slot: np.ndarray, bin_: np.ndarray, g: np.ndarray,
                      h: np.ndarray, c: np.ndarray, *, set_slots: Sequence[int],
                      params: BoostParams) -> list[dict]:
-    """Best split per (node, slot) from histogram cells; same rule as :func:`level_sql`.
+    """Best split per (node, slot) from histogram cells.
 
     ``g`` and ``h`` are the scaled integer sums.  Returns one dict per
     (node, slot) with the node totals and the best candidate (``gain`` 0 and
@@ -454,24 +355,17 @@ def search_histogram(node: np.ndarray, slot: np.ndarray, bin_: np.ndarray, g: np
     return out
 
 
-def _hist_arrays(spark, view: str, *, route: str, nodes: Sequence[int],
-                 allowed: Sequence[int]) -> dict[str, np.ndarray]:
-    """Run one histogram job and return its cells as NumPy arrays."""
-    t = spark.sql(hist_sql(view, route=route, frontier=nodes, allowed=allowed)).toArrow()
-    return {n: t.column(n).to_numpy() for n in ("node", "slot", "bin", "G", "H", "C")}
-
-
 class _DriverHistograms:
     """Per-node histograms kept on the driver for sibling subtraction.
 
     Each node keeps its non-empty cells as arrays sorted by a flat
     ``(slot, bin)`` index.  Sums are integers, so ``parent - child`` is
     exactly the sibling's histogram; only the smaller child of a split then
-    needs a pass.  Used only when a level's histograms fit under
-    ``LOCAL_SPLIT_CELLS``.
+    needs a pass.  The driver holds the histograms of one level, whose size
+    depends on nodes, slots and bins, not on rows.
     """
 
-    def __init__(self, allowed: Sequence[int], n_bins: int):
+    def __init__(self, n_bins: int):
         self.n_bins = int(n_bins)
         self.sparse: dict[int, tuple[np.ndarray, ...]] = {}
 
@@ -517,31 +411,6 @@ class _DriverHistograms:
         self.sparse = {n: d for n, d in self.sparse.items() if n in wanted}
 
 
-def _level_results(rows: DataFrame, *, route: str, frontier: Sequence[int],
-                   allowed: Sequence[int], set_slots: Sequence[int],
-                   params: BoostParams, view: str | None = None) -> list:
-    """One Spark job: best split per (frontier node, allowed slot)."""
-    spark = rows.sparkSession
-    own = view is None
-    if own:
-        view = f"canopy_level_{uuid.uuid4().hex[:12]}"
-        rows.createOrReplaceTempView(view)
-    try:
-        bound = len(frontier) * len(allowed) * (params.max_edges + 1)
-        if bound <= LOCAL_SPLIT_CELLS:
-            t = spark.sql(hist_sql(view, route=route, frontier=frontier,
-                                   allowed=allowed)).toArrow()
-            cols = {n: t.column(n).to_numpy() for n in ("node", "slot", "bin", "G", "H", "C")}
-            return search_histogram(cols["node"], cols["slot"], cols["bin"], cols["G"],
-                                    cols["H"], cols["C"], set_slots=set_slots, params=params)
-        text = level_sql(view, route=route, frontier=frontier, allowed=allowed,
-                         set_slots=set_slots, params=params)
-        return [r.asDict() for r in spark.sql(text).collect()]
-    finally:
-        if own:
-            spark.catalog.dropTempView(view)
-
-
 def _replay(known: Mapping[int, dict | None], children: Mapping[int, tuple[int, int]],
             max_leaves: int | None) -> list[int]:
     """Best-first selection of splits under the leaf budget, from the root."""
@@ -601,46 +470,36 @@ def grow_tree(rows: DataFrame, params: BoostParams, *, allowed: Sequence[int],
         depth = max((info[n].depth + 1 for n in selected), default=0)
         return slot, thr, left, right, sets, depth
 
-    view = f"canopy_rows_{uuid.uuid4().hex[:12]}"
-    rows.createOrReplaceTempView(view)
-    spark = rows.sparkSession
-    local = _DriverHistograms(allowed, width) if subtract else None
+    ship_package(rows.sparkSession)
+    local = _DriverHistograms(width)
     parent_of: dict[int, int] = {}
     while frontier:
-        route = route_expr("bins", *tree_arrays(chosen))
-        # a node with r rows fills at most min(r, bins) bins per slot
-        bound = len(allowed) * sum(min(info[n].rows, width) if info[n].rows else width
-                                   for n in frontier)
-        if local is not None and bound <= LOCAL_SPLIT_CELLS:
-            direct, derived = [], []
-            pending = set(frontier)
-            for n in frontier:
-                if n not in pending:
-                    continue
-                p = parent_of.get(n)
-                sib = None if p is None else [c for c in children[p] if c != n][0]
-                if p is not None and p in local.sparse and sib in pending:
-                    small, big = sorted((n, sib), key=lambda v: (info[v].rows, v))
-                    direct.append(small)
-                    derived.append((big, p, small))
-                    pending -= {n, sib}
-                else:
-                    direct.append(n)
-                    pending.discard(n)
-            if direct:
-                local.add(_hist_arrays(spark, view, route=route, nodes=sorted(direct),
-                                       allowed=allowed))
-            for big, p, small in derived:
-                local.derive(big, p, small)
-            cells = local.cells(frontier)
-            results = search_histogram(cells["node"], cells["slot"], cells["bin"], cells["G"],
-                                       cells["H"], cells["C"], set_slots=set_slots, params=params)
-            local.keep_only(frontier)
-        else:
-            if local is not None:
-                local.keep_only([])
-            results = _level_results(rows, route=route, frontier=frontier, allowed=allowed,
-                                     set_slots=set_slots, params=params, view=view)
+        tree = partial_tree(*tree_arrays(chosen))
+        direct, derived = [], []
+        pending = set(frontier)
+        for n in frontier:
+            if n not in pending:
+                continue
+            p = parent_of.get(n)
+            sib = None if p is None else [c for c in children[p] if c != n][0]
+            if subtract and sib in pending:
+                small, big = sorted((n, sib), key=lambda v: (info[v].rows, v))
+                direct.append(small)
+                derived.append((big, p, small))
+                pending -= {n, sib}
+            else:
+                direct.append(n)
+                pending.discard(n)
+        per_pass = max(CELLS_PER_PASS // (len(allowed) * width), 1)
+        for i in range(0, len(direct), per_pass):
+            cells = node_histograms(rows, tree, direct[i:i + per_pass], allowed, width).toArrow()
+            local.add({c: cells.column(c).to_numpy() for c in CELLS})
+        for big, p, small in derived:
+            local.derive(big, p, small)
+        cells = local.cells(frontier)
+        results = search_histogram(cells["node"], cells["slot"], cells["bin"], cells["G"],
+                                   cells["H"], cells["C"], set_slots=set_slots, params=params)
+        local.keep_only(frontier)
         by_node: dict[int, list] = {}
         for r in results:
             by_node.setdefault(int(r["node"]), []).append(r)
@@ -684,7 +543,6 @@ def grow_tree(rows: DataFrame, params: BoostParams, *, allowed: Sequence[int],
                     known[c] = None
         frontier.sort()
 
-    spark.catalog.dropTempView(view)
     # final tree: renumber reachable nodes breadth-first
     order, queue = [], [0]
     chosen_set = set(chosen)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from canopy.operators import boosting
 from canopy.operators.boosting import BoostParams, EarlyStop, goss_weights, train
+from canopy.operators.histograms import node_histograms, partial_tree
 from canopy.operators.trees import TreeEnsemble, walk
 
 
@@ -41,28 +42,39 @@ def _random_hist(rng, nodes, slots, bins):
     return cells
 
 
-@pytest.mark.parametrize("set_slots", [[], [1, 3]])
-def test_driver_and_spark_split_search_agree(spark, set_slots):
-    rng = random.Random(11)
-    cells = _random_hist(rng, [0, 3, 4], range(5), 12)
-    df = spark.createDataFrame(cells, "node int, slot int, bin int, G long, H long, C long")
-    df.createOrReplaceTempView("hist_cells")
-    params = BoostParams(min_child_hessian=0.5, min_child_rows=3, min_data_per_group=8,
-                         max_cat_threshold=4)
-    sql = boosting.level_sql("hist_cells", route="0", frontier=[0], allowed=[0], set_slots=set_slots,
-                             params=params)
-    tail = sql.split("), per AS")[1]
-    spark_rows = {(r.node, r.slot): r.asDict() for r in spark.sql("WITH hist AS (SELECT * FROM hist_cells), per AS" + tail).collect()}
-    arr = np.array(cells, dtype=np.int64)
-    local = boosting.search_histogram(arr[:, 0], arr[:, 1], arr[:, 2], arr[:, 3], arr[:, 4], arr[:, 5],
-                                      set_slots=set_slots, params=params)
-    assert len(local) == len(spark_rows)
-    for r in local:
-        s = spark_rows[(r["node"], r["slot"])]
-        assert r["bin"] == s["bin"]
-        assert r["gain"] == pytest.approx(s["gain"], rel=1e-9, abs=1e-9)
-        if r["bin"] >= 0:
-            assert r["CL"] == s["CL"] and list(r["left_bins"]) == list(s["left_bins"])
+def test_histograms_equal_sums_over_rows(spark):
+    rng = np.random.default_rng(8)
+    bins, y, margin = rng.integers(0, 6, (300, 3)), rng.integers(0, 2, 300), rng.normal(size=300)
+    weight = rng.choice([1.0, 8.0], 300)
+    rows = spark.createDataFrame(
+        [([int(v) for v in b], float(t), float(m), float(w)) for b, t, m, w in zip(bins, y, margin, weight)],
+        "bins array<int>, y double, margin double, w double")
+    # the root splits slot 0 by a set, its right child slot 1 by a threshold
+    tree = partial_tree([0, -1, 1, -1, -1], [0, 0, 2, 0, 0], [1, 0, 3, 0, 0], [2, 0, 4, 0, 0],
+                        [[1, 4], None, None, None, None], 2)
+    node = np.where(np.isin(bins[:, 0], [1, 4]), 1, np.where(bins[:, 1] <= 2, 3, 4))
+    p = 1 / (1 + np.exp(-margin))
+    expected = {}
+    for i in np.flatnonzero(node != 3):
+        for s in (0, 2):
+            cell = expected.setdefault((node[i], s, bins[i, s]), [0, 0, 0])
+            cell[0] += round(weight[i] * (p[i] - y[i]) * boosting.SCALE)
+            cell[1] += round(weight[i] * p[i] * (1 - p[i]) * boosting.SCALE)
+            cell[2] += 1
+    for parts in (1, 7):
+        got = node_histograms(rows.repartition(parts), tree, [1, 4], [0, 2], 6).collect()
+        assert {(r.node, r.slot, r.bin): [r.G, r.H, r.C] for r in got} == expected
+
+
+def test_a_level_in_several_passes_gives_the_same_trees(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(300, 3)).round(1)
+    y = (x[:, 0] * x[:, 1] > 0).astype(int)
+    fit = lambda: train(_frame(spark, x.tolist(), y.tolist()), key="mbl_no", label="label", array_col="x",
+                        features=list("abc"), categorical={}, params=BoostParams(rounds=2, max_depth=4))
+    whole = fit()
+    monkeypatch.setattr(boosting, "CELLS_PER_PASS", 1)
+    assert fit().to_json() == whole.to_json()
 
 
 def _brute_tree(x, y, depth, lam, rate, min_h):

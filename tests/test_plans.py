@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from canopy.operators import boosting
+from canopy.operators.histograms import node_histograms, partial_tree
 from canopy.plans import job_a, job_b
 
 
@@ -36,13 +36,9 @@ def test_single_partition_level_needs_no_exchange(spark):
                                 (F.col("id") % 2).cast("double").alias("y"),
                                 F.array(F.lit(1), F.lit(2)).alias("bins"),
                                 F.lit(0.0).alias("margin"), F.lit(1.0).alias("w")).coalesce(1).cache()
-    df.createOrReplaceTempView("one_part")
-    sql = boosting.hist_sql("one_part", route="0", frontier=[0], allowed=[0, 1])
-    assert "Exchange" not in _plan(spark.sql(sql))
-    many = df.repartition(3)
-    many.createOrReplaceTempView("three_parts")
-    sql = boosting.hist_sql("three_parts", route="0", frontier=[0], allowed=[0, 1])
-    assert "Exchange hashpartitioning(" in _plan(spark.sql(sql))
+    tree = partial_tree([-1], [0], [0], [0], [None], 0)
+    assert "Exchange" not in _plan(node_histograms(df, tree, [0], [0, 1], 3))
+    assert "Exchange hashpartitioning(" in _plan(node_histograms(df.repartition(3), tree, [0], [0, 1], 3))
 
 
 def test_keyed_sampling_is_a_plain_filter(spark, data_root):
