@@ -3,7 +3,8 @@
 Passages are TF-IDF vectors over the benchmark's words, with document frequencies of the
 whole corpus. A randomised singular value decomposition, whose products run over all
 passages in Spark, gives a latent space in which benchmark and corpus weigh the same.
-Document windows near a benchmark item there are candidates. Two checks settle them: the
+Document windows near a benchmark item there, or holding most of its weight among other words,
+are candidates. Two checks settle them: the
 longest common subsequence of words must cover most of the item, and the item's most telling
 words, or its answer where the benchmark has one, must be there too.
 
@@ -56,7 +57,8 @@ class Matcher:
     items: list[tuple[int, list[int], set[int]]]  # item id, word codes, telling words
     idf: np.ndarray
     space: np.ndarray = field(default_factory=lambda: np.zeros((1, 0), np.float32))
-    latent: np.ndarray = field(default_factory=lambda: np.zeros((0, 0), np.float32))
+    latent: np.ndarray = field(default_factory=lambda: np.zeros((0, 0), np.float32))  # unit length
+    lengths: np.ndarray = field(default_factory=lambda: np.zeros(0, np.float32))  # before scaling
     least_cosine: float = 0.4
     least_common: float = 0.6
 
@@ -65,7 +67,13 @@ class Matcher:
         """Words with weight that the window best placed on an item holds, at least."""
         # such a window covers 24 words of an item or all of a shorter one
         held = [(self.idf[i[1]] > 0).sum() * min(1, 0.75 * _WINDOW / len(i[1])) for i in self.items]
-        return max(2, int(self.least_common * min(held, default=0)))
+        return max(1, int(self.least_common * min(held, default=0)))
+
+    @cached_property
+    def least_weight(self) -> np.ndarray:
+        """Length along an item's vector that makes a window a candidate, whatever else it holds."""
+        share = [min(1, 0.75 * _WINDOW / len(i[1])) for i in self.items]
+        return (self.least_common * self.lengths * share).astype(np.float32)
 
     @cached_property
     def telling(self) -> np.ndarray:
@@ -101,8 +109,10 @@ class Matcher:
         offsets = np.cumsum(held) - held
         terms = codes[at[np.repeat(first - offsets, held) + np.arange(held.sum())]]
         place = np.add.reduceat(self.space[terms], offsets)
-        cosine = place @ self.latent.T / np.maximum(np.linalg.norm(place, axis=1, keepdims=True), 1e-6)
-        for w, i in zip(*(x.tolist() for x in np.nonzero(cosine >= self.least_cosine))):
+        along = place @ self.latent.T
+        cosine = along / np.maximum(np.linalg.norm(place, axis=1, keepdims=True), 1e-6)
+        near_item = (cosine >= self.least_cosine) | (along >= self.least_weight)
+        for w, i in zip(*(x.tolist() for x in np.nonzero(near_item))):
             name, item, answer = self.items[i]
             text, start = many[doc[w]], int(starts[w] - ends[doc[w]] + len(many[doc[w]]))
             near = text[max(0, start - len(item)):start + _WINDOW + len(item)].tolist()
@@ -197,12 +207,16 @@ def fit(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", item: str
         return matcher
     total = max(float(df[-1]), 1.0)
     idf = np.log((total + 1) / (df[:-1] + 0.5)).clip(0).astype(np.float32)
-    idf[df[:-1] > 0.2 * total + 1] = 0  # words of everyday use
+    coded = [[vocabulary[w] for w in words_of(row[1])] for row in rows]
+    # words of everyday use count only where an item has few others, as one copied into many documents
+    everyday = df[:-1] > 0.2 * total + 1
+    needed = [c for c in coded if 2 * everyday[c].sum() > len(c)]
+    everyday[list(set().union(*needed))] = False
+    idf = np.where(everyday, 0, np.maximum(idf, 0.01)).astype(np.float32)
     idf[0] = 0
     items = []
-    for row in rows:
-        codes = [vocabulary[w] for w in words_of(row[1])]
-        if len(codes) and idf[codes].any():
+    for row, codes in zip(rows, coded):
+        if codes:
             telling = {vocabulary[w] for w in words_of(row[2])} if answer else set()
             telling = telling or set(sorted(set(codes), key=lambda c: (-idf[c], c))[:max(1, len(codes) // 4)])
             items.append((row[0], codes, telling))
@@ -223,8 +237,9 @@ def fit(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", item: str
         basis = np.linalg.qr(products(basis))[0].astype(np.float32)
     space = basis * idf[:, None]
     latent = np.stack([space[c].sum(0) for c in item_codes])
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-6)
-    return Matcher(vocabulary, items, idf, space.astype(np.float32), latent.astype(np.float32))
+    lengths = np.maximum(np.linalg.norm(latent, axis=1), 1e-6)
+    latent /= lengths[:, None]
+    return Matcher(vocabulary, items, idf, space.astype(np.float32), latent.astype(np.float32), lengths)
 
 
 def benchmark_matches(docs: DataFrame, matcher: Matcher, text: str = "text") -> Column:
