@@ -1,7 +1,7 @@
 """Replaces personal data in texts with keyed surrogates of the same kind and look.
 
 Finds e-mail addresses, phone, card and account numbers, IPv4 addresses, long hexadecimal
-secrets and names after a form of address. An entity's surrogate comes from a keyed hash, so
+secrets, names after a form of address, and their bare mentions in the same text. An entity's surrogate comes from a keyed hash, so
 the same entity gets the same surrogate in every document and spelling, and nobody without
 the key can find it again. Letters become letters of the same script and case, digits become
 digits, separators stay, card numbers keep a valid check digit if they had one, and names
@@ -27,17 +27,27 @@ from pyspark.sql import functions as F
 
 from canopy.session import fresh_path, ship_package
 
-#: Forms of address and the gender they tell.
+#: Forms of address and the gender they tell, n for none.
 _TITLES = {"Mr": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Herr": "m", "Frau": "f", "Monsieur": "m",
            "Madame": "f", "Mme": "f", "Señor": "m", "Señora": "f", "Господин": "m", "Госпожа": "f",
-           "Κύριος": "m", "Κυρία": "f"}
+           "Κύριος": "m", "Κυρία": "f", "Mx": "n", "Dr": "n", "Doctor": "n", "Prof": "n", "Professor": "n",
+           "Sir": "m", "Mlle": "f", "Sr": "m", "Sra": "f", "Srta": "f", "Dra": "f", "Доктор": "n",
+           "Профессор": "n"}
+_TITLE = rf"(?:{'|'.join(_TITLES)})\b"
 _NAME = r"[^\W\d_a-zа-яёα-ω][^\W\d_]+"
+_PREFIX = r"(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)[ .-]?)?|\(\d{2,4}\)[ .-]?)"
+_DATE = r"(?:[0-3]?\d\.[01]?\d\.(?:19|20)\d\d|(?:19|20)\d\d\.[01]?\d\.[0-3]?\d)(?!\.?\d)"
+#: Phone numbers with dots between groups of digits; dates and decimal fractions are none.
+_DOTTED = (rf"{_PREFIX}(?=(?:\.?\d){{7}})\d{{1,4}}(?:\.\d{{2,8}}){{1,5}}"
+           rf"|(?!{_DATE})(?=(?:\.?\d){{7}})\d{{2,4}}(?:\.\d{{2,4}}){{2,5}}"
+           r"|\d{3}(?:[ -]\d{3}\.|\.\d{3}[ -])\d{4}|0\d{1,4}\.\d{5,8}")
 _ENTITY = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]+@\w[\w-]*(?:\.[\w-]*\w)+)"
     r"|(?P<hex>(?<![0-9A-Za-z])(?=[a-fA-F]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z]))"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))"
-    r"|(?P<number>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d(?:[ -]?\d){6,18}(?!\w|\.\d))"
-    rf"|(?P<title>\b(?:{'|'.join(_TITLES)})\b\.?[ ])(?P<name>{_NAME}(?:[ -]{_NAME})?)")
+    rf"|(?P<number>(?<![\w.])(?:{_DOTTED}|{_PREFIX}?\d(?:[ -]?\d){{6,18}})(?!\w|\.\d))"
+    rf"|(?P<title>\b(?:{_TITLE}\.?[ ])+)(?!{_TITLE})(?P<name>{_NAME}(?:[ -]{_NAME})?)")
+_WORD = re.compile(r"[^\W\d_]+")
 #: What every entity above has; texts without it are not searched.
 MAY_HOLD = r"@|[0-9][0-9 ().-]{5,}[0-9]|[0-9A-Fa-f]{32}|\b(" + "|".join(_TITLES) + r")\b"
 _SCRIPTS = {"latin": ("bdfgklmnprstvz", "aeiou", "abcdefghijklmnopqrstuvwxyz"),
@@ -60,9 +70,10 @@ def find(text: str | None) -> list[tuple[int, int, str, str]]:
     """Entities as (start, end, kind, canonical form); spellings of one entity share the form.
 
     A given name and a family name are entities of their own, so that "Mr. Bo Lind" and
-    "Mr. Lind" keep pointing at the same person.
+    "Mr. Lind" keep pointing at the same person. So does "Lind" alone, before or after them;
+    in lower case it may be a common word and stays.
     """
-    found = []
+    found, names = [], []
     for m in _ENTITY.finditer(text or ""):
         kind = m.lastgroup
         if kind != "name":
@@ -71,13 +82,27 @@ def find(text: str | None) -> list[tuple[int, int, str, str]]:
                 kind, form = "phone", f"{country[0]} {form[len(country[0]) - 1:]}"
             found.append((*m.span(), kind, form))
             continue
-        gender = _TITLES[m["title"].strip(" .")]
+        gender = next((g for t in _WORD.findall(m["title"]) if (g := _TITLES[t]) != "n"), "n")
         parts = list(re.finditer(_NAME, m["name"]))
         for i, part in enumerate(parts):
             kind = f"given-{gender}" if i < len(parts) - 1 else "family"
             at = m.start("name")
-            found.append((at + part.start(), at + part.end(), kind, part[0].lower()))
-    return found
+            # a lone name may be a given name, and a title without gender may be of someone known
+            unsure = len(parts) == 1 or kind == "given-n"
+            names.append((unsure, at + part.start(), at + part.end(), kind, part[0].lower()))
+    if not names:
+        return found
+    known: dict[str, str] = {}
+    for *_, kind, form in sorted(names, key=lambda n: (n[0], n[3] == "family")):
+        known.setdefault(form, kind)
+    found += [(start, end, known[form] if unsure else kind, form) for unsure, start, end, kind, form in names]
+    found.sort()
+    bare, at = [], 0
+    for start, end in [e[:2] for e in found] + [(len(text), len(text))]:
+        bare += [(*m.span(), known[m[0].lower()], m[0].lower()) for m in _WORD.finditer(text, at, start)
+                 if m[0].lower() in known and not m[0][0].islower()]
+        at = end
+    return sorted(found + bare)
 
 
 def surrogate(key: bytes, kind: str, form: str, attempt: int = 0) -> str:
