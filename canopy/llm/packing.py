@@ -3,7 +3,7 @@
 Documents are split into bounded shards. A shard has a BM25 inverted index over token ids,
 weighted with document frequencies of the whole corpus. The next unused document seeds a
 sequence, the index returns the unused documents nearest to it, and they fill the sequence in
-that order. The one that does not fit is cut; its rest seeds the next sequence. The last
+that order; documents unlike it follow only when the index has no more. The one that does not fit is cut; its rest seeds the next sequence. The last
 sequence of a shard is cut to lengths that are powers of two, which need no padding.
 
 Defined results: a null text is an empty document (only the end id, if there is one); a
@@ -75,9 +75,13 @@ def pack_shard(docs: list[np.ndarray], idf: np.ndarray, window: int) -> Iterator
     left = sum(map(len, docs))
     room = min(window, 1 << left.bit_length() - 1) if left else 0
     queue: list[int] = []
+    seed, asked = None, 16  # what began this sequence, until the index has nothing more like it
     while left:
         while queue and index.used[queue[-1]]:
             queue.pop()
+        if not queue and seed is not None:
+            queue = index.neighbours(seed, asked)[::-1].tolist()
+            seed, asked = seed if queue else None, 2 * asked
         if not queue:
             while index.used[unused] or not len(docs[unused]):
                 unused += 1
@@ -93,8 +97,8 @@ def pack_shard(docs: list[np.ndarray], idf: np.ndarray, window: int) -> Iterator
                 sequence, offset = sequence + 1, 0
                 room = min(window, 1 << left.bit_length() - 1) if left else 0
                 seeds = True
-        if seeds and offset:  # it began this sequence, so its neighbours fill the rest
-            queue = index.neighbours(doc, 16)[::-1].tolist()
+        if seeds:  # if it began this sequence, its neighbours fill the rest
+            queue, seed, asked = [] if offset else queue, doc if offset else None, 16
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, *, window: int = 4096,
