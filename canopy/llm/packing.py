@@ -1,6 +1,7 @@
 """Packs documents into training sequences, related texts together.
 
-Documents are split into bounded shards. A shard has a BM25 inverted index over token ids,
+Documents are sorted by their most telling shared terms, so that related ones of the whole
+corpus meet, and split into bounded shards. A shard has a BM25 inverted index over token ids,
 weighted with document frequencies of the whole corpus. The next unused document seeds a
 sequence, the index returns the unused documents nearest to it, and they fill the sequence in
 that order; documents unlike it follow only when the index has no more. The one that does not fit is cut; its rest seeds the next sequence. The last
@@ -150,6 +151,34 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, *, window: int
     idf = spark.sparkContext.broadcast(
         np.log1p((total - df + 0.5) / (df + 0.5)).astype(np.float32))
 
+    size = tokens.agg(F.sum(F.length("ids") / F.when(F.col("wide"), 4).otherwise(2))).first()[0] or 0
+    # a topic is to fill a shard, if the corpus does
+    fills = spark.sparkContext.broadcast(df >= max(2, min(total / 8, total * shard_tokens / max(size, 1))))
+    shared = spark.sparkContext.broadcast(df >= 2)
+
+    def topics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.full((len(batch), 3), -1)
+            for row, ids in zip(found, ids_of(batch)):
+                terms, tf = np.unique(ids, return_counts=True)
+                weight = idf.value[terms] * tf / (tf + _K1) * shared.value[terms]
+                if len(terms) and (broad := weight * fills.value[terms]).any():
+                    row[0] = terms[broad.argmax()]
+                    weight[broad.argmax()] = 0
+                best = np.argsort(-weight, kind="stable")[:2]
+                best = best[weight[best] > 0]
+                row[1:1 + len(best)] = terms[best]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, found.T.copy())],
+                                             names=["k", "wide", "ids", "topic", "second", "third"])
+
+    sorted_by = fresh_path(spark, "topics")
+    tokens.mapInArrow(topics, "k long, wide boolean, ids binary, topic long, second long, third long"
+                      ).write.parquet(sorted_by)
+    # the place in the input parts the documents of a crowded topic
+    order = ["topic", "second", "third", "place"]
+    related = (spark.read.parquet(sorted_by).withColumn("place", F.monotonically_increasing_id())
+               .repartitionByRange(*order).sortWithinPartitions(*order).select("k", "wide", "ids"))
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = TaskContext.get().partitionId() << 33
         for keys, ids in _shards(((k, x) for b in batches for k, x in zip(b["k"].to_pylist(), ids_of(b))),
@@ -166,7 +195,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, *, window: int
                     names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
             next_id += int(pieces[-1, 3]) + 1 if len(pieces) else 0
 
-    return tokens.mapInArrow(pack, PIECES)
+    return related.mapInArrow(pack, PIECES)
 
 
 def _shards(rows: Iterator[tuple], limit: int) -> Iterator[tuple[list, list]]:
