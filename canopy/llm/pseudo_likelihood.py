@@ -6,7 +6,7 @@ frequency, then word). The log-probabilities of all words of a text add up to it
 
 The vocabulary comes from word counts over the whole corpus; rarer words share tokens by their
 ending, and their spelling costs the logarithm of how many words share the token. Training
-masks a random share of the words of every document. Each partition trains from common weights
+masks another part of every document's words in each round, until all have been masked. Each partition trains from common weights
 in numpy, and the results are averaged, a few rounds long.
 
 Defined results: null, empty and word-free texts have no tokens and a log-probability of 0;
@@ -130,9 +130,19 @@ def _joined(texts: list[str | None], vocabulary: Vocabulary) -> tuple[np.ndarray
     return tokens, at, sizes, words
 
 
+def _part(sizes: np.ndarray, parts: int) -> np.ndarray:
+    """The part that each word of some texts belongs to, by its place and its text's length."""
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    mixed = (place + 1) * 0x9E3779B1 + np.repeat(sizes, sizes) * 0x85EBCA6B & 0xFFFFFFFF
+    return ((mixed ^ mixed >> 15) * 0x2C1B3C6D >> 12 & 0xFFFFF) % parts
+
+
 def score_texts(docs: DataFrame, *, key: str = "doc_id", text: str = "text", rounds: int = 2,
-                masked: float = 0.06, rate: float = 0.05) -> DataFrame:
-    """Columns doc_id, n_tokens, log_prob (summed over the words) and per_token."""
+                masked: float = 0.5, rate: float = 0.05) -> DataFrame:
+    """Columns doc_id, n_tokens, log_prob (summed over the words) and per_token.
+
+    There are more than ``rounds`` rounds if a share of ``masked`` needs them to reach every word.
+    """
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col(text).alias("t"))
@@ -170,7 +180,8 @@ def score_texts(docs: DataFrame, *, key: str = "doc_id", text: str = "text", rou
     network = WindowNetwork.new()
     words = spark.sparkContext.broadcast((vocabulary, spelling))  # at most 4,096 entries
 
-    for turn in range(rounds):
+    parts_of_text = int(np.ceil(1 / masked))
+    for turn in range(max(rounds, parts_of_text)):
         start = spark.sparkContext.broadcast(network)  # about 1 MB, whatever the corpus
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,8 +190,8 @@ def score_texts(docs: DataFrame, *, key: str = "doc_id", text: str = "text", rou
             seen = 0
             for batch in batches:
                 for i in range(0, len(batch), 500):
-                    tokens, at, _, _ = _joined(batch["t"].slice(i, 500).to_pylist(), words.value[0])
-                    at = rng.permutation(at[rng.random(len(at)) < masked])
+                    tokens, at, sizes, _ = _joined(batch["t"].slice(i, 500).to_pylist(), words.value[0])
+                    at = rng.permutation(at[_part(sizes, parts_of_text) == turn % parts_of_text])
                     for part in np.array_split(at, -(-len(at) // 512) or 1):
                         if len(part):
                             own.run(tokens, part, rate)
