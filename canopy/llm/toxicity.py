@@ -21,16 +21,22 @@ from pyspark.sql import functions as F
 
 from canopy.session import ship_package
 
-#: ASCII letters in lower case, other ASCII characters as blanks, the rest as is.
-_LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32
-                 for c in range(256))
+#: Lower-case ASCII letters and all non-ASCII characters stay, the rest becomes blanks.
+_LETTERS = bytes(c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
+_OTHERS = bytes(c for c in range(128) if not 97 <= c <= 122)
 #: Words whose scores a worker keeps between texts; only speed depends on it.
 _KEPT_WORDS = 400_000
 
 
 def distinct_words(text: str | None) -> list[bytes]:
-    """The distinct words of a text, lower-cased, in sorted order."""
-    return sorted(set((text or "").encode().translate(_LETTERS).split()))
+    """The distinct words of a text, lower-cased, in sorted order.
+
+    Digits and symbols inside a word stay, as they may stand for letters; the parts between
+    them count as words too, as they may be just that.
+    """
+    lower = (text or "").lower().encode()
+    whole = {w.strip(_OTHERS) for w in lower.split()}
+    return sorted(whole.union(lower.translate(_LETTERS).split()) - {b""})
 
 
 def word_ngrams(words: list[bytes], buckets: int, sizes=(3, 4, 5, 6)):
