@@ -2,18 +2,37 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.llm import (decontaminate, metric_tree, ngram_join, packing, pii, pseudo_likelihood,
-                        quality, token_files, toxicity, warc)
+                        quality, token_files, toxicity, url_rules, vector_codes, warc)
 from canopy.session import fresh_path
 
 #: The key of surrogates in these jobs; a data set that leaves the house needs one of its own.
 SURROGATE_KEY = "documents"
 
+#: Parts of the web to take or leave: (host, path, verdict).
+URL_RULES = """VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
+       ('com', '/fr/', 'allow'), ('com', '/de/', 'block')"""
+
+#: What ``judged_urls`` returns, for DuckDB over the table pages.
+JUDGED_URLS_SQL = rf"""
+WITH urls AS (
+    SELECT page_id, coalesce(translate(regexp_extract(url, '(?s)^.*?://([^/?#]*)', 1),
+                             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS host,
+           coalesce(regexp_extract(url, '(?s)^.*?://[^/?#]*([^?#]*)', 1), '') AS path
+    FROM pages),
+rules(h, p, v) AS ({URL_RULES})
+SELECT page_id, host, path, arg_max(h || p, length(h || p)) AS rule,
+       coalesce(arg_max(v, length(h || p)), 'allow') AS verdict
+FROM urls LEFT JOIN rules ON (host = h OR suffix(host, '.' || h)) AND starts_with(path, p)
+GROUP BY ALL
+"""
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
@@ -90,3 +109,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log-probability when each word is predicted from both sides."""
     return pseudo_likelihood.score_texts(_table(spark, folder, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as four bytes, with its error, that of its label, and the codebooks' checksum."""
+    codes, books = vector_codes.vector_codes(_table(spark, folder, "embeddings"), keep=["label"])
+    numbers = ",".join(str(v) for book in books for entry in book for v in entry)
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host and path, the longest of the rules that fit, and its verdict."""
+    rules = spark.sql(f"SELECT * FROM {URL_RULES} AS rules(host, path, verdict)")
+    return url_rules.judge_urls(_table(spark, folder, "pages"), rules)
