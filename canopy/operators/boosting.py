@@ -11,16 +11,19 @@ One estimator covers both growth policies:
   splits.  The replayed selection at the last level equals leaf-at-a-time
   growth, in at most ``max_depth`` passes instead of one pass per leaf.
 
-Each level is one Spark job over the cached training rows (see ``histograms``):
+Each level is one Spark job over the packed training rows (see ``histograms``):
 tasks walk their rows through the partial tree and sum gradients by node, slot
 and bin.  The driver gets the summed histogram, whose size does not depend on
 the number of rows, and searches it for the split with the highest gain
 ``GL^2/(HL+l) + GR^2/(HR+l) - G^2/(H+l)`` (ties: lowest slot, then lowest bin).
-Set splits order a slot's categories by their smoothed gradient ratio first.
-Without a cap on categories one scan sees the splits from both ends.
+
+Set splits order a slot's categories by their smoothed gradient ratio first and
+cut that order in two.  Categories with few rows in a node would only add noise
+to the order, so they move as one group.  Where few groups are left, each is
+tried against the rest instead.
 
 Children's totals come with the parent's split, so leaves never need a pass
-of their own.  Margins are updated once per tree on the cached rows; the
+of their own.  Margins are updated once per tree on the packed rows; the
 lineage is cut with reliable checkpoints every few trees.
 """
 
@@ -33,6 +36,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -40,7 +44,8 @@ from pyspark.storagelevel import StorageLevel
 from canopy.functions.columns import keyed_uniform
 from canopy.operators import metrics
 from canopy.operators.binning import binned, slot_edges
-from canopy.operators.histograms import CELLS, SCALE, node_histograms, partial_tree
+from canopy.operators.histograms import (SCALE, Draw, grown, node_histograms, pack, partial_tree,
+                                         top_gradients)
 from canopy.operators.trees import Node, TreeEnsemble
 from canopy.session import partitions_for, ship_package, work_dir
 
@@ -62,8 +67,8 @@ class BoostParams:
     set_splits: bool = False               # categorical slots split as sets
     cat_smooth: float = 10.0               # set splits: categories ordered by G/(H+cat_smooth)
     cat_l2: float = 10.0                   # set splits: extra L2 penalty in the gain
-    min_data_per_group: int = 1            # set splits: rows a category needs to go left
-    max_cat_threshold: int = 1 << 30       # set splits: most categories on the left
+    min_data_per_group: int = 1            # set splits: categories with fewer rows in a node are one group
+    one_against_rest: int = 0              # set splits: up to so many groups, each is tried against the rest
     goss: tuple[float, float] | None = None    # (top share a, other share b)
     goss_warmup: int | None = None         # rounds before GOSS starts; None: int(1/rate)
     patience: int | None = None            # early stopping on the watch rows
@@ -73,44 +78,6 @@ class BoostParams:
     checkpoint_every: int = 10
 
 
-# ---------------------------------------------------------------- utilities --
-
-def _sql_array(values: Sequence, typ: str) -> str:
-    if not values:
-        return f"CAST(array() AS array<{typ}>)"
-    return "array(" + ", ".join(str(v) for v in values) + ")"
-
-
-def _sql_set_array(sets: Sequence[Sequence[int] | None]) -> str:
-    items = []
-    for s in sets:
-        if s is None:
-            items.append("CAST(NULL AS array<int>)")
-        else:
-            items.append("array(" + ", ".join(str(int(c)) for c in s) + ")")
-    return "array(" + ", ".join(items) + ")"
-
-
-def route_expr(bins: str, slot: Sequence[int], bin_thr: Sequence[int], left: Sequence[int],
-               right: Sequence[int], sets: Sequence[Sequence[int] | None], depth: int) -> str:
-    """SQL that walks a row's bins through a tree given as node-indexed arrays."""
-    if depth <= 0 or not slot:
-        return "0"
-    f = _sql_array(slot, "int")
-    t = _sql_array(bin_thr, "int")
-    lft = _sql_array(left, "int")
-    rgt = _sql_array(right, "int")
-    has_sets = any(s is not None for s in sets)
-    if has_sets:
-        c = _sql_set_array(sets)
-        step = (f"IF({f}[n] < 0, n, IF({c}[n] IS NOT NULL, "
-                f"IF(array_contains({c}[n], {bins}[{f}[n]]), {lft}[n], {rgt}[n]), "
-                f"IF({bins}[{f}[n]] <= {t}[n], {lft}[n], {rgt}[n])))")
-    else:
-        step = f"IF({f}[n] < 0, n, IF({bins}[{f}[n]] <= {t}[n], {lft}[n], {rgt}[n]))"
-    return f"aggregate(sequence(1, {depth}), 0, (n, i) -> {step})"
-
-
 def drawn_slots(n_slots: int, share: float, seed: int, tree: int) -> list[int]:
     """The ``max(1, floor(share * n))`` slots a tree may split on, fresh per tree."""
     if share >= 1.0:
@@ -126,45 +93,28 @@ def drawn_slots(n_slots: int, share: float, seed: int, tree: int) -> list[int]:
 GOSS_BUCKETS = 1 << 16   # grid over |g| in [0, 1] used to find the top-set boundary
 
 
-def _rank_rows(df: DataFrame, order: Sequence, *, single_partition_rows: int | None,
-               held: list | None = None) -> DataFrame:
+def _rank_rows(df: DataFrame, order: Sequence) -> DataFrame:
     """Add ``_rank`` (0-based position in ``order``) without a driver-side collect of rows.
 
-    One partition is ranked by a sort within it.  Otherwise rows are
-    range-partitioned and sorted, and per-partition counts (the only rows the
-    driver sees) give each partition's offset.
+    Rows are range-partitioned and sorted, and per-partition counts (the only
+    rows the driver sees) give each partition's offset.
     """
-    if single_partition_rows is not None:
-        return (df.sortWithinPartitions(*order)
-                .withColumn("_rank", F.monotonically_increasing_id()))
-    spark = df.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
-    ranked = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    ranked = (df.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())
               .persist(StorageLevel.MEMORY_AND_DISK))
-    if held is not None:
-        held.append(ranked)
-    counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"),
-                                        F.min("_mid").alias("m0")).collect()
+    counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"), F.min("_mid").alias("first")).collect()
     counts.sort(key=lambda r: r["_pid"])
-    width = max((r["_pid"] for r in counts), default=-1) + 1
-    offset, first, run = [0] * width, [0] * width, 0
+    offset, run = {}, 0
     for r in counts:
-        offset[r["_pid"]] = run
-        first[r["_pid"]] = int(r["m0"])
-        run += int(r["n"])
-    off_arr = F.array(*[F.lit(v).cast("bigint") for v in offset]) if width else F.array()
-    first_arr = F.array(*[F.lit(v).cast("bigint") for v in first]) if width else F.array()
-    rank = (F.element_at(off_arr, F.col("_pid") + 1)
-            + F.col("_mid") - F.element_at(first_arr, F.col("_pid") + 1))
-    return ranked.withColumn("_rank", rank).drop("_pid", "_mid")
+        offset[r["_pid"]] = run - r["first"]
+        run += r["n"]
+    shift = F.array(*[F.lit(offset.get(i, 0)).cast("bigint") for i in range(max(offset, default=0) + 1)])
+    return ranked.withColumn("_rank", F.col("_mid") + F.get(shift, F.col("_pid"))).drop("_pid", "_mid")
 
 
 def goss_weights(frame: DataFrame, *, grad: str, key: str, top_share: float,
-                 other_share: float, salt: str, order_extra: Sequence[str] = (),
-                 single_partition_rows: int | None = None,
-                 held: list | None = None, weighted_only: bool = False) -> DataFrame:
+                 other_share: float, salt: str) -> DataFrame:
     """Gradient-based one-side sampling with an exact top set.
 
     The ``floor(a*n)`` rows with the largest ``|grad|`` get weight 1; every
@@ -173,64 +123,37 @@ def goss_weights(frame: DataFrame, *, grad: str, key: str, top_share: float,
     a keyed uniform, the key and a row hash; rows equal in all of these are
     identical, so the result does not depend on partitioning.
 
-    A frame known to be one partition of ``single_partition_rows`` rows is
-    ranked by a sort within it.  Otherwise one aggregation counts rows on a
-    fine grid of ``|grad|``; rows above the grid cell holding the cut are
-    top rows and rows below it are not, and only the rows of that one cell
-    are sorted (range-partitioned) to place the cut exactly, so a hot
-    gradient value is the only data that moves.
-
-    With ``weighted_only`` rows of weight 0 are left out.  The result is persisted; inner frames persisted on the way are appended
-    to ``held`` when given, so the caller can release them with it.
+    One aggregation counts rows on a fine grid of ``|grad|``; rows above the
+    grid cell holding the cut are top rows and rows below it are not, and only
+    the rows of that one cell are sorted (range-partitioned) to place the cut
+    exactly, so a hot gradient value is the only data that moves.
     """
-    absg = F.abs(F.col(grad))
-    rowhash = F.xxhash64(*[F.col(c) for c in frame.columns])
-    keyed = (frame.withColumn("_ag", absg)
+    keyed = (frame.withColumn("_ag", F.abs(F.col(grad)))
              .withColumn("_tie", keyed_uniform(F.col(key), salt))
-             .withColumn("_rh", rowhash))
-    order = [F.col("_ag").desc(), F.col("_tie"), F.col(key), F.col("_rh"),
-             *[F.col(c) for c in order_extra]]
-    keep_p = other_share / (1.0 - top_share)
-    mult = (1.0 - top_share) / other_share
+             .withColumn("_rh", F.xxhash64(*[F.col(c) for c in frame.columns])))
     coin = keyed_uniform(F.concat(F.lit(salt), F.lit(":"), F.col("_rh").cast("string"),
                                   F.lit(":"), F.col(key).cast("string")), "goss")
-    sampled = F.when(coin < keep_p, F.lit(mult)).otherwise(F.lit(0.0))
-    drop = ["_ag", "_tie", "_rh", "_rank", "_bk"]
-
-    def stored(out: DataFrame) -> DataFrame:
-        out = out.drop(*drop)
-        return (out.where("w > 0") if weighted_only else out).persist(StorageLevel.MEMORY_AND_DISK)
-
-    if single_partition_rows is not None:
-        k = int(math.floor(top_share * single_partition_rows))
-        ranked = _rank_rows(keyed, order, single_partition_rows=single_partition_rows)
-        weight = F.when(F.col("_rank") < k, F.lit(1.0)).otherwise(sampled)
-        out = ranked.withColumn("w", weight)
-        return stored(out)
+    sampled = F.when(coin < other_share / (1.0 - top_share),
+                     F.lit((1.0 - top_share) / other_share)).otherwise(F.lit(0.0))
     cell = F.least(F.floor(F.col("_ag") * GOSS_BUCKETS).cast("bigint"), F.lit(GOSS_BUCKETS - 1))
     keyed = keyed.withColumn("_bk", cell)
     counts = keyed.groupBy("_bk").agg(F.count(F.lit(1)).alias("n")).collect()
     counts.sort(key=lambda r: -r["_bk"])
-    n = sum(int(r["n"]) for r in counts)
-    k = int(math.floor(top_share * n))
-    above, cut = 0, None
+    need, cut = int(math.floor(top_share * sum(r["n"] for r in counts))), GOSS_BUCKETS
     for r in counts:
-        if above + int(r["n"]) >= k and k > 0:
-            cut = int(r["_bk"])
+        if not need:
             break
-        above += int(r["n"])
-    if cut is None:
-        out = keyed.withColumn("w", sampled)
-        return stored(out)
-    need = k - above
+        cut = r["_bk"]
+        if r["n"] >= need:
+            break
+        need -= r["n"]
     rest = keyed.where(F.col("_bk") != cut).withColumn(
         "w", F.when(F.col("_bk") > cut, F.lit(1.0)).otherwise(sampled))
-    boundary = _rank_rows(keyed.where(F.col("_bk") == cut), order, single_partition_rows=None,
-                          held=held)
+    boundary = _rank_rows(keyed.where(F.col("_bk") == cut),
+                          [F.col("_ag").desc(), F.col("_tie"), F.col(key), F.col("_rh")])
     boundary = boundary.withColumn("w", F.when(F.col("_rank") < need, F.lit(1.0)).otherwise(sampled))
-    cols = [c for c in rest.columns if c not in drop]
-    out = rest.select(*cols).unionByName(boundary.select(*cols))
-    return stored(out)
+    cols = [*frame.columns, "w"]
+    return rest.select(*cols).unionByName(boundary.select(*cols))
 
 
 # ------------------------------------------------------------- the trainer --
@@ -257,34 +180,36 @@ class EarlyStop:
 
 
 class _Frame:
-    """The cached training rows and their lineage bookkeeping."""
+    """The packed rows of one side with their margins, and their lineage bookkeeping."""
 
-    def __init__(self, df: DataFrame, checkpoint_every: int):
-        self.df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self.retired: list[DataFrame] = []
+    def __init__(self, rows: DataFrame, n_rows: int, n_slots: int, checkpoint_every: int):
+        self.rows = n_rows
+        self.blocks = pack(rows, _partitions(rows.sparkSession, n_rows, n_slots))
+        self.retired: list[RDD] = []
         self.checkpoint_every = max(int(checkpoint_every), 1)
 
-    def replace(self, new: DataFrame, tree: int) -> None:
-        if (tree + 1) % self.checkpoint_every == 0:
-            new = new.persist(StorageLevel.MEMORY_AND_DISK)
-            cut = new.checkpoint(eager=True)
-            self.retired.append(self.df)
-            self.retired.append(new)
-            self.df = cut.persist(StorageLevel.MEMORY_AND_DISK)
-        else:
-            self.retired.append(self.df)
-            self.df = new.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def release_retired(self) -> None:
-        for d in self.retired:
-            d.unpersist()
-        self.retired = []
+    def add(self, tree: dict[str, np.ndarray], number: int) -> None:
+        """Add a tree to the margins; the next job computes them."""
+        for old in self.retired:  # read through their successors by now
+            old.unpersist()
+        self.retired = [self.blocks]
+        self.blocks = grown(self.blocks, tree)
+        if (number + 1) % self.checkpoint_every == 0:
+            self.blocks.checkpoint()
 
     def close(self) -> None:
-        self.release_retired()
-        self.df.unpersist()
+        for rdd in (*self.retired, self.blocks):
+            rdd.unpersist()
 
 
+def _partitions(spark, n_rows: int, n_slots: int) -> int:
+    """Enough that a level takes a task a fraction of a second, but few tasks a core in large frames."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(-(-n_rows * n_slots // _CELLS_PER_TASK), 4 * cores), partitions_for(n_rows, 4 * n_slots))
+
+
+# Bins that a task reads per level in small frames.
+_CELLS_PER_TASK = 2_000_000
 # Most histogram cells (nodes x slots x bins) that one pass over the rows brings to the driver;
 # a level with more takes several passes.
 CELLS_PER_PASS = 2_000_000
@@ -303,38 +228,45 @@ def search_histogram(node: np.ndarray, slot: np.ndarray, bin_: np.ndarray, g: np
         return []
     lam = float(params.reg_lambda)
     min_h, min_c = float(params.min_child_hessian), int(params.min_child_rows)
-    gd, hd = g.astype(np.float64) / SCALE, h.astype(np.float64) / SCALE
     key = node.astype(np.int64) * (int(slot.max()) + 1) + slot.astype(np.int64)
-    is_set = np.isin(slot, np.asarray(list(set_slots), dtype=np.int64)) if set_slots else \
-        np.zeros(node.size, dtype=bool)
-    # set splits: categories with too few rows always go right (sorted last);
-    # the rest are ordered by their smoothed leaf ratio
+    is_set = np.isin(slot, np.asarray(list(set_slots), dtype=np.int64))
+    # units move between the sides as one: a bin, or all categories of a slot with too few rows
     small = is_set & (c < params.min_data_per_group)
-    ratio = gd / (hd + float(params.cat_smooth))
-    primary = np.where(is_set, ratio, bin_.astype(np.float64))
-    order = np.lexsort((bin_, primary, small, key))
-    key, slot_s, node_s, bin_s = key[order], slot[order], node[order], bin_[order]
-    gs, hs, cs = g[order], h[order], c[order]
-    set_s, small_s = is_set[order], small[order]
+    order = np.lexsort((bin_, small, key))
+    key, small, bin_s = key[order], small[order], bin_[order]
+    new = np.r_[True, (key[1:] != key[:-1]) | ~small[1:] | ~small[:-1]]
+    unit = np.flatnonzero(new)
+    ends = np.r_[unit[1:], key.size]
+    gs, hs, cs = (np.add.reduceat(v[order], unit) for v in (g, h, c))
+    key, first_bin, is_set = key[unit], bin_s[unit], is_set[order][unit]
+    # sets are ordered by their smoothed leaf ratio
+    ratio = gs / (hs + float(params.cat_smooth) * SCALE)
+    by = np.lexsort((first_bin, np.where(is_set, ratio, first_bin.astype(np.float64)), key))
+    key, gs, hs, cs, unit, ends, is_set = (v[by] for v in (key, gs, hs, cs, unit, ends, is_set))
+    at = order[unit]
+    slot_s, node_s, last_bin = slot[at], node[at], bin_[at]
     starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
     sizes = np.diff(np.r_[starts, key.size])
-    gt = np.add.reduceat(gs, starts)
-    ht = np.add.reduceat(hs, starts)
-    ct = np.add.reduceat(cs, starts)
+    gt, ht, ct = (np.add.reduceat(v, starts) for v in (gs, hs, cs))
     grp = np.repeat(np.arange(starts.size), sizes)
-    cg = np.cumsum(gs) - np.repeat(np.cumsum(gs)[starts] - gs[starts], sizes)
-    ch = np.cumsum(hs) - np.repeat(np.cumsum(hs)[starts] - hs[starts], sizes)
-    cc = np.cumsum(cs) - np.repeat(np.cumsum(cs)[starts] - cs[starts], sizes)
+    # few categories: each against the rest; otherwise all up to one of them
+    alone = is_set & (sizes[grp] <= params.one_against_rest)
+
+    def left_sum(v: np.ndarray) -> np.ndarray:
+        total = np.cumsum(v)
+        return np.where(alone, v, total - np.repeat(total[starts] - v[starts], sizes))
+
+    cg, ch, cc = left_sum(gs), left_sum(hs), left_sum(cs)
     GL, HL = cg / SCALE, ch / SCALE
     GT, HT = (gt / SCALE)[grp], (ht / SCALE)[grp]
     CT = ct[grp]
-    lam_e = np.where(set_s, lam + float(params.cat_l2), lam)
+    lam_e = np.where(is_set & ~alone, lam + float(params.cat_l2), lam)
     with np.errstate(divide="ignore", invalid="ignore"):
         gain = (GL * GL / (HL + lam_e) + (GT - GL) ** 2 / (HT - HL + lam_e)
                 - GT * GT / (HT + lam_e))
     pos_in = np.arange(key.size) - np.repeat(starts, sizes)
     ok = (HL >= min_h) & (HT - HL >= min_h) & (cc >= min_c) & (CT - cc >= min_c) & (gain > 0)
-    ok &= ~(set_s & (small_s | (pos_in >= params.max_cat_threshold)))
+    ok &= CT > cc
     masked = np.where(ok, gain, -np.inf)
     best = np.maximum.reduceat(masked, starts)
     hit = ok & (masked == best[grp])
@@ -349,8 +281,10 @@ def search_histogram(node: np.ndarray, slot: np.ndarray, bin_: np.ndarray, g: np
                "GT": float(gt[k] / SCALE), "HT": float(ht[k] / SCALE), "CT": int(ct[k]),
                "gain": 0.0, "bin": -1, "GL": 0.0, "HL": 0.0, "CL": 0, "left_bins": None}
         if i >= 0:
-            row.update(gain=float(gain[i]), bin=int(bin_s[i]), GL=float(GL[i]), HL=float(HL[i]),
-                       CL=int(cc[i]), left_bins=[int(b) for b in bin_s[st:st + pos_in[i] + 1]])
+            row.update(gain=float(gain[i]), bin=int(last_bin[i]), GL=float(GL[i]), HL=float(HL[i]), CL=int(cc[i]))
+            if is_set[i]:
+                row["left_bins"] = [int(b) for u in range(i if alone[i] else st, i + 1)
+                                    for b in bin_s[unit[u]:ends[u]]]
         out.append(row)
     return out
 
@@ -365,20 +299,16 @@ class _DriverHistograms:
     depends on nodes, slots and bins, not on rows.
     """
 
-    def __init__(self, n_bins: int):
-        self.n_bins = int(n_bins)
+    def __init__(self, starts: np.ndarray):
+        self.starts = starts
         self.sparse: dict[int, tuple[np.ndarray, ...]] = {}
 
-    def add(self, cells: dict[str, np.ndarray]) -> None:
-        node = cells["node"].astype(np.int64)
-        flat = cells["slot"].astype(np.int64) * self.n_bins + cells["bin"].astype(np.int64)
-        order = np.lexsort((flat, node))
-        node, flat = node[order], flat[order]
-        g, h, c = cells["G"][order], cells["H"][order], cells["C"][order]
-        cuts = np.flatnonzero(np.r_[True, node[1:] != node[:-1]]) if node.size else []
-        bounds = list(cuts) + [node.size]
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            self.sparse[int(node[a])] = (flat[a:b], g[a:b], h[a:b], c[a:b])
+    def add(self, nodes: Sequence[int], cells: np.ndarray) -> None:
+        cells = cells[:, np.argsort(cells[0], kind="stable")]
+        bounds = np.searchsorted(cells[0], np.arange(len(nodes) + 1) * self.starts[-1])
+        for n, a, b in zip(nodes, bounds, bounds[1:]):
+            if b > a:
+                self.sparse[n] = (cells[0, a:b] % self.starts[-1], *cells[1:, a:b])
 
     def derive(self, child: int, parent: int, sibling: int) -> None:
         pf, pg, ph, pc = self.sparse[parent]
@@ -399,8 +329,9 @@ class _DriverHistograms:
                 continue
             f, g, h, c = self.sparse[n]
             parts["node"].append(np.full(f.size, n, dtype=np.int64))
-            parts["slot"].append(f // self.n_bins)
-            parts["bin"].append(f % self.n_bins)
+            slot = np.searchsorted(self.starts, f, "right") - 1
+            parts["slot"].append(slot)
+            parts["bin"].append(f - self.starts[slot])
             parts["G"].append(g)
             parts["H"].append(h)
             parts["C"].append(c)
@@ -435,12 +366,12 @@ def _replay(known: Mapping[int, dict | None], children: Mapping[int, tuple[int,
     return chosen
 
 
-def grow_tree(rows: DataFrame, params: BoostParams, *, allowed: Sequence[int],
-              set_slots: Sequence[int], edges: Mapping[int, Sequence[float]],
-              n_slots: int, width: int = 256, subtract: bool = True) -> tuple[list[Node], str]:
-    """Grow one tree; returns its nodes and the SQL that gives a row's leaf value.
+def grow_tree(blocks: RDD, params: BoostParams, *, allowed: Sequence[int], set_slots: Sequence[int],
+              edges: Mapping[int, Sequence[float]], starts: np.ndarray, draw: Draw | None = None,
+              subtract: bool = True) -> tuple[list[Node], dict[str, np.ndarray]]:
+    """Grow one tree; returns its nodes and the tree over bins, for the margins.
 
-    ``width`` is the largest number of bins of any slot.
+    ``starts`` holds each slot's first place in a node's histogram and the size of it last.
 
     With ``subtract`` a split whose two children both need a histogram gets
     a pass for the smaller child only; the other is derived exactly.
@@ -470,8 +401,7 @@ def grow_tree(rows: DataFrame, params: BoostParams, *, allowed: Sequence[int],
         depth = max((info[n].depth + 1 for n in selected), default=0)
         return slot, thr, left, right, sets, depth
 
-    ship_package(rows.sparkSession)
-    local = _DriverHistograms(width)
+    local = _DriverHistograms(starts)
     parent_of: dict[int, int] = {}
     while frontier:
         tree = partial_tree(*tree_arrays(chosen))
@@ -490,10 +420,10 @@ def grow_tree(rows: DataFrame, params: BoostParams, *, allowed: Sequence[int],
             else:
                 direct.append(n)
                 pending.discard(n)
-        per_pass = max(CELLS_PER_PASS // (len(allowed) * width), 1)
+        per_pass = max(CELLS_PER_PASS // int(np.diff(starts)[list(allowed)].sum()), 1)
         for i in range(0, len(direct), per_pass):
-            cells = node_histograms(rows, tree, direct[i:i + per_pass], allowed, width).toArrow()
-            local.add({c: cells.column(c).to_numpy() for c in CELLS})
+            some = direct[i:i + per_pass]
+            local.add(some, node_histograms(blocks, tree, some, allowed, starts, draw))
         for big, p, small in derived:
             local.derive(big, p, small)
         cells = local.cells(frontier)
@@ -574,20 +504,15 @@ def grow_tree(rows: DataFrame, params: BoostParams, *, allowed: Sequence[int],
         else:
             nd.value = -rate * src.value / (src.cover + lam)
         nodes.append(nd)
-    # leaf lookup over bins, in the new numbering
-    size = len(nodes)
-    slot = [n.slot for n in nodes]
-    thr = [getattr(n, "_bin", 0) for n in nodes]
-    left = [max(n.left, 0) for n in nodes]
-    right = [max(n.right, 0) for n in nodes]
-    sets = [n.left_categories for n in nodes]
-    depth = max((n.depth for n in nodes), default=0)
-    route = route_expr("bins", slot, thr, left, right, sets, depth)
-    values = _sql_array([repr(float(n.value)) + "D" for n in nodes], "double") if size else "array(0D)"
+    # the same tree over bins
+    over_bins = partial_tree([n.slot for n in nodes], [getattr(n, "_bin", 0) for n in nodes],
+                             [max(n.left, 0) for n in nodes], [max(n.right, 0) for n in nodes],
+                             [n.left_categories for n in nodes], max((n.depth for n in nodes), default=0),
+                             [n.value if n.is_leaf else 0.0 for n in nodes])
     for n in nodes:
         if hasattr(n, "_bin"):
             del n._bin
-    return nodes, f"element_at({values}, ({route}) + 1)"
+    return nodes, over_bins
 
 
 def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Sequence[str],
@@ -601,45 +526,42 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
     """
     spark = rows.sparkSession
     work_dir(spark)
+    ship_package(spark)
     n_slots = len(features)
     cols = [key, label, array_col] + ([watch] if watch else [])
-    src = rows.select(*cols).where(F.col(label).isin(0, 1))
+    # stored once: edges, totals and both frames read it
+    src = rows.select(*cols).where(F.col(label).isin(0, 1)).persist(StorageLevel.MEMORY_AND_DISK)
     edges = slot_edges(src, array_col, n_slots, categorical, max_edges=params.max_edges)
-    keep = [key, label] + ([watch] if watch else [])
-    b = binned(src, array_col, n_slots, edges, categorical, keep=keep)
     fit_cond = ~F.col(watch) if watch else F.lit(True)
-    stats = b.agg(F.count_if(fit_cond).alias("n"),
-                  F.sum(F.when(fit_cond, F.col(label)).otherwise(0)).alias("pos"),
-                  F.sum(label).alias("all_pos"), F.count(F.lit(1)).alias("all")).first()
+    stats = src.agg(F.count_if(fit_cond).alias("n"),
+                    F.sum(F.when(fit_cond, F.col(label)).otherwise(0)).alias("pos"),
+                    F.sum(label).alias("all_pos"), F.count(F.lit(1)).alias("all")).first()
     n_fit, n_pos = int(stats["n"]), int(stats["pos"] or 0)
     if params.base_margin == "log_odds" and 0 < n_pos < n_fit:
         mean = n_pos / n_fit
         base = math.log(mean / (1.0 - mean))
     else:
         base = 0.0
-    row_bytes = 8 * n_slots + 64
-    base_df = b.select(F.col(key), F.col(label).cast("double").alias("y"),
-                       *([F.col(watch).alias("is_watch")] if watch else []),
-                       F.col("bins"), F.lit(base).alias("margin"))
-
-    def laid_out(df: DataFrame, n_rows: int) -> tuple[DataFrame, int]:
-        # The source is scanned and encoded by all its tasks, then spread evenly. Levels
-        # of a frame that fits one partition need no exchange.
-        p = partitions_for(n_rows, row_bytes)
-        return df.repartition(p), p
-
-    # Fit rows and watch rows are cached apart: every level scans only the
+
+    def frame_of(side: DataFrame, n_rows: int) -> _Frame:
+        binned_rows = binned(side, array_col, n_slots, edges, categorical, keep=[key, label]).select(
+            F.col(key).alias("key"), F.col(label).cast("double").alias("y"), "bins", F.lit(base).alias("margin"))
+        return _Frame(binned_rows, n_rows, n_slots, params.checkpoint_every)
+
+    # Fit rows and watch rows are packed apart: every level reads only the
     # rows it fits on, and only the watch rows are scored each round.
-    fit_df, parts = laid_out(base_df.where(~F.col("is_watch")) if watch else base_df, n_fit)
-    frame = _Frame(fit_df, params.checkpoint_every)
-    watch_frame = None
-    if watch:
-        watch_df, _ = laid_out(base_df.where(F.col("is_watch")), int(stats["all"]) - n_fit)
-        watch_frame = _Frame(watch_df, params.checkpoint_every)
+    watched, watched_pos = int(stats["all"]) - n_fit, int(stats["all_pos"] or 0) - n_pos
+    frame = frame_of(src.where(fit_cond), n_fit)
+    watch_frame = frame_of(src.where(F.col(watch)), watched) if watch else None
+    for side in (frame, watch_frame):
+        if side is not None:
+            side.blocks.count()
+    src.unpersist()
     set_slots = sorted(categorical) if params.set_splits else []
     warmup = (params.goss_warmup if params.goss_warmup is not None
               else int(1.0 / params.learning_rate))
-    width = max(params.max_edges, *categorical.values(), 0) + 1
+    widths = [categorical[s] + 1 if s in categorical else len(edges[s]) + 1 for s in range(n_slots)]
+    starts = np.r_[0, np.cumsum(widths)]
     trees: list[list[Node]] = []
     allowed_log: list[list[int]] = []
     history: list[tuple[int, float]] = []
@@ -647,45 +569,24 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
     stopper = EarlyStop(params.patience or 0, maximise=by_auc)
     # AUC is undefined with one class on the watch side, log loss without rows: all
     # rounds are kept then
-    watched, watched_pos = int(stats["all"]) - n_fit, int(stats["all_pos"] or 0) - n_pos
     watching = bool(watch and params.patience) and (
         0 < watched_pos < watched if by_auc else watched > 0)
-
-    def watch_value(margins: DataFrame) -> float:
-        if by_auc:
-            return float(metrics.exact_auc(margins, "margin", "y")[0])
-        return float(metrics.log_loss(margins, "margin", "y"))
-
+    watch_value = metrics.block_auc if by_auc else metrics.block_log_loss
     pool = ThreadPoolExecutor(max_workers=1)
     pending = None
     stopped = False
     try:
         for t in range(params.rounds):
             allowed = drawn_slots(n_slots, params.feature_share, params.seed, t)
-            fit_rows = frame.df
+            number = params.seed * 1_000_003 + t  # of the tree's random draws
+            draw = None
             if params.goss and t >= warmup:
-                a, bb = params.goss
-                graded = fit_rows.withColumn("_g", F.expr("(1D / (1D + exp(-margin))) - y"))
-                held: list = []
-                sampled = goss_weights(graded, grad="_g", key=key, top_share=a,
-                                       other_share=bb, salt=f"goss:{params.seed}:{t}",
-                                       single_partition_rows=n_fit if parts == 1 else None,
-                                       held=held, weighted_only=True)
-                level_rows = sampled
-            else:
-                sampled = None
-                w = F.lit(1.0)
-                if params.row_share < 1.0:
-                    w = F.when(keyed_uniform(F.col(key), f"rows:{t}", params.seed)
-                               < params.row_share, 1.0).otherwise(0.0)
-                level_rows = fit_rows.withColumn("w", w).where(F.col("w") > 0)
-            nodes, leaf_sql = grow_tree(level_rows, params, allowed=allowed,
-                                        set_slots=set_slots, edges=edges, n_slots=n_slots,
-                                        width=width)
-            if sampled is not None:
-                sampled.unpersist()
-                for d in held:
-                    d.unpersist()
+                a, b = params.goss
+                draw = top_gradients(frame.blocks, int(a * n_fit), Draw(number, b / (1 - a), (1 - a) / b))
+            elif params.row_share < 1.0:
+                draw = Draw(number, params.row_share)
+            nodes, over_bins = grow_tree(frame.blocks, params, allowed=allowed, set_slots=set_slots,
+                                         edges=edges, starts=starts, draw=draw)
             trees.append(nodes)
             allowed_log.append(allowed)
             if pending is not None:
@@ -698,16 +599,10 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
                 if stopper.update(r, value):
                     stopped = True
                     break
-            updated = frame.df.withColumn("margin", F.col("margin") + F.expr(leaf_sql))
-            # frames retired a tree ago have been read through their successor by now
-            frame.release_retired()
-            frame.replace(updated, t)
-            if watch_frame is not None:
-                watch_frame.release_retired()
-                watch_frame.replace(watch_frame.df.withColumn(
-                    "margin", F.col("margin") + F.expr(leaf_sql)), t)
+            frame.add(over_bins, t)
             if watching:
-                pending = (t + 1, pool.submit(watch_value, watch_frame.df))
+                watch_frame.add(over_bins, t)
+                pending = (t + 1, pool.submit(watch_value, watch_frame.blocks, watched))
         if pending is not None and not stopped:
             r, fut = pending
             value = fut.result()

@@ -1,29 +1,110 @@
-"""Gradient histograms of a tree's open nodes.
+"""Training rows packed into blocks, and the gradient histograms of a tree's open nodes.
 
-Every task walks its rows through the partial tree and sums gradients per node, slot and bin
-in NumPy; only these partial sums are shuffled. Gradients and hessians are scaled to integers,
-so that sums do not depend on partitioning.
+A block holds up to one Arrow batch of rows as arrays: bins (rows x slots), the 0/1 target, a hash
+of the row's key and the margin. A tree level reads a few large values instead of many rows. Every
+task walks its blocks through the partial tree and adds up gradients per node, slot and bin; only
+these sums leave it. Gradients and hessians are scaled to integers, so that sums do not depend on
+partitioning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
+from canopy.operators.order_statistics import order_statistics, summary
 from canopy.operators.trees import dense_matrix, walk
 
 SCALE = float(1 << 20)   # gradients and hessians are summed as integers of 2^-20
-CELLS = ("node", "slot", "bin", "G", "H", "C")
+#: Histogram cells that tasks may send straight to the driver together; more are summed by a shuffle.
+DIRECT_CELLS = 2_000_000
+#: Neighbouring cells that are summed together in the shuffle.
+_STRIPE = 4096
+
+
+class Block(NamedTuple):
+    bins: np.ndarray
+    y: np.ndarray
+    key: np.ndarray
+    margin: np.ndarray
+
+
+@dataclass(frozen=True)
+class Draw:
+    """Which rows a tree is grown on, and their weights.
+
+    With ``cut`` the rows of largest gradient weigh 1 and others are drawn with probability
+    ``share`` and weigh ``weight``; rows at the cut split the places left there (``at_cut``).
+    """
+
+    tree: int
+    share: float = 1.0
+    weight: float = 1.0
+    cut: int | None = None
+    at_cut: float = 1.0
+
+
+def mixed(key: np.ndarray, salt: int) -> np.ndarray:
+    """A uniform 32-bit number for each 64-bit key hash, independent between salts."""
+    z = key + np.uint64(salt * 0x9E3779B97F4A7C15 % 2**64)
+    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return (z ^ (z >> np.uint64(31))) >> np.uint64(32)
+
+
+def gradients(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    p = 1.0 / (1.0 + np.exp(-block.margin))
+    return p - block.y, p * (1.0 - p)
+
+
+def _order(block: Block, tree: int) -> np.ndarray:
+    """A number for each row that is the smaller the larger its gradient; ties fall by key."""
+    size = np.abs(gradients(block)[0]) * 2.0 ** 31
+    return ~((size.astype(np.uint64) << np.uint64(32)) | mixed(block.key, 3 * tree))
+
+
+def weights(block: Block, draw: Draw) -> np.ndarray:
+    drawn = np.where(mixed(block.key, 3 * draw.tree + 1) < draw.share * 2.0 ** 32, draw.weight, 0.0)
+    if draw.cut is None:
+        return drawn
+    order = _order(block, draw.tree)
+    return np.where(order < draw.cut, 1.0, np.where(order == draw.cut, draw.at_cut + (1 - draw.at_cut) * drawn, drawn))
+
+
+def pack(rows: DataFrame, partitions: int) -> RDD:
+    """Blocks of the rows' bins, y, key and margin, spread evenly and persisted."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                bins = dense_matrix(batch["bins"])
+                small = np.uint8 if bins.max(initial=0) < 256 else np.uint16 if bins.max() < 1 << 16 else np.uint32
+                parts = [bins.astype(small), *(batch[c].to_numpy() for c in ("y", "key", "margin"))]
+                yield pa.RecordBatch.from_arrays([pa.array([len(bins)]), pa.array([np.dtype(small).str]),
+                                                  *(pa.array([p.tobytes()]) for p in parts)],
+                                                 names=["n", "kind", "bins", "y", "key", "margin"])
+
+    def block(row) -> Block:
+        bins = np.frombuffer(row.bins, row.kind).reshape(row.n, -1)
+        return Block(bins, np.frombuffer(row.y), np.frombuffer(row.key, np.uint64), np.frombuffer(row.margin))
+
+    table = rows.select("bins", "y", F.xxhash64("key").alias("key"), "margin").repartition(partitions).mapInArrow(
+        packed, "n long, kind string, bins binary, y binary, key binary, margin binary")
+    return table.rdd.map(block).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def partial_tree(slot: Sequence[int], bin_thr: Sequence[int], left: Sequence[int],
                  right: Sequence[int], sets: Sequence[Sequence[int] | None],
-                 depth: int) -> dict[str, np.ndarray]:
-    """A tree over bins in the form that ``trees.walk`` reads; a row's value is its node."""
+                 depth: int, value: Sequence[float] | None = None) -> dict[str, np.ndarray]:
+    """A tree over bins in the form that ``trees.walk`` reads; without values a row gets its node."""
     size = len(slot)
     cats = np.zeros((size, max((max(s) + 1 for s in sets if s), default=1)), dtype=bool)
     for n, s in enumerate(sets):
@@ -31,40 +112,78 @@ def partial_tree(slot: Sequence[int], bin_thr: Sequence[int], left: Sequence[int
     return {"roots": np.zeros(1, np.int64), "slot": np.array(slot), "thr": np.array(bin_thr),
             "left": np.array(left), "right": np.array(right), "cats": cats,
             "is_set": np.array([s is not None for s in sets]), "depth": np.array([depth]),
-            "value": np.arange(size, dtype=float), "base": np.zeros(1)}
+            "value": np.arange(size, dtype=float) if value is None else np.array(value, float),
+            "base": np.zeros(1)}
+
+
+def grown(blocks: RDD, tree: dict[str, np.ndarray]) -> RDD:
+    """The blocks with a tree's leaf values added to the margins."""
+    return blocks.map(lambda b: b._replace(margin=b.margin + walk(tree, b.bins))).persist(StorageLevel.MEMORY_AND_DISK)
+
 
+def added(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """Histograms (rows: cell, G, H, C) summed cell by cell."""
+    joined = np.concatenate(parts, 1)
+    if len(parts) == 1:
+        return joined
+    joined = joined[:, np.argsort(joined[0], kind="stable")]
+    first = np.flatnonzero(np.r_[True, joined[0, 1:] != joined[0, :-1]][:joined.shape[1]])
+    return np.vstack([joined[0, first], *(np.add.reduceat(v, first) for v in joined[1:])]) if len(first) else joined
 
-def node_histograms(rows: DataFrame, tree: dict[str, np.ndarray], nodes: Sequence[int],
-                    slots: Sequence[int], width: int) -> DataFrame:
-    """Sums of scaled gradients ``G`` and hessians ``H`` and rows ``C`` by (node, slot, bin).
 
-    ``rows`` holds bins, margin, the 0/1 target y and a weight w; bins are below ``width``.
+def node_histograms(blocks: RDD, tree: dict[str, np.ndarray], nodes: Sequence[int], slots: Sequence[int],
+                    starts: np.ndarray, draw: Draw | None = None) -> np.ndarray:
+    """Sums of scaled gradients and hessians and rows of the open nodes.
+
+    Columns are the non-empty cells: place in ``nodes`` * starts[-1] + starts[slot] + bin, G, H
+    and C. ``starts`` holds each slot's first place in a node's cells, and their number last.
     """
+    slots = np.asarray(slots)
+    width = np.diff(starts)[slots]
+    local = np.cumsum(width) - width  # cells of the drawn slots only
+    per_node = int(width.sum())
+    place = np.full(int(max(len(tree["slot"]), max(nodes) + 1)), -1)
+    place[list(nodes)] = np.arange(len(nodes))
+    spread = np.repeat(starts[slots] - local, width) + np.arange(per_node)
 
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            bins = dense_matrix(batch["bins"])
-            node = walk(tree, bins).astype(np.int64)
-            kept = np.isin(node, nodes)
-            # only nodes that this batch reaches take memory
-            present, place = np.unique(node[kept], return_inverse=True)
-            y, w, margin = (batch[c].to_numpy()[kept] for c in ("y", "w", "margin"))
-            p = 1.0 / (1.0 + np.exp(-margin))
-            g, h = np.rint(w * (p - y) * SCALE), np.rint(w * p * (1.0 - p) * SCALE)
-            bins, place = bins[kept], place * width
-            found: list[list[np.ndarray]] = [[] for _ in CELLS]
-            for s in slots:
-                cell = place + bins[:, s]
-                count = np.bincount(cell)
-                at = np.flatnonzero(count)
-                for out, values in zip(found, (
-                        present[at // width], np.full(len(at), s), at % width,
-                        np.bincount(cell, g)[at], np.bincount(cell, h)[at], count[at])):
-                    out.append(values.astype(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(v)) for v in found], names=CELLS)
-
-    partial = rows.select("bins", "margin", "y", "w").mapInArrow(
-        sums, ", ".join(f"{c} long" for c in CELLS))
-    return partial.groupBy("node", "slot", "bin").agg(*(F.sum(c).alias(c) for c in ("G", "H", "C")))
+    def sums(part: Iterator[Block]) -> Iterator[np.ndarray]:
+        total = np.zeros((3, len(nodes) * per_node), np.int64)
+        for block in part:
+            g, h = gradients(block)
+            bins = block.bins
+            if draw is not None:
+                w = weights(block, draw)
+                bins, g, h = bins[w > 0], (g * w)[w > 0], (h * w)[w > 0]
+            at = place[walk(tree, bins).astype(np.int64)]
+            cells = ((at * per_node)[:, None] + local + bins[:, slots])[at >= 0]
+            g, h = np.rint(g[at >= 0] * SCALE), np.rint(h[at >= 0] * SCALE)
+            for row, v in zip(total, (g, h, None)):
+                row += np.bincount(cells.ravel(), None if v is None else np.repeat(v, len(slots)),
+                                   total.shape[1]).astype(np.int64)
+        some = np.flatnonzero(total[2])
+        yield np.vstack([some // per_node * starts[-1] + spread[some % per_node], total[:, some]])
+
+    parts = blocks.mapPartitions(sums)
+    if blocks.getNumPartitions() * len(nodes) * per_node > DIRECT_CELLS:
+        def striped(found: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+            stripe = found[0] // _STRIPE
+            order = np.argsort(stripe, kind="stable")
+            cuts = np.flatnonzero(np.diff(stripe[order])) + 1
+            return ((int(s[0, 0]) // _STRIPE, s) for s in np.split(found[:, order], cuts, 1) if s.shape[1])
+        parts = parts.flatMap(striped).reduceByKey(lambda a, b: added([a, b])).values()
+    return added(parts.collect() or [np.zeros((4, 0), np.int64)])
+
+
+def top_gradients(blocks: RDD, count: int, draw: Draw) -> Draw:
+    """The draw with its cut set so that the ``count`` rows of largest gradient are above it."""
+    if not count:
+        return draw
+
+    def look(windows, size):
+        def part(found: Iterator[Block]):
+            order = [np.zeros(0, np.uint64), *(_order(b, draw.tree) for b in found)]
+            yield [summary(np.concatenate(order), w, size) for w in windows]
+        return blocks.mapPartitions(part).collect()
+
+    [(cut, before, equal)] = order_statistics(look, [count], blocks.getNumPartitions())
+    return Draw(draw.tree, draw.share, draw.weight, int(cut), (count - before) / equal)

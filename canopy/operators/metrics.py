@@ -9,8 +9,11 @@ driver sees.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,6 +109,29 @@ def log_loss(df: DataFrame, margin: str, label: str) -> float | None:
     return df.where(y.isin(0, 1) & m.isNotNull()).agg(F.avg(loss)).first()[0]
 
 
+#: Rows whose margins tasks may send to the driver together; more are ranked by a shuffle.
+DIRECT_ROWS = 1_000_000
+
+
+def block_auc(blocks: RDD, rows: int) -> float:
+    """Exact ROC AUC of packed training rows (y and margin), ties counting half."""
+    if rows > DIRECT_ROWS:
+        pairs = blocks.flatMap(lambda b: zip(b.margin.tolist(), b.y.tolist()))
+        return float(exact_auc(pairs.toDF("margin double, y double"), "margin", "y")[0])
+    parts = blocks.map(lambda b: (b.margin, b.y)).collect()
+    margin, y = (np.concatenate(v) for v in zip(*parts))
+    _, place = np.unique(margin, return_inverse=True)
+    pos, every = np.bincount(place, y), np.bincount(place)
+    neg = every - pos
+    return float(pos @ (np.cumsum(neg) - neg / 2) / (pos.sum() * neg.sum()))
+
+
+def block_log_loss(blocks: RDD, rows: int) -> float:
+    """Mean logistic loss of packed training rows."""
+    parts = blocks.map(lambda b: float(np.sum(np.logaddexp(0, b.margin) - b.margin * b.y))).collect()
+    return math.fsum(parts) / rows
+
+
 def approx_auc(df: DataFrame, score: str, label: str,
                max_thresholds: int = 1000,
                relative_error: float = 1e-4) -> tuple[float | None, int, int]:

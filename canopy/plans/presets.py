@@ -49,5 +49,6 @@ JOB_B = JobSpec(
     boost=BoostParams(rounds=300, learning_rate=0.1, max_depth=9, reg_lambda=1.0,
                       max_leaves=31, feature_share=0.5, row_share=1.0,
                       min_child_hessian=0.001, min_child_rows=20, base_margin="log_odds",
-                      set_splits=True, goss=(0.2, 0.1), patience=None, seed=0),
+                      set_splits=True, min_data_per_group=20, one_against_rest=4, goss=(0.2, 0.1),
+                      patience=None, seed=0),
 )

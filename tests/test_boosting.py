@@ -5,9 +5,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from canopy.operators import boosting
+from canopy.operators import boosting, histograms, metrics
 from canopy.operators.boosting import BoostParams, EarlyStop, goss_weights, train
-from canopy.operators.histograms import node_histograms, partial_tree
+from canopy.operators.histograms import Draw, node_histograms, pack, partial_tree
 from canopy.operators.trees import TreeEnsemble, walk
 
 
@@ -42,28 +42,92 @@ def _random_hist(rng, nodes, slots, bins):
     return cells
 
 
-def test_histograms_equal_sums_over_rows(spark):
+def _packed(spark, bins, y, margin, parts):
+    rows = [(f"k{i // 2}", [int(v) for v in b], float(t), float(m)) for i, (b, t, m) in enumerate(zip(bins, y, margin))]
+    return pack(spark.createDataFrame(rows, "key string, bins array<int>, y double, margin double"), parts)
+
+
+def test_histograms_equal_sums_over_rows(spark, monkeypatch):
     rng = np.random.default_rng(8)
     bins, y, margin = rng.integers(0, 6, (300, 3)), rng.integers(0, 2, 300), rng.normal(size=300)
-    weight = rng.choice([1.0, 8.0], 300)
-    rows = spark.createDataFrame(
-        [([int(v) for v in b], float(t), float(m), float(w)) for b, t, m, w in zip(bins, y, margin, weight)],
-        "bins array<int>, y double, margin double, w double")
     # the root splits slot 0 by a set, its right child slot 1 by a threshold
     tree = partial_tree([0, -1, 1, -1, -1], [0, 0, 2, 0, 0], [1, 0, 3, 0, 0], [2, 0, 4, 0, 0],
                         [[1, 4], None, None, None, None], 2)
-    node = np.where(np.isin(bins[:, 0], [1, 4]), 1, np.where(bins[:, 1] <= 2, 3, 4))
-    p = 1 / (1 + np.exp(-margin))
-    expected = {}
-    for i in np.flatnonzero(node != 3):
-        for s in (0, 2):
-            cell = expected.setdefault((node[i], s, bins[i, s]), [0, 0, 0])
-            cell[0] += round(weight[i] * (p[i] - y[i]) * boosting.SCALE)
-            cell[1] += round(weight[i] * p[i] * (1 - p[i]) * boosting.SCALE)
-            cell[2] += 1
+    starts, draw = np.array([0, 6, 13, 20]), Draw(5, 0.5, 8.0)
     for parts in (1, 7):
-        got = node_histograms(rows.repartition(parts), tree, [1, 4], [0, 2], 6).collect()
-        assert {(r.node, r.slot, r.bin): [r.G, r.H, r.C] for r in got} == expected
+        blocks = _packed(spark, bins, y, margin, parts)
+        expected = {}
+        for block in blocks.collect():
+            weight, p = histograms.weights(block, draw), 1 / (1 + np.exp(-block.margin))
+            node = np.where(np.isin(block.bins[:, 0], [1, 4]), 1, np.where(block.bins[:, 1] <= 2, 3, 4))
+            for i in np.flatnonzero((node != 3) & (weight > 0)):
+                for s in (0, 2):
+                    cell = expected.setdefault([1, 4].index(node[i]) * 20 + starts[s] + block.bins[i, s], [0, 0, 0])
+                    cell[0] += round(8.0 * (p[i] - block.y[i]) * boosting.SCALE)
+                    cell[1] += round(8.0 * p[i] * (1 - p[i]) * boosting.SCALE)
+                    cell[2] += 1
+        for direct in (0, 10**6):  # summed by a shuffle, and by the driver
+            monkeypatch.setattr(histograms, "DIRECT_CELLS", direct)
+            got = node_histograms(blocks, tree, [1, 4], [0, 2], starts, draw)
+            assert {int(c[0]): c[1:].tolist() for c in got.T} == expected and len(set(got[0])) == got.shape[1]
+
+
+def test_row_weights_follow_gradients(spark):
+    """The top share weighs 1 in full, whatever the partitioning; the rest is drawn by key."""
+    rng = np.random.default_rng(3)
+    bins, y = rng.integers(0, 3, (2000, 1)), rng.integers(0, 2, 2000)
+    for margin in (rng.normal(size=2000), np.zeros(2000)):
+        seen = []
+        for parts in (1, 5):
+            blocks = _packed(spark, bins, y, margin, parts)
+            draw = histograms.top_gradients(blocks, 400, Draw(9, 0.125, 8.0))
+            rows = []
+            for b in blocks.collect():
+                rows += zip(np.abs(histograms.gradients(b)[0]), histograms.weights(b, draw), b.key)
+            rows.sort(key=lambda r: r[0])
+            seen.append(rows)
+            top = [w for _, w, _ in rows if w not in (0.0, 8.0)]
+            assert 399 <= len(top) <= 401
+            if margin.any():
+                assert all(w not in (0.0, 8.0) for _, w, _ in rows[1601:])
+            drawn = sum(w == 8.0 for _, w, _ in rows)
+            assert abs(drawn - 200) < 60
+        assert sorted(seen[0]) == sorted(seen[1])
+
+
+def test_trees_use_their_drawn_slots_and_rows(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(600, 10)).round(2)
+    y = (x.sum(1) + rng.normal(size=600) > 0).astype(int)
+
+    def fit(**settings):
+        return train(_frame(spark, x.tolist(), y.tolist(), 3), key="mbl_no", label="label", array_col="x",
+                     features=list("abcdefghij"), categorical={}, params=BoostParams(rounds=6, max_depth=3, **settings))
+
+    model = fit(feature_share=0.7, row_share=0.5)
+    assert all(len(a) == 7 for a in model.allowed_slots) and len(set(map(tuple, model.allowed_slots))) > 1
+    for nodes, allowed in zip(model.trees, model.allowed_slots):
+        assert {n.slot for n in nodes if not n.is_leaf} <= set(allowed)
+        assert 230 < nodes[0].rows < 370
+    assert len({nodes[0].rows for nodes in model.trees}) > 1
+    sampled, whole = fit(goss=(0.2, 0.1), goss_warmup=2), fit()
+    assert [t[0].rows for t in sampled.trees[:2]] == [600, 600]
+    assert all(150 < t[0].rows < 210 for t in sampled.trees[2:])
+    assert all(abs(t[0].cover - w[0].cover) < 0.35 * w[0].cover for t, w in zip(sampled.trees, whole.trees))
+    margin = walk(sampled.flat_arrays(), x)
+    assert ((margin > 0) == y).mean() > 0.75
+
+
+def test_watch_metrics_equal_their_definitions(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    y, margin = rng.integers(0, 2, 400), rng.normal(size=400).round(1)
+    blocks = _packed(spark, np.zeros((400, 1)), y, margin, 3)
+    better = np.sign(margin[y == 1][:, None] - margin[y == 0]) / 2 + 0.5
+    assert metrics.block_auc(blocks, 400) == pytest.approx(better.mean())
+    monkeypatch.setattr(metrics, "DIRECT_ROWS", 1)
+    assert metrics.block_auc(blocks, 400) == pytest.approx(better.mean())
+    p = 1 / (1 + np.exp(-margin))
+    assert metrics.block_log_loss(blocks, 400) == pytest.approx(-np.log(np.where(y == 1, p, 1 - p)).mean())
 
 
 def test_a_level_in_several_passes_gives_the_same_trees(spark, monkeypatch):
@@ -242,33 +306,15 @@ def test_scoring_walk_matches_training_margins(spark):
     assert all(abs(scored[f"k{i:04d}"] - probs[i]) < 1e-12 for i in range(200))
 
 
-def test_goss_single_partition_path_matches_ranked_path(spark):
-    rows = [(f"k{i:03d}", round(math.sin(i) * 0.5, 3)) for i in range(120)]
-    df = spark.createDataFrame(rows, "mbl_no string, grad double")
-    spread = goss_weights(df.repartition(4), grad="grad", key="mbl_no", top_share=0.2,
-                          other_share=0.1, salt="s")
-    single = goss_weights(df.coalesce(1), grad="grad", key="mbl_no", top_share=0.2,
-                          other_share=0.1, salt="s", single_partition_rows=120)
-    a = sorted((r.mbl_no, r.w) for r in spread.collect())
-    b = sorted((r.mbl_no, r.w) for r in single.collect())
-    assert a == b
-
-
 def test_sibling_subtraction_gives_the_same_tree(spark):
     rng = np.random.default_rng(12)
-    x = rng.normal(size=(400, 4)).round(2)
-    y = ((x[:, 0] * x[:, 1] > 0) ^ (rng.random(400) < 0.1)).astype(int)
-    df = _frame(spark, x.tolist(), y.tolist(), 1).withColumn("w", F.lit(1.0))
-    from canopy.operators.binning import binned, slot_edges
-    edges = slot_edges(df, "x", 4, {})
-    b = binned(df, "x", 4, edges, {}, keep=["mbl_no", "label"]).select(
-        "mbl_no", F.col("label").cast("double").alias("y"), "bins", F.lit(0.0).alias("margin"),
-        F.lit(1.0).alias("w")).cache()
-    params = BoostParams(max_depth=5, min_child_hessian=1.0)
-    a, _ = boosting.grow_tree(b, params, allowed=[0, 1, 2, 3], set_slots=[], edges=edges,
-                              n_slots=4, subtract=True)
-    c, _ = boosting.grow_tree(b, params, allowed=[0, 1, 2, 3], set_slots=[], edges=edges,
-                              n_slots=4, subtract=False)
+    bins = rng.integers(0, 60, (400, 4))
+    y = ((bins[:, 0] > 30) == (bins[:, 1] > 30)) ^ (rng.random(400) < 0.1)
+    blocks, starts = _packed(spark, bins, y, np.zeros(400), 2), np.arange(5) * 60
+    grow = lambda subtract: boosting.grow_tree(
+        blocks, BoostParams(max_depth=5), allowed=[0, 1, 2, 3], set_slots=[], starts=starts,
+        edges={s: list(range(60)) for s in range(4)}, subtract=subtract)[0]
+    a, c = grow(True), grow(False)
     assert [n.__dict__ for n in a] == [n.__dict__ for n in c]
     assert len(a) > 7
 
@@ -296,75 +342,68 @@ def test_early_stopping_history_and_kept_trees(spark):
 
 
 @pytest.mark.parametrize("set_splits", [False, True])
-def test_sql_leaf_lookup_equals_numpy_walk(spark, set_splits):
-    from canopy.operators.binning import binned, slot_edges
+def test_margins_over_bins_equal_those_over_values(spark, set_splits):
     rng = np.random.default_rng(30 + set_splits)
-    cat = rng.integers(0, 5, size=300).astype(float)
-    num = rng.normal(size=300).round(2)
-    y = ((cat % 2 == 0) ^ (num > 0.3)).astype(int)
-    x = np.stack([cat, num], axis=1)
-    df = _frame(spark, x.tolist(), y.tolist())
-    categorical = {0: 5}
-    edges = slot_edges(df, "x", 2, categorical)
-    b = binned(df, "x", 2, edges, categorical, keep=["mbl_no", "label", "x"]).select(
-        "mbl_no", "x", F.col("label").cast("double").alias("y"), "bins",
-        F.lit(0.0).alias("margin"), F.lit(1.0).alias("w")).cache()
-    params = BoostParams(max_depth=4, set_splits=set_splits, min_child_rows=5,
-                         min_child_hessian=0.01, min_data_per_group=10)
-    nodes, leaf_sql = boosting.grow_tree(b, params, allowed=[0, 1],
-                                         set_slots=[0] if set_splits else [],
-                                         edges=edges, n_slots=2)
-    got = {r.mbl_no: r.v for r in b.select("mbl_no", F.expr(leaf_sql).alias("v")).collect()}
+    x = np.stack([rng.integers(0, 5, 300), rng.integers(0, 40, 300)], 1)
+    y = (x[:, 0] % 2 == 0) ^ (x[:, 1] > 25)
+    edges = {1: [v / 4 for v in range(39)]}
+    nodes, over_bins = boosting.grow_tree(
+        _packed(spark, x, y, np.zeros(300), 1),
+        BoostParams(max_depth=4, set_splits=set_splits, min_child_rows=5, min_child_hessian=0.01, min_data_per_group=10),
+        allowed=[0, 1], set_slots=[0] if set_splits else [], edges=edges, starts=np.array([0, 6, 46]))
     model = TreeEnsemble(features=["cat", "num"], base_margin=0.0, trees=[nodes])
-    expected = walk(model.flat_arrays(), x)
-    assert all(abs(got[f"k{i:04d}"] - expected[i]) < 1e-12 for i in range(300))
+    values = np.stack([x[:, 0], x[:, 1] / 4], 1)
+    assert np.allclose(walk(over_bins, x), walk(model.flat_arrays(), values))
     assert any(n.left_categories for n in nodes) == set_splits
 
 
 def _brute_search(cells, set_slots, lam, min_h, min_c, params):
-    out = {}
-    groups = {}
+    """Best gain and left bins per (node, slot), trying every allowed side."""
+    out, groups = {}, {}
     for n, s, b, g, h, c in cells:
-        groups.setdefault((n, s), []).append((b, g / boosting.SCALE, h / boosting.SCALE, c))
-    for (n, s), cs in groups.items():
-        is_set = s in set_slots
-        if is_set:
-            cs.sort(key=lambda v: (v[3] < params.min_data_per_group,
-                                   v[1] / (v[2] + params.cat_smooth), v[0]))
+        groups.setdefault((n, s), []).append(([b], g / boosting.SCALE, h / boosting.SCALE, c))
+    for (n, s), units in groups.items():
+        lam_e = lam
+        units.sort()
+        if s in set_slots:
+            few = [u for u in units if u[3] < params.min_data_per_group]
+            units = [u for u in units if u not in few]
+            if few:
+                units.append((sorted(b for u in few for b in u[0]), *(sum(u[i] for u in few) for i in (1, 2, 3))))
+            units.sort(key=lambda u: (u[1] / (u[2] + params.cat_smooth), u[0]))
+        if s in set_slots and len(units) <= params.one_against_rest:
+            sides = [[u] for u in units]
         else:
-            cs.sort()
-        lam_e = lam + params.cat_l2 if is_set else lam
-        G = sum(v[1] for v in cs)
-        H = sum(v[2] for v in cs)
-        C = sum(v[3] for v in cs)
-        best = (0.0, -1)
-        gl = hl = cl = 0.0
-        for i, (b, g, h, c) in enumerate(cs):
-            gl, hl, cl = gl + g, hl + h, cl + c
-            if is_set and (c < params.min_data_per_group or i >= params.max_cat_threshold):
-                continue
+            sides = [units[:i + 1] for i in range(len(units))]
+            lam_e += params.cat_l2 * (s in set_slots)
+        total = [sum(u[i] for u in units) for i in (1, 2, 3)]
+        best = (0.0, None)
+        for side in sides:
+            gl, hl, cl = (sum(u[i] for u in side) for i in (1, 2, 3))
+            G, H, C = total
             gain = gl * gl / (hl + lam_e) + (G - gl) ** 2 / (H - hl + lam_e) - G * G / (H + lam_e)
             if hl >= min_h and H - hl >= min_h and cl >= min_c and C - cl >= min_c and gain > best[0] + 1e-9:
-                best = (gain, b)
+                best = (gain, sorted(b for u in side for b in u[0]))
         out[(n, s)] = best
     return out
 
 
 def test_driver_split_search_matches_brute_force():
     rng = random.Random(17)
-    for trial in range(40):
+    for trial in range(60):
         cells = _random_hist(rng, [0, 1, 2], range(4), rng.randint(2, 20))
-        set_slots = [1] if trial % 2 else []
+        set_slots = [1, 2] if trial % 3 else []
         params = BoostParams(min_child_hessian=0.3, min_child_rows=2, reg_lambda=rng.choice([0.5, 1.0]),
-                             min_data_per_group=rng.choice([1, 10]), max_cat_threshold=rng.choice([3, 32]))
+                             min_data_per_group=rng.choice([1, 10, 20]), one_against_rest=rng.choice([0, 4]))
         arr = np.array(cells, dtype=np.int64)
         got = boosting.search_histogram(arr[:, 0], arr[:, 1], arr[:, 2], arr[:, 3], arr[:, 4],
                                         arr[:, 5], set_slots=set_slots, params=params)
         exp = _brute_search(cells, set_slots, params.reg_lambda, 0.3, 2, params)
         for r in got:
-            gain, b = exp[(r["node"], r["slot"])]
-            assert r["bin"] == b
+            gain, left = exp[(r["node"], r["slot"])]
             assert r["gain"] == pytest.approx(gain, rel=1e-9, abs=1e-9)
+            if left is not None:
+                assert sorted(r["left_bins"]) == left if r["slot"] in set_slots else r["bin"] == left[-1]
 
 
 def test_training_without_class_rows_gives_a_constant_model(spark):

@@ -4,7 +4,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from canopy.operators.histograms import node_histograms, partial_tree
 from canopy.plans import job_a, job_b
 
 
@@ -31,16 +30,6 @@ def test_filters_on_passed_through_columns_reach_the_scan(spark, data_root):
     assert "ReadSchema: struct<mbl_no:string,label:string>" in plan
 
 
-def test_single_partition_level_needs_no_exchange(spark):
-    df = spark.range(50).select(F.col("id").cast("string").alias("mbl_no"),
-                                (F.col("id") % 2).cast("double").alias("y"),
-                                F.array(F.lit(1), F.lit(2)).alias("bins"),
-                                F.lit(0.0).alias("margin"), F.lit(1.0).alias("w")).coalesce(1).cache()
-    tree = partial_tree([-1], [0], [0], [0], [None], 0)
-    assert "Exchange" not in _plan(node_histograms(df, tree, [0], [0, 1], 3))
-    assert "Exchange hashpartitioning(" in _plan(node_histograms(df.repartition(3), tree, [0], [0, 1], 3))
-
-
 def test_keyed_sampling_is_a_plain_filter(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     plan = _plan(job_a.rebalance_train(spark, folder))
