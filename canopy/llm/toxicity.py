@@ -24,6 +24,8 @@ from canopy.session import ship_package
 #: Lower-case ASCII letters and all non-ASCII characters stay, the rest becomes blanks.
 _LETTERS = bytes(c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 _OTHERS = bytes(c for c in range(128) if not 97 <= c <= 122)
+#: Words whose n-grams are expanded at once.
+_WORD_BLOCK = 20_000
 #: Words whose scores a worker keeps between texts; only speed depends on it.
 _KEPT_WORDS = 400_000
 
@@ -56,6 +58,17 @@ def word_ngrams(words: list[bytes], buckets: int, sizes=(3, 4, 5, 6)):
     return owners[order], codes[order]
 
 
+def packed_ngrams(words: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """All words' n-grams one after the other, in 4 bytes each, and their number by word."""
+    counts, codes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+    for start in range(0, len(words), _WORD_BLOCK):
+        block = words[start:start + _WORD_BLOCK]
+        owner, found = word_ngrams(block, buckets)
+        counts.append(np.bincount(owner, minlength=len(block)))
+        codes.append(found.astype(np.uint32))
+    return np.concatenate(codes), np.concatenate(counts)
+
+
 @dataclass
 class ToxicityModel:
     """Per n-gram the softmax's logit for "toxic" minus that for "clean", and the bias."""
@@ -90,12 +103,12 @@ def fit(texts: list[str | None], toxic: list[int], *, buckets: int = 1 << 18, di
     per_text = [distinct_words(t) for t in texts]
     vocabulary = sorted(set().union(*per_text)) if per_text else []
     place = {w: i for i, w in enumerate(vocabulary)}
-    members = [np.array([place[w] for w in ws], np.int64) for ws in per_text]
+    members = [np.fromiter(map(place.__getitem__, ws), np.int32, len(ws)) for ws in per_text]
     y = np.array(toxic, float)
     share = np.clip(y.mean() if len(y) else 0.5, 1e-3, 1 - 1e-3)
     importance = np.where(y > 0, 0.5 / share, 0.5 / (1 - share))
-    owner, codes = word_ngrams(vocabulary, buckets) if vocabulary else (np.zeros(0, int),) * 2
-    count = np.bincount(owner, minlength=len(vocabulary))
+    codes, count = packed_ngrams(vocabulary, buckets)
+    del per_text, vocabulary, place
     first = np.concatenate([[0], np.cumsum(count)])
     vectors = rng.normal(0, 0.1, (buckets, dim)).astype(np.float32)
     output, bias = rng.normal(0, 1, dim).astype(np.float32), 0.0
