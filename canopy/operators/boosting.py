@@ -72,7 +72,8 @@ class BoostParams:
     goss: tuple[float, float] | None = None    # (top share a, other share b)
     goss_warmup: int | None = None         # rounds before GOSS starts; None: int(1/rate)
     patience: int | None = None            # early stopping on the watch rows
-    watch_metric: str = "auc"              # "auc" (highest is best) or "log_loss" (lowest)
+    watch_metric: str = "auc"              # or "log_loss"
+    maximise: bool | None = None           # whether a higher watch metric is better; None: as usual for it
     seed: int = 0
     max_edges: int = 255
     checkpoint_every: int = 10
@@ -566,7 +567,7 @@ def train(rows: DataFrame, *, key: str, label: str, array_col: str, features: Se
     allowed_log: list[list[int]] = []
     history: list[tuple[int, float]] = []
     by_auc = params.watch_metric == "auc"
-    stopper = EarlyStop(params.patience or 0, maximise=by_auc)
+    stopper = EarlyStop(params.patience or 0, by_auc if params.maximise is None else params.maximise)
     # AUC is undefined with one class on the watch side, log loss without rows: all
     # rounds are kept then
     watching = bool(watch and params.patience) and (

@@ -8,10 +8,15 @@ exact. Only summaries leave the parts, so a value that most rows share costs no
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from canopy.session import ship_package
 
 #: Values that all summaries of one pass hold together.
 SUMMARY_VALUES = 500_000
@@ -77,3 +82,18 @@ def order_statistics(look: Callable[[Sequence[Window], int], Sequence[Sequence[t
         for place, i in enumerate(open_):
             windows[i], found[i] = narrowed([s[place] for s in summaries], ranks[i], windows[i])
     return found
+
+
+def column_statistics(df: DataFrame, column: str, ranks: Sequence[int]) -> list[float]:
+    """The values of the given ranks among a column's doubles. ``df`` is read once a pass."""
+    ship_package(df.sparkSession)
+    rows = df.select(column)
+
+    def look(windows: Sequence[Window], size: int) -> list:
+        def part(batches):
+            values = [np.zeros(0), *(b.column(0).to_numpy(zero_copy_only=False) for b in batches)]
+            found = [summary(np.concatenate(values), w, size) for w in windows]
+            yield pa.RecordBatch.from_pydict({"found": pa.array([pickle.dumps(found)], pa.binary())})
+        return [pickle.loads(r.found) for r in rows.mapInArrow(part, "found binary").collect()]
+
+    return [float(value) for value, _, _ in order_statistics(look, ranks, rows.rdd.getNumPartitions())]

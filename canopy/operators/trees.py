@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from canopy.session import ship_package
@@ -180,6 +181,27 @@ class TreeEnsemble:
 
         return df.select(*keep, array_col).mapInArrow(run, schema)
 
+    def reasons(self, df: DataFrame, key: str, array_col: str = "x") -> DataFrame:
+        """Why each row scores as it does: one row per key and slot.
+
+        ``base_margin`` plus a key's contributions are the log-odds of its score.
+        """
+        spark = df.sparkSession
+        ship_package(spark)
+        expected = expectations(self)
+        shared = spark.sparkContext.broadcast((self.flat_arrays(), expected))
+        base = self.base_margin + math.fsum(expected[shared.value[0]["roots"]])
+
+        @F.arrow_udf("array<double>")
+        def contributions(x: pa.Array) -> pa.Array:
+            found = credits(*shared.value, dense_matrix(x))
+            return pa.ListArray.from_arrays(np.arange(0, found.size + 1, max(found.shape[1], 1), dtype=np.int32),
+                                            found.ravel())
+
+        names = F.array(*map(F.lit, self.features))
+        return df.select(key, F.posexplode(contributions(array_col)).alias("slot", "contribution")).select(
+            key, "slot", F.get(names, F.col("slot")).alias("feature"), "contribution", F.lit(base).alias("base_margin"))
+
 
 def dense_matrix(arr: pa.Array) -> np.ndarray:
     """An Arrow list<double> column of equal-length rows as an (n, k) matrix."""
@@ -191,37 +213,69 @@ def dense_matrix(arr: pa.Array) -> np.ndarray:
     return flat.reshape(n, k)
 
 
+def step(m: dict[str, np.ndarray], idx: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The next node of every row that is at node ``idx``; leaves keep their rows."""
+    rows = np.arange(len(x))
+    s = m["slot"][idx]
+    live = s >= 0
+    v = x[rows, np.where(live, s, 0)]
+    go_left = v <= m["thr"][idx]
+    sets = m["is_set"][idx]
+    if sets.any():
+        cats = m["cats"]
+        ci = v.astype(np.int64)
+        inside = (ci >= 0) & (ci < cats.shape[1])
+        member = np.zeros(len(x), dtype=bool)
+        member[inside] = cats[idx[inside], ci[inside]]
+        go_left = np.where(sets, member, go_left)
+    return np.where(live, np.where(go_left, m["left"][idx], m["right"][idx]), idx)
+
+
 def walk(m: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
     """Margins of the rows of ``x`` under every tree of a flattened model."""
-    n = x.shape[0]
-    rows = np.arange(n)
-    margin = np.full(n, m["base"][0], dtype=np.float64)
-    depth = int(m["depth"][0])
-    slot, thr, left, right = m["slot"], m["thr"], m["left"], m["right"]
-    is_set, cats, value = m["is_set"], m["cats"], m["value"]
-    ncat = cats.shape[1]
+    margin = np.full(len(x), m["base"][0], dtype=np.float64)
     for root in m["roots"]:
-        idx = np.full(n, root, dtype=np.int64)
-        for _ in range(depth):
-            s = slot[idx]
-            live = s >= 0
-            if not live.any():
+        idx = np.full(len(x), root, dtype=np.int64)
+        for _ in range(int(m["depth"][0])):
+            if (m["slot"][idx] < 0).all():
                 break
-            v = x[rows, np.where(live, s, 0)]
-            go_left = v <= thr[idx]
-            sets = is_set[idx]
-            if sets.any():
-                ci = v.astype(np.int64)
-                inside = (ci >= 0) & (ci < ncat)
-                member = np.zeros(n, dtype=bool)
-                member[inside] = cats[idx[inside], ci[inside]]
-                go_left = np.where(sets, member, go_left)
-            nxt = np.where(go_left, left[idx], right[idx])
-            idx = np.where(live, nxt, idx)
-        margin += value[idx]
+            idx = step(m, idx, x)
+        margin += m["value"][idx]
     return margin
 
 
+def expectations(model: TreeEnsemble) -> np.ndarray:
+    """Every node's expected leaf value: children weighted by their cover, in ``flat_arrays`` order."""
+    out: list[float] = []
+    for nodes in model.trees:
+        found = [n.value for n in nodes]
+        for n in sorted((n for n in nodes if not n.is_leaf), key=lambda n: -n.depth):
+            pair = (nodes[n.left], nodes[n.right])
+            cover = sum(c.cover for c in pair)
+            share = pair[0].cover / cover if cover else 0.5
+            found[n.node] = share * found[n.left] + (1 - share) * found[n.right]
+        out += found
+    return np.array(out)
+
+
+def credits(m: dict[str, np.ndarray], expected: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """How far every slot moved each row's margin away from the roots' expectations.
+
+    On a row's way through a tree, each split credits its slot with the change of expectation.
+    """
+    out = np.zeros(x.shape)
+    for root in m["roots"]:
+        idx = np.full(len(x), root, dtype=np.int64)
+        for _ in range(int(m["depth"][0])):
+            live = np.flatnonzero(m["slot"][idx] >= 0)
+            if not len(live):
+                break
+            after = step(m, idx, x)
+            out[live, m["slot"][idx[live]]] += expected[after[live]] - expected[idx[live]]
+            idx = after
+    return out
+
+
 def sigmoid(z: float) -> float:
     return 1.0 / (1.0 + math.exp(-z))
 

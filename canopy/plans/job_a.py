@@ -304,3 +304,9 @@ def score_export_pool(spark: SparkSession, folder: str) -> DataFrame:
     write_new_parquet(scores.select("mbl_no", "probability"), out)
     return spark.read.parquet(out)
 
+
+def score_reasons_pool(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every feature moved each pool subscriber's score, under the saved model."""
+    enc, ens, _ = model_store.load_classifier(spark, saved_model_path(spark, folder))
+    rows = jobs.pool_rows(spark, folder, JOB).dropDuplicates([JOB.key])
+    return ens.reasons(encoding.encoded_arrays(enc, rows, keep=[JOB.key]), JOB.key)

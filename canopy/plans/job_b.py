@@ -7,6 +7,7 @@ tables as ``<name>.parquet``, and returns a DataFrame.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from canopy.functions.columns import label_from_flag
 from canopy.operators import encoding, metrics, prepare, sampling
 from canopy.operators.boosting import goss_weights
+from canopy.operators.splits import best_division
 from canopy.plans import jobs, reports
 from canopy.plans.presets import JOB_B
 from canopy.session import fresh_path
@@ -134,3 +136,31 @@ def leafwise_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_job(spark, folder, fresh_path(spark, "job-b"))
 
 
+def early_stopping(spark: SparkSession, folder: str) -> DataFrame:
+    """Log loss of held-out rows after each round, when training stops once it no longer falls.
+
+    A fifth of the training rows is watched. Without any, all rounds run and the last is best.
+    """
+    job = replace(JOB, fit_share=0.8, boost=replace(JOB.boost, patience=20, watch_metric="log_loss"))
+    model = jobs.trained(spark, folder, job)
+    history = model.history or [(r + 1, None) for r in range(len(model.trees))]
+    return spark.createDataFrame([(r, v, r == model.best_round) for r, v in history],
+                                 "round int, watch_log_loss double, is_best boolean")
+
+
+def category_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each categorical slot's values in the two groups that best separate the classes."""
+    encoders, names = jobs.encoders(spark, folder, JOB), jobs.features(spark, folder, JOB)
+    rows = encoding.assembled_arrays(encoders, jobs.rebalanced(spark, folder, JOB), keep=[JOB.label])
+    slots = F.array(*map(F.lit, sorted(encoding.category_maps(encoders))))
+    counts = (rows.select(JOB.label, "x", F.explode(slots).alias("slot"))
+              .groupBy("slot", F.get("x", F.col("slot")).alias("value"))
+              .agg(F.count("*").alias("n"), F.sum(JOB.label).alias("pos")).collect())
+    found = {(r.slot, r.value): (r.n, r.pos) for r in counts}  # at most the recoding cap for each slot
+    out = []
+    for slot, mapping in sorted(encoding.category_maps(encoders).items()):
+        values = {v: found[slot, v] for v in mapping if (slot, v) in found}
+        gain, left = best_division(values)
+        out += [(slot, names[slot], v, *values.get(v, (0, 0)), gain, v in left) for v in sorted(mapping)]
+    return spark.createDataFrame(out, "slot int, feature string, value double, n_rows long, n_inactive long, "
+                                      "gain double, goes_left boolean")

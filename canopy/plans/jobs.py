@@ -26,34 +26,35 @@ _memo: dict = {}
 _lock = threading.Lock()
 
 
-def _memo_key(spark: SparkSession, folder: str, job: JobSpec, what: str):
-    return (spark.sparkContext.applicationId, folder, repr(job), _versions(spark, folder, job), what)
+def _memo_key(spark: SparkSession, folder: str, job: JobSpec) -> tuple:
+    """What a fit depends on: equal for a folder and for a catalog over the same files."""
+    return spark.sparkContext.applicationId, repr(job), _versions(spark, folder, job)
 
 
 def _versions(spark: SparkSession, folder: str, job: JobSpec) -> tuple:
-    """Names, sizes and times of the files behind the job's tables."""
+    """Names, sizes and times of the files behind the job's tables, without reading them."""
     found = []
     for name in (job.table, "brand_allow", "drop_list"):
         table = tables.read_table(spark, folder, name)
-        if not table.inputFiles():  # a view over rows that no file holds
+        files = table.inputFiles()
+        if not files:  # a view over rows that no file holds
             found.append(table.semanticHash())
             continue
-        meta = table.select("_metadata.file_path", "_metadata.file_size",
-                            "_metadata.file_modification_time").distinct()
+        meta = spark.read.format("binaryFile").load(files).select("path", "length", "modificationTime")
         found.append(meta.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
     return tuple(found)
 
 
 def forget(spark: SparkSession, folder: str, job: JobSpec) -> None:
     """Drop what was fitted for a job on a folder, so that the next use fits anew."""
-    app = spark.sparkContext.applicationId
+    fit = _memo_key(spark, folder, job)
     with _lock:
-        for key in [k for k in _memo if k[:3] == (app, folder, repr(job))]:
+        for key in [k for k in _memo if k[0] == fit]:
             del _memo[key]
 
 
 def memoised(spark: SparkSession, folder: str, job: JobSpec, what: str, build):
-    key = _memo_key(spark, folder, job, what)
+    key = (_memo_key(spark, folder, job), what)
     with _lock:
         if key in _memo:
             return _memo[key]
@@ -166,6 +167,11 @@ def classifier(spark: SparkSession, folder: str, job: JobSpec) -> Classifier:
     return Classifier(encoders(spark, folder, job), trained(spark, folder, job))
 
 
+def unlabelled_scores(clf: Classifier, rows: DataFrame, job: JobSpec, name: str) -> DataFrame:
+    """One row per subscriber of prepared rows, whose copies are equal: key and probability."""
+    return clf.score(rows.dropDuplicates([job.key]), keep=[job.key], probability=name).drop("prediction")
+
+
 def scored_test_rows(spark: SparkSession, folder: str, job: JobSpec) -> DataFrame:
     """Test rows with class-1 probability and prediction (label kept as is)."""
     clf = classifier(spark, folder, job)
