@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+import threading
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +47,7 @@ def partitions_for(rows: int, row_bytes: int, target_bytes: int = 64 << 20) -> i
 
 
 _shipped: set[str] = set()
+_shipping = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -53,12 +56,13 @@ def ship_package(spark: SparkSession) -> None:
     The package is zipped on the driver and handed to ``addPyFile``, which
     distributes it to every executor, as any Python dependency of a UDF is.
     """
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _shipped:
-        return
-    import zipfile
+    with _shipping:
+        if spark.sparkContext.applicationId not in _shipped:
+            _ship(spark)
+            _shipped.add(spark.sparkContext.applicationId)
+
 
+def _ship(spark: SparkSession) -> None:
     root = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(root)
     folder = tempfile.mkdtemp(prefix="canopy-py-")
@@ -69,5 +73,4 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, parent))
-    sc.addPyFile(target)
-    _shipped.add(app)
+    spark.sparkContext.addPyFile(target)
