@@ -1,9 +1,11 @@
 """Replaces personal data in texts with keyed surrogates of the same kind and look.
 
-Finds e-mail addresses, phone, card and account numbers, IPv4 addresses, long hexadecimal
-secrets, names after a form of address, and their bare mentions in the same text. An entity's surrogate comes from a keyed hash, so
-the same entity gets the same surrogate in every document and spelling, and nobody without
-the key can find it again. Letters become letters of the same script and case, digits become
+Finds e-mail addresses, phone, card, bank account (IBAN) and social security numbers, IP
+addresses, access keys, passwords that are assigned, long hexadecimal secrets, and names after a
+form of address with their bare mentions in the same text. Dates, quantities, plain long numbers
+and ISBNs are none. An entity's surrogate comes from a keyed hash, so the same entity gets the
+same surrogate in every document and spelling, and nobody without the key can find it again.
+Letters become letters of the same script and case, digits become
 digits, separators stay, card numbers keep a valid check digit if they had one, and names
 keep the gender that the form of address tells.
 
@@ -18,7 +20,9 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import ipaddress
 import re
+import secrets
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -41,15 +45,33 @@ _DATE = r"(?:[0-3]?\d\.[01]?\d\.(?:19|20)\d\d|(?:19|20)\d\d\.[01]?\d\.[0-3]?\d)(
 _DOTTED = (rf"{_PREFIX}(?=(?:\.?\d){{7}})\d{{1,4}}(?:\.\d{{2,8}}){{1,5}}"
            rf"|(?!{_DATE})(?=(?:\.?\d){{7}})\d{{2,4}}(?:\.\d{{2,4}}){{2,5}}"
            r"|\d{3}(?:[ -]\d{3}\.|\.\d{3}[ -])\d{4}|0\d{1,4}\.\d{5,8}")
+#: Phone numbers without a prefix, by their grouping or first digits, and social security numbers.
+_LOCAL = (r"\d{3}(?P<gap>[ -])\d{3}(?P=gap)\d{4}|(?<!\d )0[1-9]\d{0,3}[ /-]\d{3,8}(?:[ -]\d{2,5})*|0\d{8,10}|1[3-9]\d{9}|\d{3}-\d{4}"
+          r"|\d{3}-\d{2}-\d{4}")
+_CARD = r"\d{4}(?P<by>[ -]?)\d{4}(?P=by)\d{4}(?P=by)\d{4}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}"
+_KEY = (r"(?:[sprk]k[-_](?:[a-z]+[-_])*|gh[a-z]_|xox[a-z]-|AKIA|ASIA|AIza)(?=[\w-]*\d)[\w-]{14,}")
+_HEX = re.compile(r"(?=[a-fA-F]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,})")
+#: Given names that are common words too: alone at the start of a sentence they stay.
+_WORDS_TOO = {"will", "mark", "may", "june", "april", "grace", "hope", "faith", "joy", "rose", "bill", "art",
+              "frank", "grant", "chance", "august", "miles", "rich", "sandy", "summer", "dawn", "iris", "pat"}
 _ENTITY = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]+@\w[\w-]*(?:\.[\w-]*\w)+)"
     r"|(?P<hex>(?<![0-9A-Za-z])(?=[a-fA-F]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z]))"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))"
-    rf"|(?P<number>(?<![\w.])(?:{_DOTTED}|{_PREFIX}?\d(?:[ -]?\d){{6,18}})(?!\w|\.\d))"
+    r"|(?i:password|passwd|pwd|secret|token|api[ _-]?key)[\"']?\s?[=:]\s?[\"']?"
+    r"(?P<secret>(?=[^\s\"',;]*\d)[^\s\"',;]{5,}[^\s\"',;.!?)])"
+    rf"|(?P<key>(?<![\w-]){_KEY})"
+    r"|(?P<iban>(?<!\w)[A-Z]{2}\d\d(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?!\w))"
+    r"|(?P<ip6>(?<![\w:.])(?=[0-9A-Fa-f:]*\d)(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:]))"
+    rf"|(?P<number>(?<![\w.-])(?:{_CARD}|{_DOTTED}|{_PREFIX}\d(?:[ -]?\d){{5,14}}|{_LOCAL})(?![\w-]|\.\d))"
     rf"|(?P<title>\b(?:{_TITLE}\.?[ ])+)(?!{_TITLE})(?P<name>{_NAME}(?:[ -]{_NAME})?)")
+_KINDS = ("email", "hex", "ip", "secret", "key", "iban", "ip6", "number", "name")
+#: What stands before the first word of a sentence.
+_OPENING = re.compile(r"(?:\A|[.!?:\n][\"')]?\s*|\n)\Z")
 _WORD = re.compile(r"[^\W\d_]+")
 #: What every entity above has; texts without it are not searched.
-MAY_HOLD = r"@|[0-9][0-9 ().-]{5,}[0-9]|[0-9A-Fa-f]{32}|\b(" + "|".join(_TITLES) + r")\b"
+MAY_HOLD = (r"@|[0-9][0-9 ()/.-]{5,}[0-9]|[0-9A-Fa-f]{32}|[=:] ?[\"']?[^ ]*[0-9]|AKIA|ASIA|AIza|[a-z]k?[_-][A-Za-z0-9_-]{14}"
+            r"|\b(" + "|".join(_TITLES) + r")\b")
 _SCRIPTS = {"latin": ("bdfgklmnprstvz", "aeiou", "abcdefghijklmnopqrstuvwxyz"),
             "cyrillic": ("бвгдзклмнпрст", "аеиоу", "абвгдежзиклмнопрстуфхцчшэюя"),
             "greek": ("βγδκλμνπρστ", "αεηιο", "αβγδεζηθικλμνξοπρστυφχψω")}
@@ -66,6 +88,11 @@ def luhn(digits: str) -> bool:
     return (sum(int(d) for d in digits[::-2]) + sum(d - 9 if d > 9 else d for d in double)) % 10 == 0
 
 
+def iban_rest(form: str) -> int:
+    """An account number's remainder by the rule for its check digits; valid ones leave 1."""
+    return int("".join(str(int(c, 36)) for c in form[4:] + form[:4])) % 97
+
+
 def find(text: str | None) -> list[tuple[int, int, str, str]]:
     """Entities as (start, end, kind, canonical form); spellings of one entity share the form.
 
@@ -75,12 +102,24 @@ def find(text: str | None) -> list[tuple[int, int, str, str]]:
     """
     found, names = [], []
     for m in _ENTITY.finditer(text or ""):
-        kind = m.lastgroup
-        if kind != "name":
+        kind = next(k for k in _KINDS if m[k] is not None)
+        if kind in ("secret", "key"):
+            value = m[kind]
+            found.append((*m.span(kind), "hex", value.lower()) if _HEX.fullmatch(value) else (*m.span(kind), "secret", value))
+        elif kind == "iban":
+            if iban_rest(form := m[0].replace(" ", "")) == 1:
+                found.append((*m.span(), kind, form))
+        elif kind == "ip6":
+            try:
+                found.append((*m.span(), kind, str(ipaddress.IPv6Address(m[0]))))
+            except ValueError:  # a time, or hexadecimal text with colons
+                pass
+        elif kind != "name":
             form = re.sub(r"\D", "", m[0]) if kind == "number" else m[0].lower()
             if country := re.match(r"\+\d+(?=\D)", m[0]):
                 kind, form = "phone", f"{country[0]} {form[len(country[0]) - 1:]}"
             found.append((*m.span(), kind, form))
+        if kind != "name":
             continue
         gender = next((g for t in _WORD.findall(m["title"]) if (g := _TITLES[t]) != "n"), "n")
         parts = list(re.finditer(_NAME, m["name"]))
@@ -100,7 +139,8 @@ def find(text: str | None) -> list[tuple[int, int, str, str]]:
     bare, at = [], 0
     for start, end in [e[:2] for e in found] + [(len(text), len(text))]:
         bare += [(*m.span(), known[m[0].lower()], m[0].lower()) for m in _WORD.finditer(text, at, start)
-                 if m[0].lower() in known and not m[0][0].islower()]
+                 if m[0].lower() in known and not m[0][0].islower()
+                 and not (m[0].lower() in _WORDS_TOO and _OPENING.search(text, max(m.start() - 4, 0), m.start()))]
         at = end
     return sorted(found + bare)
 
@@ -130,6 +170,16 @@ def surrogate(key: bytes, kind: str, form: str, attempt: int = 0) -> str:
         return "".join(pick("0123456789") if c.isdigit() else
                        pick(_SCRIPTS[script_of(c)][2]) if c.isalpha() else c for c in text)
 
+    if kind == "ip6":  # addresses land in the range reserved for documentation
+        return str(ipaddress.IPv6Address("2001:db8:" + ":".join(f"{pick(range(1 << 16)):x}" for _ in range(6))))
+    if kind == "secret":
+        kept = re.match(r"(?:[a-z]{2,4}[-_])+|AKIA|ASIA|AIza|", form).end()
+        letters = "abcdefghijklmnopqrstuvwxyz"
+        return form[:kept] + "".join(pick("0123456789") if c.isdigit() else pick(letters.upper()) if c.isupper() else
+                                     pick(letters) if c.isalpha() else c for c in form[kept:])
+    if kind == "iban":
+        body = "".join(pick("0123456789") if c.isdigit() else pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ") for c in form[4:])
+        return f"{form[:2]}{98 - iban_rest(form[:2] + '00' + body):02d}{body}"
     if kind == "email":
         # addresses land in the domain reserved for examples, below their own top-level domain's name
         labels = host.split(".")
@@ -137,7 +187,8 @@ def surrogate(key: bytes, kind: str, form: str, attempt: int = 0) -> str:
     if kind == "phone":
         country, _, rest = form.partition(" ")
         return f"{country} {like(rest)}"
-    new = like(form)
+    # first digits that tell trunk calls, mobiles and some cards stay
+    new = form[:2] + like(form[2:]) if kind == "number" and form[0] in "013" else like(form)
     if kind == "number" and 13 <= len(form) <= 19 and luhn(form):
         new = next(new[:-1] + d for d in "0123456789" if luhn(new[:-1] + d))
     return new
@@ -148,11 +199,21 @@ def render(kind: str, mention: str, new: str) -> str:
     if kind in ("number", "phone"):
         digits = filter(str.isdigit, new)
         return "".join(next(digits) if c.isdigit() else c for c in mention)
+    if kind == "iban":
+        places = iter(new)
+        return "".join(c if c == " " else next(places) for c in mention)
+    if kind in ("secret", "ip6"):
+        return new
     if mention.isupper():
         return new.upper()
     return new.capitalize() if mention[:1].isupper() and kind != "email" else new
 
 
+def session_key(spark) -> str:
+    """The key in ``spark.canopy.surrogateKey``; without one, a new secret key that nobody keeps."""
+    return spark.conf.get("spark.canopy.surrogateKey", None) or secrets.token_hex(16)
+
+
 def replace_entities(docs: DataFrame, key: str, *, text: str = "text",
                      count: str | None = None) -> DataFrame:
     """``docs`` with surrogates in ``text``; ``count`` names a column for the entities replaced."""

@@ -12,9 +12,6 @@ from canopy.llm import (decontaminate, metric_tree, ngram_join, packing, pii, ps
                         quality, token_files, toxicity, url_rules, vector_codes, warc)
 from canopy.session import fresh_path
 
-#: The key of surrogates in these jobs; a data set that leaves the house needs one of its own.
-SURROGATE_KEY = "documents"
-
 #: Parts of the web to take or leave: (host, path, verdict).
 URL_RULES = """VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
        ('com', '/fr/', 'allow'), ('com', '/de/', 'block')"""
@@ -82,7 +79,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with personal data replaced by surrogates, and how many were replaced."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return pii.replace_entities(docs, SURROGATE_KEY, count="n_replaced")
+    return pii.replace_entities(docs, pii.session_key(spark), count="n_replaced")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
