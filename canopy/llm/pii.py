@@ -23,10 +23,11 @@ import hmac
 import ipaddress
 import re
 import secrets
-from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy.session import fresh_path, ship_package
@@ -69,9 +70,6 @@ _KINDS = ("email", "hex", "ip", "secret", "key", "iban", "ip6", "number", "name"
 #: What stands before the first word of a sentence.
 _OPENING = re.compile(r"(?:\A|[.!?:\n][\"')]?\s*|\n)\Z")
 _WORD = re.compile(r"[^\W\d_]+")
-#: What every entity above has; texts without it are not searched.
-MAY_HOLD = (r"@|[0-9][0-9 ()/.-]{5,}[0-9]|[0-9A-Fa-f]{32}|[=:] ?[\"']?[^ ]*[0-9]|AKIA|ASIA|AIza|[a-z]k?[_-][A-Za-z0-9_-]{14}"
-            r"|\b(" + "|".join(_TITLES) + r")\b")
 _SCRIPTS = {"latin": ("bdfgklmnprstvz", "aeiou", "abcdefghijklmnopqrstuvwxyz"),
             "cyrillic": ("бвгдзклмнпрст", "аеиоу", "абвгдежзиклмнопрстуфхцчшэюя"),
             "greek": ("βγδκλμνπρστ", "αεηιο", "αβγδεζηθικλμνξοπρστυφχψω")}
@@ -209,6 +207,11 @@ def render(kind: str, mention: str, new: str) -> str:
     return new.capitalize() if mention[:1].isupper() and kind != "email" else new
 
 
+def _may_hold(text: Column) -> Column:
+    """What every entity has, by the cheapest test: a digit, an @ or a form of address."""
+    return reduce(or_, (F.contains(text, F.lit(title)) for title in _TITLES), text.rlike("[0-9@]"))
+
+
 def session_key(spark) -> str:
     """The key in ``spark.canopy.surrogateKey``; without one, a new secret key that nobody keeps."""
     return spark.conf.get("spark.canopy.surrogateKey", None) or secrets.token_hex(16)
@@ -246,7 +249,7 @@ def replace_entities(docs: DataFrame, key: str, *, text: str = "text",
 
     # what a text needs depends on the text alone: its hash stands for it, whatever its key is
     at = fresh_path(spark, "entities")
-    may_hold = F.coalesce(F.col(text).rlike(MAY_HOLD), F.lit(False))
+    may_hold = F.coalesce(_may_hold(F.col(text)), F.lit(False))
     (docs.where(may_hold).select(F.sha2(text, 256).alias("of"), entities(text).alias("e"))
      .select("of", F.explode("e").alias("e")).select("of", "e.*").distinct().write.parquet(at))
     mentions = spark.read.parquet(at)

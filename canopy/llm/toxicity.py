@@ -26,6 +26,8 @@ _LETTERS = bytes(c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 _OTHERS = bytes(c for c in range(128) if not 97 <= c <= 122)
 #: Words whose n-grams are expanded at once.
 _WORD_BLOCK = 20_000
+#: Texts whose words a worker holds at once.
+_TEXT_BLOCK = 500
 #: Words whose scores a worker keeps between texts; only speed depends on it.
 _KEPT_WORDS = 400_000
 
@@ -179,12 +181,14 @@ def toxicity_score(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
         scorer = shared.value
         if len(known) > _KEPT_WORDS:
             known.clear()
-        per_text = [distinct_words(t) for t in texts.to_pylist()]
-        new = [w for w in set().union(*per_text) if w not in known] if per_text else []
-        for start in range(0, len(new), 50_000):
-            block = new[start:start + 50_000]
-            known.update(zip(block, scorer.word_logits(block).tolist()))
-        return pa.array([scorer.score(np.fromiter(map(known.__getitem__, ws), float, len(ws)))
-                         for ws in per_text], pa.float64())
+        scores = []
+        for start in range(0, len(texts), _TEXT_BLOCK):
+            per_text = [distinct_words(t) for t in texts[start:start + _TEXT_BLOCK].to_pylist()]
+            new = [w for w in set().union(*per_text) if w not in known]
+            for at in range(0, len(new), _WORD_BLOCK):
+                block = new[at:at + _WORD_BLOCK]
+                known.update(zip(block, scorer.word_logits(block).tolist()))
+            scores += [scorer.score(np.fromiter(map(known.__getitem__, ws), float, len(ws))) for ws in per_text]
+        return pa.array(scores, pa.float64())
 
     return score(docs[text])
