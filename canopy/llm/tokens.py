@@ -12,8 +12,9 @@ import re
 from array import array
 from unicodedata import is_normalized
 
-#: Words whose ids a worker keeps (about 100 MB); then it starts anew. Only speed depends on it.
-_KEPT_WORDS = 500_000
+#: Words of a generation. A worker keeps the ids of two (about 150 MB): when the younger is full, it
+#: replaces the older, and words still in use move back. Only speed depends on it.
+_KEPT_WORDS = 400_000
 #: Runs of letters (and rare numerals, which need the full tokenizer) and runs of the rest.
 _PIECES = re.compile(r"[^\W\d_]+|[\W\d_]+")
 _loaded: dict[str, "_Words"] = {}
@@ -37,19 +38,35 @@ class _Words(dict):
         letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = letters.encode
 
+        self.older: dict[bytes, bytes] = {}
+
     def __missing__(self, word: bytes) -> bytes:
-        text, encode = word.decode(), self.full
-        if word.isalpha() and word.islower():  # of bytes: ASCII letters only
-            encode = self.letters
-        elif "'" not in text and "<|" not in text and text == text.lower() and is_normalized("NFC", text):
-            if text.isalpha():
-                encode = self.letters
-            elif len(pieces := _PIECES.findall(text)) > 1:
-                ids = self[word] = b"".join([self[p.encode()] for p in pieces])
-                return ids
-        ids = self[word] = array("I", encode(text, add_special_tokens=False).ids).tobytes()
+        ids = self[word] = self.older.get(word) or self._encoded(word)
         return ids
 
+    def _encoded(self, word: bytes) -> bytes:
+        if word.isalpha() and word.islower():  # of bytes: ASCII letters only
+            return self._ids(self.letters, word.decode())
+        if word[-1] in b".,;:!?":
+            last = word[:-1].decode()[-1:]
+            if last.isalpha() and last.islower():  # the mark is a piece of its own
+                return self[word[:-1]] + self[word[-1:]]
+        text = word.decode()
+        if "'" in text or "<|" in text or text != text.lower() or not is_normalized("NFC", text):
+            return self._ids(self.full, text)
+        if text.isalpha():
+            return self._ids(self.letters, text)
+        pieces = _PIECES.findall(text)
+        return b"".join([self[p.encode()] for p in pieces]) if len(pieces) > 1 else self._ids(self.full, text)
+
+    @staticmethod
+    def _ids(encode, text: str) -> bytes:
+        return array("I", encode(text, add_special_tokens=False).ids).tobytes()
+
+    def start_generation(self) -> None:
+        self.older = dict(self)
+        self.clear()
+
 
 def encode(text: str | None, path: str) -> bytes:
     """Ids of one whole text as little-endian unsigned 32-bit integers; null is an empty text."""
@@ -57,7 +74,7 @@ def encode(text: str | None, path: str) -> bytes:
     if words is None:
         words = _loaded[path] = _Words(path)
     elif len(words) > _KEPT_WORDS:
-        words.clear()
+        words.start_generation()
     raw = (text or "").encode()
     # special tokens are matched before lower-casing, so texts that may hold one keep their case
     return b"".join(map(words.__getitem__, raw.split() if b"<|" in raw else raw.lower().split()))
