@@ -14,11 +14,13 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pyspark.ml.feature import Bucketizer
 
+from canopy.operators.splits import running_totals
+
 
 def confusion_matrix(df: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
     """One row per label value (NULL included): rows predicted 0 and 1.
@@ -102,6 +104,26 @@ def exact_auc(df: DataFrame, score: str, label: str) -> tuple[float | None, int,
     return pairs / (n_pos * n_neg), n_pos, n_neg
 
 
+def grouped_auc(counts: DataFrame, group: str, score: str, *more: Column) -> DataFrame:
+    """Exact ROC AUC of every group, from ``pos`` and ``neg`` counts by group and score.
+
+    Returns the group, ``n_pos``, ``n_neg``, ``auc`` (NULL when a class is empty) and ``more``
+    aggregates. Groups are cut into ranges of scores, so a group of most rows is no single task.
+    """
+    counts = counts.groupBy(group, score).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"),
+                                              *(F.sum(c).alias(c) for c in counts.columns
+                                                if c not in (group, score, "pos", "neg")))
+    running, held = running_totals(counts, group, score, ["neg"])
+    pairs = F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") / 2))
+    found = running.groupBy(group).agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
+                                       pairs.alias("_pairs"), *more)
+    auc = F.try_divide("_pairs", F.col("n_pos").cast("double") * F.col("n_neg"))
+    found = found.withColumn("auc", auc).drop("_pairs")
+    rows = found.collect()  # one for each group
+    held.unpersist()
+    return counts.sparkSession.createDataFrame(rows, found.schema)
+
+
 def log_loss(df: DataFrame, margin: str, label: str) -> float | None:
     """Mean logistic loss of log-odds over rows with label 0 or 1; None without such rows."""
     m, y = F.col(margin), F.col(label)

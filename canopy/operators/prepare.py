@@ -59,12 +59,14 @@ def drop_columns(df: DataFrame, deny: Iterable[str]) -> DataFrame:
 def model_rows(raw: DataFrame, allowed: Sequence[str], deny: Iterable[str], *,
                label: str, label_source: str, label_kind: str,
                category_source: str = "term_brand",
-               category: str = "brand") -> DataFrame:
+               category: str = "brand",
+               carry: Sequence[str] = ()) -> DataFrame:
     """Raw table -> model rows: kept source columns, then category, then label.
 
     ``label_kind`` is ``"text"`` (parse ``label_source`` as text) or
     ``"flag"`` (derive from an activity count).  The label is derived before
     the zero fill and is never filled; its source column never becomes a feature.
+    ``carry`` names deny-listed source columns to keep, unchanged, after the label.
     """
     if label_kind == "text":
         lab = label_from_text(F.col(label_source))
@@ -78,6 +80,7 @@ def model_rows(raw: DataFrame, allowed: Sequence[str], deny: Iterable[str], *,
     cols = [zero_filled(raw, c) if c in filled else F.col(c) for c in kept]
     cols.append(bucket_category(F.col(category_source), allowed).alias(category))
     cols.append(lab.alias(label))
+    cols.extend(F.col(c) for c in carry if c not in kept)
     return raw.select(cols)
 
 

@@ -74,13 +74,13 @@ def job_lists(spark: SparkSession, folder: str, job: JobSpec) -> tuple[list[str]
         tables.allowed_brands(spark, folder), tables.denied_columns(spark, folder, job.name)))
 
 
-def model_rows(spark: SparkSession, folder: str, job: JobSpec) -> DataFrame:
+def model_rows(spark: SparkSession, folder: str, job: JobSpec, carry: tuple[str, ...] = ()) -> DataFrame:
     """Raw training table -> model rows (bucketed category, label, fill, deny-list)."""
     allowed, deny = job_lists(spark, folder, job)
     return prepare.model_rows(raw_table(spark, folder, job), allowed, deny,
                               label=job.label, label_source=job.label_source,
                               label_kind=job.label_kind,
-                              category_source=job.category_source, category=job.category)
+                              category_source=job.category_source, category=job.category, carry=carry)
 
 
 def pool_rows(spark: SparkSession, folder: str, job: JobSpec, table: str = "scoring_pool",
@@ -117,8 +117,8 @@ def with_split(rows: DataFrame, job: JobSpec) -> DataFrame:
     return sampling.with_split(rows, job.key, train_share=job.train_share, seed=job.seed)
 
 
-def test_rows(spark: SparkSession, folder: str, job: JobSpec) -> DataFrame:
-    return sampling.test_side(model_rows(spark, folder, job), job.key,
+def test_rows(spark: SparkSession, folder: str, job: JobSpec, carry: tuple[str, ...] = ()) -> DataFrame:
+    return sampling.test_side(model_rows(spark, folder, job, carry), job.key,
                               train_share=job.train_share, seed=job.seed)
 
 
