@@ -5,10 +5,13 @@ is the nearest neighbour in Euclidean distance, a metric. Tasks bulk-load M-tree
 shards of the vectors: pages of entries with covering radii and distances to their parent.
 A search takes pages best first and uses the triangle inequality twice: a page is skipped
 when its ball lies beyond the current k-th neighbour, and an entry is not compared when the
-stored distance to its parent already rules it out. Scores are integers, so results are exact.
+stored distance to its parent already rules it out. Shards hold vectors of similar length, and a task
+takes its queries from shard to shard, longest vectors first, so that what it has found so far rules out
+most of the next shard. Scores are integers, so results are exact.
 
 Defined results: vectors that are null or hold null or non-finite components take no part;
-shorter vectors count as padded with zeros; ties go to the smaller id; a query does not meet
+shorter vectors count as padded with zeros; components and scores beyond 64 bits count as the nearest
+64-bit number; ties go to the smaller id; a query does not meet
 rows with its own id.
 """
 
@@ -30,6 +33,8 @@ from canopy.llm.files import open_store
 from canopy.session import fresh_path, ship_package
 
 _SLACK = 1e-6  # for rounding in distances
+_EXACT = 2.0 ** 46  # sums of squares up to here leave doubles exact
+_LONG = 2 ** 63 - 1
 
 
 class Page:
@@ -62,11 +67,38 @@ def build(points: np.ndarray, ids: np.ndarray, parent: np.ndarray, rng: np.rando
                 np.array([away[nearest == c, c].max() for c in kept]))
 
 
-def search(root: Page, centre: np.ndarray, query: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
-    """The k best (score, id) of one tree, ties to the smaller id. ``query`` ends with a zero."""
-    best: list[tuple[int, int]] = []  # heap of (score, -id): its root is the worst kept
+def _scores(points: np.ndarray, query: np.ndarray, exact: bool) -> np.ndarray:
+    """Integer inner products; whole-number arithmetic takes over where doubles would round."""
+    rough = np.rint(points @ query)
+    if exact:
+        return rough.astype(np.int64)
+    plain = points[:, :-1]  # without the added coordinate, which is no integer
+    large = (plain ** 2).sum(1) * float(query @ query) >= 2.0 ** 104
+    scores = np.where(large, 0, rough).astype(np.int64)
+    whole = [int(c) for c in query]
+    for i in np.flatnonzero(large).tolist():
+        scores[i] = max(min(sum(int(c) * q for c, q in zip(plain[i], whole)), _LONG), -_LONG - 1)
+    return scores
+
+
+def search(root: Page, centre: np.ndarray, query: np.ndarray, own: int, k: int,
+           best: list[tuple[int, int]]) -> None:
+    """Bring ``best``, a heap of the k best (score, -id) so far, up to date with one tree.
+
+    The heap's root is the worst kept; ties go to the smaller id. ``query`` ends with a zero.
+    """
     length = float(query @ query)
-    bound = math.inf
+    both = length + root.square
+    exact = both < _EXACT
+    slack = _SLACK if exact else _SLACK * math.sqrt(both)
+
+    def reach() -> float:
+        """No point farther away can be among the best."""
+        return math.sqrt(max(both - 2 * float(best[0][0]), 0)) + slack if len(best) == k else math.inf
+
+    bound = reach()
+    if bound < abs(math.sqrt(root.square) - math.sqrt(length)) - slack:
+        return  # no vector of the tree is long enough
     tick = 0
     pages = [(0.0, tick, root, math.sqrt(((query - centre) ** 2).sum()))]
     while pages:
@@ -76,7 +108,7 @@ def search(root: Page, centre: np.ndarray, query: np.ndarray, own: int, k: int)
         gap = np.abs(page.to_parent - to_centre)
         if page.children is None:
             at = np.flatnonzero((gap <= bound) & (page.ids != own))
-            scores = np.rint(page.points[at] @ query).astype(np.int64)
+            scores = _scores(page.points[at], query, exact)
             if len(best) == k:
                 at, scores = at[scores >= best[0][0]], scores[scores >= best[0][0]]
             for score, i in zip(scores.tolist(), page.ids[at].tolist()):
@@ -84,8 +116,7 @@ def search(root: Page, centre: np.ndarray, query: np.ndarray, own: int, k: int)
                     heapq.heappush(best, (score, -i))
                 elif (score, -i) > best[0]:
                     heapq.heapreplace(best, (score, -i))
-            if len(best) == k:
-                bound = math.sqrt(max(length + root.square - 2 * best[0][0], 0)) + _SLACK
+            bound = reach()
         else:
             at = np.flatnonzero(gap - page.radii <= bound)
             away = _distances(page.points[at], query)
@@ -93,15 +124,14 @@ def search(root: Page, centre: np.ndarray, query: np.ndarray, own: int, k: int)
                 if least <= bound:
                     tick += 1
                     heapq.heappush(pages, (max(least, nearest), tick, page.children[i], d))
-    return [(s, -i) for s, i in sorted(best, reverse=True)]
 
 
 def top_k(vectors: DataFrame, is_query: Column, *, key: str = "vec_id", vector: str = "embedding",
-          scale: float = 64.0, k: int = 20, shard: int = 10_000, block: int = 2_000) -> DataFrame:
+          scale: float = 64.0, k: int = 20, shard: int = 10_000, block: int = 500) -> DataFrame:
     """For each query row the k rows of highest integer inner product.
 
-    Components become floor(scale * x). Shards of the vectors meet blocks of the queries in
-    tasks of bounded size; each returns at most k rows a query.
+    Components become floor(scale * x). A task takes a block of the queries through up to 256 shards of
+    the vectors, one shard in memory at a time, and returns at most k rows a query.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -110,16 +140,16 @@ def top_k(vectors: DataFrame, is_query: Column, *, key: str = "vec_id", vector:
     rows = (vectors.select(F.col(key).cast("long").alias("id"), is_query.alias("asks"),
                            F.col(vector).cast("array<double>").alias("x"))
             .where(usable & F.col("id").isNotNull())
-            .withColumn("x", F.transform("x", lambda c: F.floor(c * scale))))
+            .withColumn("x", F.transform("x", lambda c: F.floor(c * scale)))
+            .withColumn("length", F.aggregate("x", F.lit(0.0), lambda a, c: a + c.cast("double") * c.cast("double"))))
     rows.write.parquet(os.path.join(work, "rows"))
     rows = spark.read.parquet(os.path.join(work, "rows"))
-    dim, square, n, asking = rows.agg(
-        F.max(F.size("x")), F.max(F.aggregate("x", F.lit(0).cast("long"), lambda a, c: a + c * c)),
-        F.count("*"), F.count_if(F.coalesce("asks", F.lit(False)))).first()
+    dim, n, asking = rows.agg(
+        F.max(F.size("x")), F.count("*"), F.count_if(F.coalesce("asks", F.lit(False)))).first()
     result = "query_id long, vec_id long, score long"
     if not n or not asking:
         return spark.createDataFrame([], f"query_id long, rank int, vec_id long, score long")
-    dim, square = max(dim, 1), float(square)
+    dim = max(dim, 1)
 
     def padded(batch: pa.RecordBatch) -> np.ndarray:
         lists = batch["x"]
@@ -148,11 +178,13 @@ def top_k(vectors: DataFrame, is_query: Column, *, key: str = "vec_id", vector:
         if not parts:
             return
         points, ids = (np.concatenate(x) for x in zip(*parts))
-        points[:, -1] = np.sqrt(np.maximum(square - (points ** 2).sum(1), 0))
+        squares = (points ** 2).sum(1)
+        square = float(squares.max())
+        points[:, -1] = np.sqrt(square - squares)
         centre = points.mean(0)
         root = build(points, ids, centre, np.random.default_rng(int(ids.min()) % 2**32))
         root.square = square
-        yield pa.RecordBatch.from_pydict({"name": [save("trees", (root, centre))]})
+        yield pa.RecordBatch.from_pydict({"name": [save("trees", (root, centre))], "square": [square]})
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,31 +193,36 @@ def top_k(vectors: DataFrame, is_query: Column, *, key: str = "vec_id", vector:
                 part = pa.RecordBatch.from_arrays([pa.concat_arrays([c]) for c in part.columns],
                                                   names=part.schema.names)
                 yield pa.RecordBatch.from_pydict(
-                    {"name": [save("queries", (padded(part), part["id"].to_numpy()))]})
+                    {"name": [save("queries", (padded(part), part["id"].to_numpy()))], "square": [0.0]})
 
     def names(rows: DataFrame, write, folder: str) -> list[str]:
-        """Written as a table first, so that a task that runs twice leaves one name."""
+        """Longest vectors first. Written as a table, so that a task that runs twice leaves one name."""
         at = os.path.join(work, folder)
-        rows.mapInArrow(write, "name string").write.parquet(at)
-        return [r.name for r in spark.read.parquet(at).collect()]
+        rows.mapInArrow(write, "name string, square double").write.parquet(at)
+        return [r.name for r in spark.read.parquet(at).orderBy(F.desc("square"), "name").collect()]
 
-    trees = names(rows.select("id", "x").repartition(-(-n // shard)), plant, "tree-names")
+    trees = names(rows.repartitionByRange(-(-n // shard), "length", "id").select("id", "x"), plant, "tree-names")
     blocks = names(rows.where("asks").select("id", "x").repartition(-(-asking // (4 * block))),
                    gather, "query-names")
-    pairs = len(trees) * len(blocks)
+    # each block's shards are dealt to as many tasks as keep the cluster busy
+    tracks = min(max(-(-3 * spark.sparkContext.defaultParallelism // len(blocks)), -(-len(trees) // 256)), len(trees))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pair in batch["id"].to_pylist():
-                root, centre = load(trees[pair // len(blocks)])
-                queries, ids = load(blocks[pair % len(blocks)])
-                found = [(own, i, score) for q, own in zip(queries, ids.tolist())
-                         for score, i in search(root, centre, q, own, k)]
+            for task in batch["id"].to_pylist():
+                queries, ids = load(blocks[task // tracks])
+                best: list[list[tuple[int, int]]] = [[] for _ in ids]
+                for tree in trees[task % tracks::tracks]:
+                    root, centre = load(tree)
+                    for query, own, found in zip(queries, ids.tolist(), best):
+                        search(root, centre, query, own, k, found)
+                hits = [(own, -i, score) for own, found in zip(ids.tolist(), best) for score, i in found]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(c), pa.int64()) for c in zip(*found)] or [pa.array([], pa.int64())] * 3,
+                    [pa.array(list(c), pa.int64()) for c in zip(*hits)] or [pa.array([], pa.int64())] * 3,
                     names=["query_id", "vec_id", "score"])
 
-    hits = spark.range(0, pairs, 1, pairs).mapInArrow(compare, result)
+    tasks = len(blocks) * tracks
+    hits = spark.range(0, tasks, 1, tasks).mapInArrow(compare, result)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

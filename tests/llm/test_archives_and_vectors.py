@@ -59,3 +59,19 @@ def test_top_k_equals_brute_force(spark):
         expected += [(int(q), r + 1, int(ids[j]), int(scores[j])) for r, j in enumerate(best)]
     assert got == sorted(expected)
     assert metric_tree.top_k(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_top_k_with_large_values_and_many_shards(spark):
+    rng = np.random.default_rng(3)
+    vectors = [(i, (rng.normal(size=6) * 10 ** rng.integers(0, 4)).tolist()) for i in range(700)]
+    vectors += [(700, [1e12, 1.0, 0.0, 0.0, 0.0, 0.0]), (701, [0.0, -1e12, 3.0, 0.0, 0.0, 0.0]), (720, [1e6, 1e9, 1.0, 1.0, 1.0, 7.0]),
+                (740, [1e300, 0.0, 0.0, 0.0, 0.0, 0.0])]
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>").repartition(3)
+    got = sorted(map(tuple, metric_tree.top_k(table, F.col("vec_id") % 20 == 0, k=5, shard=60, block=7).collect()))
+    limit = lambda v: max(min(v, 2 ** 63 - 1), -2 ** 63)
+    whole = {i: [limit(int(np.floor(64 * c)) if abs(c) < 1e200 else 2 ** 63) for c in x] for i, x in vectors}
+    expected = []
+    for q in (i for i in whole if i % 20 == 0):
+        scores = [(-limit(sum(a * b for a, b in zip(x, whole[q]))), i) for i, x in whole.items() if i != q]
+        expected += [(q, r + 1, i, -s) for r, (s, i) in enumerate(sorted(scores)[:5])]
+    assert got == sorted(expected)
