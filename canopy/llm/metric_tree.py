@@ -51,7 +51,7 @@ def _distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
 
 
 def build(points: np.ndarray, ids: np.ndarray, parent: np.ndarray, rng: np.random.Generator,
-          leaf: int = 128, fanout: int = 16) -> Page:
+          leaf: int = 1024, fanout: int = 16) -> Page:
     """Bulk-load a tree: points go to the nearest of a few of them, level by level."""
     to_parent = _distances(points, parent)
     if len(ids) <= leaf:
@@ -127,11 +127,13 @@ def search(root: Page, centre: np.ndarray, query: np.ndarray, own: int, k: int,
 
 
 def top_k(vectors: DataFrame, is_query: Column, *, key: str = "vec_id", vector: str = "embedding",
-          scale: float = 64.0, k: int = 20, shard: int = 10_000, block: int = 500) -> DataFrame:
+          scale: float = 64.0, k: int = 20, shard: int = 10_000, block: int = 500,
+          leaf: int = 1024) -> DataFrame:
     """For each query row the k rows of highest integer inner product.
 
     Components become floor(scale * x). A task takes a block of the queries through up to 256 shards of
-    the vectors, one shard in memory at a time, and returns at most k rows a query.
+    the vectors, one shard in memory at a time, and returns at most k rows a query. Lowest pages hold up to ``leaf``
+    vectors: comparing a large page at once costs less than choosing among many small ones.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -182,7 +184,7 @@ def top_k(vectors: DataFrame, is_query: Column, *, key: str = "vec_id", vector:
         square = float(squares.max())
         points[:, -1] = np.sqrt(square - squares)
         centre = points.mean(0)
-        root = build(points, ids, centre, np.random.default_rng(int(ids.min()) % 2**32))
+        root = build(points, ids, centre, np.random.default_rng(int(ids.min()) % 2**32), leaf)
         root.square = square
         yield pa.RecordBatch.from_pydict({"name": [save("trees", (root, centre))], "square": [square]})
 

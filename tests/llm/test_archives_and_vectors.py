@@ -49,7 +49,7 @@ def test_top_k_equals_brute_force(spark):
     vectors += [(900 + i, [0.5] * 8) for i in range(400)]  # a common vector, with ties
     odd = [(2000, None), (2001, [1.0, None]), (2002, [float("nan")] * 8), (2003, [float("inf")] * 8), (None, [1.0] * 8)]
     table = spark.createDataFrame(vectors + odd, "vec_id long, embedding array<double>")
-    got = sorted(map(tuple, metric_tree.top_k(table, F.col("vec_id") % 50 == 0, k=7, shard=300).collect()))
+    got = sorted(map(tuple, metric_tree.top_k(table, F.col("vec_id") % 50 == 0, k=7, shard=300, leaf=20).collect()))
     ids = np.array([v[0] for v in vectors])
     points = np.floor(64 * np.array([v[1] for v in vectors])).astype(int)
     expected = []
@@ -67,7 +67,7 @@ def test_top_k_with_large_values_and_many_shards(spark):
     vectors += [(700, [1e12, 1.0, 0.0, 0.0, 0.0, 0.0]), (701, [0.0, -1e12, 3.0, 0.0, 0.0, 0.0]), (720, [1e6, 1e9, 1.0, 1.0, 1.0, 7.0]),
                 (740, [1e300, 0.0, 0.0, 0.0, 0.0, 0.0])]
     table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>").repartition(3)
-    got = sorted(map(tuple, metric_tree.top_k(table, F.col("vec_id") % 20 == 0, k=5, shard=60, block=7).collect()))
+    got = sorted(map(tuple, metric_tree.top_k(table, F.col("vec_id") % 20 == 0, k=5, shard=60, block=7, leaf=17).collect()))
     limit = lambda v: max(min(v, 2 ** 63 - 1), -2 ** 63)
     whole = {i: [limit(int(np.floor(64 * c)) if abs(c) < 1e200 else 2 ** 63) for c in x] for i, x in vectors}
     expected = []
