@@ -1,8 +1,10 @@
 import math
+import pickle
 import random
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from canopy.operators import boosting, histograms, metrics
@@ -141,6 +143,35 @@ def test_a_level_in_several_passes_gives_the_same_trees(spark, monkeypatch):
     assert fit().to_json() == whole.to_json()
 
 
+@pytest.fixture
+def sent(monkeypatch):
+    """Bytes that each collected result of packed rows takes."""
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd):
+        found = collect(rdd)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    return sizes
+
+
+def _blocks(spark, bins, y, margin, parts):
+    key = np.arange(len(y)).astype(np.uint64)
+    return spark.sparkContext.parallelize([histograms.Block(*v) for v in zip(*(
+        np.array_split(a, parts) for a in (bins, np.asarray(y, float), key, margin)))], parts)
+
+
+def test_auc_of_many_rows_sends_few_numbers(spark, sent):
+    rng = np.random.default_rng(15)
+    y, margin = rng.integers(0, 2, 30_000), rng.normal(size=30_000).round(3)
+    got = metrics.block_auc(_blocks(spark, np.zeros((30_000, 1)), y, margin, 5), 30_000)
+    assert sum(sent) < 50_000
+    low, high = (np.searchsorted(np.sort(margin[y == 0]), margin[y == 1], side) for side in ("left", "right"))
+    assert got == (low + high).sum() / 2 / (y.sum() * (1 - y).sum())
+
+
 def _brute_tree(x, y, depth, lam, rate, min_h):
     """Exact greedy depth-wise tree at margin 0 over distinct values (test oracle)."""
     g, h = 0.5 - y, np.full(len(y), 0.25)
