@@ -163,6 +163,26 @@ def _blocks(spark, bins, y, margin, parts):
         np.array_split(a, parts) for a in (bins, np.asarray(y, float), key, margin)))], parts)
 
 
+def test_only_best_splits_reach_the_driver(spark, sent, monkeypatch):
+    rng = np.random.default_rng(14)
+    bins = rng.integers(0, 200, (6000, 6))
+    y = ((bins[:, 0] > 90) == (bins[:, 1] > 40)) ^ (rng.random(6000) < 0.2)
+
+    def grow(parts):
+        return boosting.grow_tree(_blocks(spark, bins, y, np.zeros(6000), parts), BoostParams(max_depth=6),
+                                  allowed=range(6), set_slots=[], starts=np.arange(7) * 200,
+                                  edges={s: list(range(200)) for s in range(6)})[0]
+
+    trees = []
+    # all levels by histograms, small nodes by their rows, and one partition
+    for below, parts in (((0, 0), 6), ((0, 1000), 6), ((10**6, 10**6), 6), ((0, 0), 1)):
+        monkeypatch.setattr(boosting, "ROWS_BELOW_NODE", below)
+        sent.clear()
+        trees.append([n.__dict__ for n in grow(parts)])
+        assert sum(sent) < 150_000
+    assert len(trees[0]) > 50 and all(t == trees[0] for t in trees)
+
+
 def test_auc_of_many_rows_sends_few_numbers(spark, sent):
     rng = np.random.default_rng(15)
     y, margin = rng.integers(0, 2, 30_000), rng.normal(size=30_000).round(3)
@@ -172,6 +192,15 @@ def test_auc_of_many_rows_sends_few_numbers(spark, sent):
     assert got == (low + high).sum() / 2 / (y.sum() * (1 - y).sum())
 
 
+def test_top_gradients_send_few_numbers(spark, sent):
+    margin = np.random.default_rng(16).normal(size=100_000)
+    blocks = _blocks(spark, np.zeros((100_000, 1)), np.zeros(100_000), margin, 5)
+    draw = histograms.top_gradients(blocks, 20_000, Draw(3, 0.0, 8.0))
+    assert sum(sent) < 1_000_000
+    top = np.concatenate([histograms.weights(b, draw) for b in blocks.collect()]) > 0
+    assert top.sum() == 20_000 and margin[top].min() >= margin[~top].max()
+
+
 def _brute_tree(x, y, depth, lam, rate, min_h):
     """Exact greedy depth-wise tree at margin 0 over distinct values (test oracle)."""
     g, h = 0.5 - y, np.full(len(y), 0.25)
