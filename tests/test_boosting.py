@@ -183,6 +183,22 @@ def test_only_best_splits_reach_the_driver(spark, sent, monkeypatch):
     assert len(trees[0]) > 50 and all(t == trees[0] for t in trees)
 
 
+def test_leaf_budget_and_sets_do_not_depend_on_partitioning(spark):
+    rng = np.random.default_rng(17)
+    bins = rng.integers(0, 30, (5000, 4))
+    y = (bins[:, 0] % 3 == 0) ^ (bins[:, 1] > 12) ^ (rng.random(5000) < 0.1)
+    params = BoostParams(max_depth=7, max_leaves=6, set_splits=True, min_data_per_group=20, min_child_rows=20)
+    trees = []
+    for parts in (1, 6):
+        blocks = _blocks(spark, bins, y, np.linspace(-1, 1, 5000), parts)
+        draw = histograms.top_gradients(blocks, 1000, Draw(3, 0.5, 2.0))
+        nodes, _ = boosting.grow_tree(blocks, params, allowed=[0, 1, 3], set_slots=[0, 3], starts=np.arange(5) * 30,
+                                      edges={s: list(range(30)) for s in (1, 2)}, draw=draw)
+        trees.append([n.__dict__ for n in nodes])
+    assert trees[0] == trees[1] and sum(n["slot"] < 0 for n in trees[0]) == 6
+    assert any(n["left_categories"] for n in trees[0])
+
+
 def test_auc_of_many_rows_sends_few_numbers(spark, sent):
     rng = np.random.default_rng(15)
     y, margin = rng.integers(0, 2, 30_000), rng.normal(size=30_000).round(3)
