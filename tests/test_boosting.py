@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from canopy.operators import boosting, histograms, metrics
 from canopy.operators.boosting import BoostParams, EarlyStop, goss_weights, train
+from canopy.operators.binning import binned, slot_edges
 from canopy.operators.histograms import Draw, node_histograms, pack, partial_tree
 from canopy.operators.trees import TreeEnsemble, walk
 
@@ -199,6 +200,18 @@ def test_leaf_budget_and_sets_do_not_depend_on_partitioning(spark):
     assert any(n["left_categories"] for n in trees[0])
 
 
+def test_edges_and_small_bins_over_partitions(spark):
+    rng = np.random.default_rng(19)
+    x = np.stack([rng.integers(-3, 4, 3000) / 2, rng.normal(size=3000), rng.integers(0, 6, 3000)], 1)
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "id int, x array<double>").repartition(7)
+    edges = slot_edges(rows, "x", 3, {2: 6})
+    assert edges[0] == [-1.5, -1.0, -0.5, 0.0, 0.5, 1.0, 1.5] and 200 < len(edges[1]) <= 255 and 2 not in edges
+    found = binned(rows, "x", 3, edges, {2: 6}, keep=["id"])
+    assert found.schema["bins"].dataType.simpleString() == "array<smallint>"
+    expected = np.stack([np.searchsorted(edges[0], x[:, 0]), np.searchsorted(edges[1], x[:, 1]), x[:, 2]], 1)
+    assert [r.bins for r in found.orderBy("id").collect()] == expected.astype(int).tolist()
+
+
 def test_auc_of_many_rows_sends_few_numbers(spark, sent):
     rng = np.random.default_rng(15)
     y, margin = rng.integers(0, 2, 30_000), rng.normal(size=30_000).round(3)
