@@ -212,6 +212,24 @@ def test_edges_and_small_bins_over_partitions(spark):
     assert [r.bins for r in found.orderBy("id").collect()] == expected.astype(int).tolist()
 
 
+def test_small_nodes_under_a_leaf_budget_take_no_job_per_level(spark, sent, monkeypatch):
+    rng = np.random.default_rng(18)
+    bins = rng.integers(0, 60, (8000, 5))
+    y = ((bins[:, 0] > 20) == (bins[:, 1] > 35)) ^ (bins[:, 2] % 4 == 0) ^ (rng.random(8000) < 0.1)
+    blocks = _blocks(spark, bins, y, np.zeros(8000), 6)
+    trees, jobs = [], []
+    # every level by histograms, some nodes by their rows, and all below the root
+    for below in ((0, 0), (2000, 2000), (10**6, 10**6)):
+        monkeypatch.setattr(boosting, "ROWS_BELOW_NODE", below)
+        sent.clear()
+        nodes, _ = boosting.grow_tree(blocks, BoostParams(max_depth=8, max_leaves=12, set_splits=True), allowed=range(5),
+                                      set_slots=[2], starts=np.arange(6) * 60, edges={s: list(range(60)) for s in (0, 1, 3, 4)})
+        trees.append([n.__dict__ for n in nodes])
+        jobs.append(len(sent))
+    assert trees[0] == trees[1] == trees[2] and sum(n["slot"] < 0 for n in trees[0]) == 12
+    assert jobs[2] == 2 < jobs[0]
+
+
 def test_auc_of_many_rows_sends_few_numbers(spark, sent):
     rng = np.random.default_rng(15)
     y, margin = rng.integers(0, 2, 30_000), rng.normal(size=30_000).round(3)
