@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canopy.llm.tokens import forget
 from canopy.session import fresh_path, ship_package
 
 #: ASCII letters and digits and all non-ASCII characters stay, the rest becomes blanks.
@@ -31,6 +32,8 @@ _WORDS = bytes(c if 97 <= c <= 122 or 48 <= c <= 57 or c > 127 else 32 for c in
 #: A benchmark is a fixed set that every task holds; larger ones are to be split by the caller.
 _MOST_BENCHMARK_CHARS = 50_000_000
 _WINDOW = 32
+#: Weighted words that go into one matrix of counts.
+_TERMS = 500
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -131,27 +134,33 @@ def _passages(codes: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return codes[at], np.flatnonzero(np.diff(at // _WINDOW, prepend=-1))
 
 
-def _gram_times(many: list[np.ndarray], idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """A'A @ basis for the TF-IDF rows A of the documents' passages; the last column sums A's squares."""
-    out = np.zeros((len(idf), basis.shape[1] + 1), np.float32)
-    terms, starts, size = [], [], 0
+def _gram_times(many: list[np.ndarray], idf: np.ndarray, weighted: np.ndarray) -> np.ndarray:
+    """A'A @ basis for the TF-IDF rows A of the documents' passages; the last column sums A's squares.
+
+    ``weighted`` is the basis with each word's row times its weight.
+    """
+    out = np.zeros((len(idf), weighted.shape[1] + 1), np.float32)
+    terms, held = [np.zeros(0, np.int32)], [np.zeros(0, int)]
     for codes in many:
         t, s = _passages(codes, idf)
         terms.append(t)
-        starts.append(s + size)
-        size += len(t)
-    if size:
-        terms, starts = np.concatenate(terms), np.concatenate(starts)
-        held = np.diff(starts, append=size)
-        kept = np.repeat(held >= 2, held)  # one word alone says nothing about words that go together
-        terms, held = terms[kept], held[held >= 2]
-        if len(terms):
-            weight = idf[terms][:, None]
-            rows = np.add.reduceat(basis[terms] * weight, np.cumsum(held) - held)
-            order = np.argsort(terms, kind="stable")
-            spread = np.hstack([np.repeat(rows, held, 0) * weight, weight ** 2])[order]
-            found, first = np.unique(terms[order], return_index=True)
-            out[found] = np.add.reduceat(spread, first)
+        held.append(np.diff(s, append=len(t)))
+    terms, held = np.concatenate(terms), np.concatenate(held)
+    kept = held >= 2  # one word alone says nothing about words that go together
+    terms, held = terms[np.repeat(kept, held)], held[kept]
+    passage, ends = np.repeat(np.arange(len(held)), held), np.cumsum(held)
+    start = 0
+    while start < len(terms):  # a few passages at a time, as a small matrix of word counts
+        stop = ends[min(np.searchsorted(ends, start + _TERMS), len(ends) - 1)]
+        found, column = np.unique(terms[start:stop], return_inverse=True)
+        row = passage[start:stop] - passage[start]
+        counts = np.bincount(row * len(found) + column, minlength=(row[-1] + 1) * len(found))
+        counts = counts.reshape(-1, len(found)).astype(np.float32)
+        out[found, :-1] += counts.T @ (counts @ weighted[found])
+        out[found, -1] += counts.sum(0)
+        start = stop
+    out[:, :-1] *= idf[:, None]
+    out[:, -1] *= idf ** 2
     return out
 
 
@@ -174,6 +183,7 @@ def fit(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", item: str
     shared = spark.sparkContext.broadcast(matcher)  # of the size checked above
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array(
                 [shared.value.codes(t).tobytes() for t in batch["t"].to_pylist()], pa.binary())], ["codes"])
@@ -226,9 +236,10 @@ def fit(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", item: str
 
     def products(basis: np.ndarray) -> np.ndarray:
         """Corpus and benchmark passages with equal total weight."""
-        given = spark.sparkContext.broadcast((idf, basis))
+        weighted = basis * idf[:, None]
+        given = spark.sparkContext.broadcast((idf, weighted))
         parts = [summed(lambda many: _gram_times(many, *given.value)).reshape(words, -1),
-                 _gram_times(item_codes, idf, basis)]
+                 _gram_times(item_codes, idf, weighted)]
         return sum(p[:, :-1] / max(p[:, -1].sum(), 1e-9) for p in parts)
 
     rank = min(rank, words)
