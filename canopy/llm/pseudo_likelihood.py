@@ -77,46 +77,56 @@ class WindowNetwork:
         """
         near = tokens[at[:, None] + [o for o in range(-_SIDE, _SIDE + 1) if o]]
         seen = self.words[near]
-        hidden = np.tanh(np.einsum("nkd,kd->nd", seen, self.places))
+        hidden = np.tanh((seen * self.places).sum(1))
         inputs = np.hstack([hidden, np.ones((len(at), 1), np.float32)])
         group, member = np.divmod(tokens[at], _IN_CLASS)
-        back = np.zeros_like(inputs)
 
         def level(x, weights, target):
+            """Stacks of inputs, each with its weights."""
             z = x @ weights
-            z -= z.max(1, keepdims=True)
+            z -= z.max(-1, keepdims=True)
             np.exp(z, z)
-            total = z.sum(1)
-            row = np.arange(len(x))
-            log_p = np.log(z[row, target] / total + 1e-30)
+            total = z.sum(-1, keepdims=True)
+            at_target = np.arange(target.size) * z.shape[-1] + target.ravel()
+            log_p = np.log(z.ravel()[at_target].reshape(target.shape) / total[..., 0] + 1e-30)
             if not rate:
                 return log_p, None, None
-            z /= total[:, None]
-            z[row, target] -= 1
-            return log_p, z @ weights.T, x.T @ z
+            z /= total
+            z.ravel()[at_target] -= 1
+            return log_p, z @ weights.swapaxes(-1, -2), x.swapaxes(-1, -2) @ z
 
-        result, to_input, step = level(inputs, self.classes, group)
+        result, back, step = level(inputs, self.classes, group)
         if rate:
-            back += to_input
-            self.classes -= rate * step / np.sqrt(len(at))
+            self.classes -= rate * step / np.float32(len(at) ** 0.5)
+        # the words of a class fill stacks of equal height; the last is filled up with inputs of
+        # zero, which change nothing
+        height = max(16, len(at) // 256)
+        held = np.bincount(group, minlength=_CLASSES)
+        stacks = -(-held // height)
+        first = np.cumsum(stacks) - stacks
         order = np.argsort(group, kind="stable")
-        ends = np.searchsorted(group[order], np.arange(_CLASSES + 1))
-        for g in np.flatnonzero(np.diff(ends)):
-            rows = order[ends[g]:ends[g + 1]]
-            log_p, to_input, step = level(inputs[rows], self.members[g], member[rows])
-            result[rows] += log_p
-            if rate:
-                back[rows] += to_input
-                self.members[g] -= rate * step / np.sqrt(len(rows))
+        place = np.arange(len(at)) + np.repeat(first * height - np.cumsum(held) + held, held)
+        of = np.repeat(np.arange(_CLASSES), stacks)
+        x = np.zeros((len(of) * height, inputs.shape[1]), np.float32)
+        x[place] = inputs[order]
+        target = np.zeros(len(x), int)
+        target[place] = member[order]
+        log_p, to_input, step = level(x.reshape(len(of), height, -1), self.members[of], target.reshape(-1, height))
+        result[order] += log_p.ravel()[place]
         if rate:
+            back[order] += to_input.reshape(x.shape)[place]
+            for g in np.flatnonzero(stacks > 1):
+                step[first[g]] = step[first[g]:first[g] + stacks[g]].sum(0)
+            used = np.flatnonzero(stacks)
+            self.members[used] -= step[first[used]] * (rate / np.sqrt(held[used])).astype(np.float32)[:, None, None]
             slope = back[:, :-1] * (1 - hidden ** 2)
-            self.places -= rate * np.einsum("nkd,nd->kd", seen, slope) / len(at)
-            change = (slope[:, None] * self.places).reshape(-1, slope.shape[1])
-            flat = near.ravel()
-            by_word = np.argsort(flat, kind="stable")
-            found, first = np.unique(flat[by_word], return_index=True)
-            held = np.diff(first, append=len(flat))[:, None]
-            self.words[found] -= rate * np.add.reduceat(change[by_word], first) / np.sqrt(held)
+            self.places -= rate * (seen * slope[:, None]).sum(0) / len(at)
+            change = slope[:, None] * self.places
+            cell = near[..., None] * slope.shape[1] + np.arange(slope.shape[1])
+            change = np.bincount(cell.ravel(), change.ravel(), self.words.size).reshape(self.words.shape)
+            held = np.bincount(near.ravel())
+            found = np.flatnonzero(held)
+            self.words[found] -= change[found] * (rate / np.sqrt(held[found]))[:, None]
         return result
 
 
