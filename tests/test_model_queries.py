@@ -69,6 +69,14 @@ def test_campaign_list_ranks_each_province(spark, small):
         assert listed == sorted(listed, key=lambda r: (-r.priority, r.mbl_no))
 
 
+def test_campaign_scores_do_not_pass_through_the_driver(spark):
+    place, value, inactive = (spark.range(50).select(F.col("id").alias("mbl_no"), (F.col("id") / 50).alias(name))
+                              for name in ("prov_cd", "value_probability", "inactive_probability"))
+    found = campaign.candidates(place, value, inactive)
+    assert all(math.isclose(r.priority, (r.mbl_no / 50) ** 2) for r in found.collect())
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ranks_keep_ties_and_the_best(spark):
     rows = [(f"{i:03d}", "a" if i % 3 else "b", (i * 7 % 10) / 10) for i in range(200)]
     got = campaign.ranked_list(spark.createDataFrame(rows, "mbl_no string, prov_cd string, priority double").repartition(5))
